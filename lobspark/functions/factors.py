@@ -46,7 +46,10 @@ def book_measures(levels: int = 5) -> dict[str, Column]:
     }
 
 
-MEASURE_NAMES = list(book_measures(1))
+MEASURE_NAMES = [
+    "bid_depth", "ask_depth", "bid_notional", "ask_notional",
+    "mid", "bid_wdepth", "ask_wdepth", "depth_ratio",
+]
 
 
 def level_factors(levels: int = 5) -> dict[str, Column]:

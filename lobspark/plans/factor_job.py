@@ -122,15 +122,18 @@ def means_from_sums(sums: DataFrame, keys: list[str], factors: list[str] | None
 
 
 def factor_series(snapshots: DataFrame, levels: int = 5, reset_daily: bool = False,
-                  day_range: tuple[int | None, int | None] | None = None) -> DataFrame:
+                  day_range: tuple[int | None, int | None] | None = None,
+                  factors: list[str] | None = None) -> DataFrame:
     """Mean of each factor over all snapshots of each trading day and session bucket.
 
     Unweighted over rows: a stock seen twice in a bucket counts twice, a
     missing stock is not filled in, and a bucket without rows has no row.
+    ``factors`` picks the mean columns (all 20 by default); rows with any
+    non-finite factor are left out either way.
     """
     rows = factor_rows(snapshots, levels, reset_daily, day_range)
     keys = ["trading_day", "bucket_time"]
-    return means_from_sums(weighted_sums(rows, keys), keys)
+    return means_from_sums(weighted_sums(rows, keys, factors), keys, factors)
 
 
 def partial_sums(snapshots: DataFrame, **kwargs) -> DataFrame:
@@ -166,3 +169,56 @@ def snapshot_factors(snapshots: DataFrame, levels: int = 5, reset_daily: bool =
     rows = rows.withColumns({f: F.when(later, F.lit(0.0)).otherwise(F.col(f)) for f in CHANGE_FACTORS})
     rows = rows.where(F.when(later, F.col("valid_rest")).otherwise(F.col("valid_first")))
     return rows.select("stock", "code", "trading_day", "trade_time", "recv_ts", "bucket_time", *FACTOR_NAMES)
+
+
+def previous_rows(snapshots: DataFrame, reset_daily: bool = False) -> DataFrame:
+    """Each snapshot (repeats kept) with its stock's previous row's time, ``ap1``, mid and depth ratio.
+
+    All four are NULL without a previous row or when that row's time is 0.
+    Of ``k`` equal rows the first follows the previous distinct row and each
+    later copy follows its twin.
+    """
+    distinct = distinct_snapshots(snapshots, keep_code=True)
+    rows = expand_copies(with_previous(distinct, reset_daily=reset_daily))
+    later = F.col("copy_no") > 1
+    own_ok = F.col("trade_time") != 0
+    prev = {
+        "prev_trade_time": F.col("trade_time"),
+        "prev_ap1": F.col("ap1"),
+        "prev_mid": F.col("mid"),
+        "prev_depth_ratio": F.col("depth_ratio"),
+    }
+    outs = [
+        F.when(later, F.when(own_ok, own)).otherwise(F.col(name)).alias(name)
+        for name, own in prev.items()
+    ]
+    return rows.select("stock", "code", "trading_day", "trade_time", "recv_ts",
+                       outs[0].cast("int"), outs[1].cast("long"), *outs[2:])
+
+
+def finite_filter_counts(snapshots: DataFrame) -> DataFrame:
+    """Per trading day: ``n_in`` snapshot rows and ``n_dropped``, those with a non-finite factor."""
+    rows = factor_rows(snapshots)
+    first = (~F.col("valid_first")).cast("long")
+    rest = (~F.col("valid_rest")).cast("long") * (F.col("n_copies") - 1)
+    return rows.groupBy("trading_day").agg(
+        F.sum("n_copies").cast("long").alias("n_in"),
+        F.sum(first + rest).cast("long").alias("n_dropped"),
+    )
+
+
+def valid_copies() -> Column:
+    """How many copies of a distinct factor row survive the non-finite check."""
+    return F.col("valid_first").cast("long") + F.col("valid_rest").cast("long") * (F.col("n_copies") - 1)
+
+
+def bucket_coverage(snapshots: DataFrame) -> DataFrame:
+    """Per day and bucket of the factor series: rows, distinct stocks, stocks with several rows."""
+    rows = factor_rows(snapshots).withColumn("_n", valid_copies())
+    per_stock = rows.groupBy("trading_day", "bucket_time", "stock").agg(F.sum("_n").alias("_n"))
+    per_stock = per_stock.where(F.col("_n") > 0)
+    return per_stock.groupBy("trading_day", "bucket_time").agg(
+        F.sum("_n").cast("long").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_stocks"),
+        F.count(F.when(F.col("_n") > 1, F.lit(1))).alias("n_multi"),
+    )

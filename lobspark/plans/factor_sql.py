@@ -139,6 +139,96 @@ SELECT stock, code, trading_day, trade_time, recv_ts, bucket_time,
   {", ".join(f"alpha_{k}" for k in range(1, 21))}
 FROM finite"""
 
+
+
+def _previous(partition: str) -> str:
+    order = _order(partition)
+    return f"""WITH {_clean_rows(5)},
+{_measures(5)},
+lagged AS (
+  SELECT stock, code, trading_day, trade_time, recv_ts,
+    LAG(trade_time) OVER ({order}) AS p_time,
+    LAG(ap1) OVER ({order}) AS p_ap1,
+    LAG(mid) OVER ({order}) AS p_mid,
+    LAG(depth_ratio) OVER ({order}) AS p_dr
+  FROM measured
+)
+SELECT stock, code, trading_day, trade_time, recv_ts,
+  CASE WHEN p_time <> 0 THEN p_time END AS prev_trade_time,
+  CASE WHEN p_time <> 0 THEN p_ap1 END AS prev_ap1,
+  CASE WHEN p_time <> 0 THEN p_mid END AS prev_mid,
+  CASE WHEN p_time <> 0 THEN p_dr END AS prev_depth_ratio
+FROM lagged"""
+
+
+# Each snapshot with its stock's previous row's time, ap1, mid and depth ratio.
+PREVIOUS_SNAPSHOT_SQL = _previous("stock")
+# The same with the previous row taken within the trading day only.
+PREVIOUS_SNAPSHOT_DAILY_SQL = _previous("stock, trading_day")
+
+# Per snapshot, the shared book measures over levels 1-5.
+BOOK_MEASURES_SQL = f"""WITH {_clean_rows(5)},
+{_measures(5)}
+SELECT stock, code, trading_day, trade_time, recv_ts, bid_depth, ask_depth, bid_notional,
+  ask_notional, mid, bid_wdepth, ask_wdepth, depth_ratio
+FROM measured"""
+
+# Per day and bucket, the mean best spread and mean mid change.
+SPREAD_MID_CHANGE_MEANS_SQL = f"""{_factor_rows()}
+SELECT trading_day, bucket_time, count(*) AS n_rows, avg(alpha_1) AS mean_spread,
+  avg(alpha_18) AS mean_mid_change
+FROM finite GROUP BY trading_day, bucket_time"""
+
+# Per day and bucket, the row count and the sums of the 20 factors.
+PARTIAL_SUMS_SQL = f"""{_factor_rows()}
+SELECT trading_day, bucket_time, count(*) AS n,
+  {", ".join(f"sum(alpha_{k}) AS sum_alpha_{k}" for k in range(1, 21))}
+FROM finite GROUP BY trading_day, bucket_time"""
+
+# Per day: rows in, and rows with a non-finite factor.
+FINITE_FILTER_COUNTS_SQL = f"""{_factor_rows()}
+SELECT f.trading_day, f.n_in, f.n_in - coalesce(k.n_kept, 0) AS n_dropped
+FROM (SELECT trading_day, count(*) AS n_in FROM factors GROUP BY trading_day) f
+LEFT JOIN (SELECT trading_day, count(*) AS n_kept FROM finite GROUP BY trading_day) k
+  ON f.trading_day = k.trading_day"""
+
+# Per day and bucket: rows, distinct stocks, stocks with several rows.
+BUCKET_COVERAGE_SQL = f"""{_factor_rows()},
+per_stock AS (
+  SELECT trading_day, bucket_time, stock, count(*) AS n FROM finite
+  GROUP BY trading_day, bucket_time, stock
+)
+SELECT trading_day, bucket_time, sum(n) AS n_rows, count(*) AS n_stocks,
+  count(*) FILTER (WHERE n > 1) AS n_multi
+FROM per_stock GROUP BY trading_day, bucket_time"""
+
+# Month-day and time labels of each day and bucket of the factor series.
+TIME_LABELS_SQL = f"""{_factor_rows()}
+SELECT DISTINCT trading_day, bucket_time, lpad(CAST(trading_day % 10000 AS VARCHAR), 4, '0') AS mmdd,
+  lpad(CAST(bucket_time AS VARCHAR), 6, '0') AS time_label
+FROM finite"""
+
+def _bucket_sql(t: str) -> str:
+    s = (f"((CAST({t} AS BIGINT) // 10000) * 3600 + ((CAST({t} AS BIGINT) // 100) % 100) * 60"
+         f" + CAST({t} AS BIGINT) % 100)")
+    c = (f"CASE WHEN {s} < 32400 THEN 32400 WHEN {s} <= 41400 THEN {s} WHEN {s} < 46800 THEN 41400 "
+         f"WHEN {s} <= 54000 THEN {s} ELSE 54000 END")
+    return f"CAST(({c}) // 3600 * 10000 + (({c}) // 60) % 60 * 100 + ({c}) % 60 AS INTEGER)"
+
+
+# Each distinct raw time with its clamped session bucket.
+SESSION_BUCKET_SQL = f"""SELECT trade_time, {_bucket_sql("trade_time")} AS bucket_time
+FROM (SELECT DISTINCT trade_time FROM book_snapshots)"""
+
+# Each distinct code spelling with the integer of its leading digits.
+CODE_NORMALIZE_SQL = """SELECT code,
+  COALESCE(TRY_CAST(NULLIF(regexp_extract(code, '^([0-9]+)', 1), '') AS INTEGER), 0) AS stock
+FROM (SELECT DISTINCT code FROM book_snapshots)"""
+
+# Snapshots of days 20140101..20250104.
+DAY_RANGE_FILTER_SQL = """SELECT code, trading_day, trade_time, recv_ts FROM book_snapshots
+WHERE trading_day BETWEEN 20140101 AND 20250104"""
+
 __all__ = [
     "FACTOR_SERIES_SQL",
     "FACTOR_SERIES_DAILY_RESET_SQL",
