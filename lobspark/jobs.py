@@ -16,6 +16,8 @@ from .functions.codes import stock_number
 from .functions.factors import book_measures as measure_exprs
 from .functions.times import mmdd_label, session_bucket as bucket_expr, time_label
 from .plans import factor_job as fj
+from .plans.feed_job import feed_factor_series
+from .sources import feed
 from .schema import level_cols
 from .sources.snapshots import prepare_snapshots, read_snapshots, read_table
 
@@ -127,3 +129,39 @@ def day_range_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots whose trading day lies in 20140101..20250104, compared as integers."""
     rows = read_snapshots(spark, folder).select("code", "trading_day", "trade_time", "recv_ts")
     return fj.filter_days(rows, *REFERENCE_DAYS)
+
+
+# ------------------------------------------------------------------ raw feed lines
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "quote_lines")
+
+
+def csv_field_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Each non-blank feed line split into its positional fields."""
+    return feed.split_fields(_lines(spark, folder))
+
+
+def snapshot_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed lines parsed by position into typed snapshot rows; malformed lines dropped."""
+    return feed.parse_lines(_lines(spark, folder))
+
+
+def snapshot_parse_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``snapshot_parse``, also dropping lines with a missing or empty used field."""
+    return feed.parse_lines(_lines(spark, folder), strict=True)
+
+
+def malformed_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feed line the parser rejects, with the first reason that applies."""
+    return feed.quarantine_lines(_lines(spark, folder))
+
+
+def factor_series_from_lines(lines: DataFrame) -> DataFrame:
+    """The factor series of raw feed lines (file_path, line_no, line)."""
+    return feed_factor_series(lines)
+
+
+def factor_job_from_csv(spark: SparkSession, input_path: str) -> DataFrame:
+    """The factor series of every feed file under ``input_path``, read recursively."""
+    return feed_factor_series(feed.read_feed_lines(spark, input_path))

@@ -53,7 +53,8 @@ def distinct_snapshots(snapshots: DataFrame, keep_code: bool = False,
     return collapse_copies(base)
 
 
-def with_previous(distinct: DataFrame, levels: int = 5, reset_daily: bool = False) -> DataFrame:
+def with_previous(distinct: DataFrame, levels: int = 5, reset_daily: bool = False,
+                  order: list[str] | None = None) -> DataFrame:
     """Add ``mid``, ``depth_ratio`` and the previous row's ``prev_*`` values.
 
     The previous row is the stock's prior distinct row ordered by day, time,
@@ -62,7 +63,7 @@ def with_previous(distinct: DataFrame, levels: int = 5, reset_daily: bool = Fals
     """
     m = book_measures(levels)
     d = distinct.withColumns({"mid": m["mid"], "depth_ratio": m["depth_ratio"]})
-    out = with_neighbor(d, PREV_VALUES, EVENT_ORDER, direction="prev",
+    out = with_neighbor(d, PREV_VALUES, order or EVENT_ORDER, direction="prev",
                         across_days=not reset_daily, prefix="prev_")
     absent = F.col("prev_trade_time").isNull() | (F.col("prev_trade_time") == 0)
     return out.withColumns({f"prev_{v}": F.when(~absent, F.col(f"prev_{v}")) for v in PREV_VALUES})
@@ -93,6 +94,12 @@ def factor_rows(snapshots: DataFrame, levels: int = 5, reset_daily: bool = False
     return add_factors(with_previous(distinct, levels, reset_daily), levels)
 
 
+def series_from_rows(rows: DataFrame, factors: list[str] | None = None) -> DataFrame:
+    """Cross-sectional means per day and bucket from distinct factor rows."""
+    keys = ["trading_day", "bucket_time"]
+    return means_from_sums(weighted_sums(rows, keys, factors), keys, factors)
+
+
 def weighted_sums(rows: DataFrame, by: list[str | Column], factors: list[str] | None = None) -> DataFrame:
     """Per group: ``n`` valid snapshot rows and ``sum_alpha_k`` over them (copies included)."""
     factors = FACTOR_NAMES if factors is None else factors

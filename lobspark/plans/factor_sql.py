@@ -53,14 +53,15 @@ def _measures(levels: int) -> str:
 )"""
 
 
-def _order(partition: str) -> str:
-    cols = ", ".join(["trading_day", "trade_time", "recv_ts"] + NUMERIC_COLS)
+def _order(partition: str, cols: list[str] | None = None) -> str:
+    cols = ", ".join(cols or ["trading_day", "trade_time", "recv_ts"] + NUMERIC_COLS)
     return f"PARTITION BY {partition} ORDER BY {cols}"
 
 
-def _factor_rows(levels: int = 5, partition: str = "stock", where: str = "") -> str:
-    order = _order(partition)
-    return f"""WITH {_clean_rows(levels)},
+def _factor_rows(levels: int = 5, partition: str = "stock", where: str = "",
+                 clean: str | None = None, order_cols: list[str] | None = None) -> str:
+    order = _order(partition, order_cols)
+    return f"""WITH {clean or _clean_rows(levels)},
 {_measures(levels)},
 lagged AS (
   SELECT *,
@@ -71,7 +72,7 @@ lagged AS (
   FROM measured {where}
 ),
 factors AS (
-  SELECT stock, code, trading_day, trade_time, recv_ts,
+  SELECT *,
     CAST(CASE
       WHEN (CAST(trade_time AS BIGINT) // 10000) * 3600 + ((CAST(trade_time AS BIGINT) // 100) % 100) * 60
            + CAST(trade_time AS BIGINT) % 100 < 32400 THEN 32400
@@ -116,9 +117,10 @@ finite AS (
 )"""
 
 
-def _series(levels: int = 5, partition: str = "stock", where: str = "") -> str:
+def _series(levels: int = 5, partition: str = "stock", where: str = "",
+            clean: str | None = None, order_cols: list[str] | None = None) -> str:
     means = ",\n  ".join(f"avg(alpha_{k}) AS alpha_{k}" for k in range(1, 21))
-    return f"""{_factor_rows(levels, partition, where)}
+    return f"""{_factor_rows(levels, partition, where, clean, order_cols)}
 SELECT trading_day, bucket_time, count(*) AS n_rows,
   {means}
 FROM finite
@@ -216,6 +218,11 @@ def _bucket_sql(t: str) -> str:
     return f"CAST(({c}) // 3600 * 10000 + (({c}) // 60) % 60 * 100 + ({c}) % 60 AS INTEGER)"
 
 
+def feed_series(clean_ctes: str) -> str:
+    """The factor series of parsed feed rows given as CTEs ending in ``clean``."""
+    return _series(clean=clean_ctes, order_cols=["trading_day", "trade_time", "recv_time", "file_path", "line_no"])
+
+
 # Each distinct raw time with its clamped session bucket.
 SESSION_BUCKET_SQL = f"""SELECT trade_time, {_bucket_sql("trade_time")} AS bucket_time
 FROM (SELECT DISTINCT trade_time FROM book_snapshots)"""
