@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from .functions.codes import stock_number
 from .functions.factors import book_measures as measure_exprs
 from .functions.times import mmdd_label, session_bucket as bucket_expr, time_label
+from .plans import curated, incremental
 from .plans import factor_job as fj
 from .plans.feed_job import feed_factor_series
-from .sources import feed
+from .session import scratch_path
+from .sources import daily_files, feed
 from .schema import level_cols
 from .sources.snapshots import prepare_snapshots, read_snapshots, read_table
 
@@ -165,3 +167,57 @@ def factor_series_from_lines(lines: DataFrame) -> DataFrame:
 def factor_job_from_csv(spark: SparkSession, input_path: str) -> DataFrame:
     """The factor series of every feed file under ``input_path``, read recursively."""
     return feed_factor_series(feed.read_feed_lines(spark, input_path))
+
+
+# ------------------------------------------------------------------ file outputs
+
+def write_factor_files(spark: SparkSession, folder: str, output: str, replace: str = "all",
+                       first_day: int | None = None) -> None:
+    """Compute the factor series of ``folder``'s snapshots and write it as daily files to ``output``.
+
+    ``first_day`` keeps only snapshots of that day and later (before the lag).
+    """
+    snaps = read_snapshots(spark, folder)
+    if first_day is not None:
+        snaps = snaps.where(F.col("trading_day") >= first_day)
+    daily_files.write_daily_files(fj.factor_series(snaps), output, replace=replace)
+
+
+def daily_factor_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The factor series written as one MMDD.csv per month-day (folder replaced), read back."""
+    out = scratch_path(spark, "daily-files")
+    write_factor_files(spark, folder, out)
+    return daily_files.read_daily_files(spark, out)
+
+
+def daily_files_day_overwrite(spark: SparkSession, folder: str, second_run_from: int = 20250106) -> DataFrame:
+    """Daily files of all days, then a second run on later days replacing only its month-days."""
+    out = scratch_path(spark, "daily-files")
+    write_factor_files(spark, folder, out)
+    write_factor_files(spark, folder, out, replace="days", first_day=second_run_from)
+    return daily_files.read_daily_files(spark, out)
+
+
+def incremental_factor_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the snapshots one trading day at a time to a stored partial table, then reapply one day.
+
+    The day list is one small value per trading day; each application is a
+    Spark job over that day's rows and the stored per-stock last rows.
+    """
+    state = scratch_path(spark, "partials")
+    snaps = read_snapshots(spark, folder)
+    days = sorted(r[0] for r in snaps.select("trading_day").distinct().collect())
+    for day in days:
+        incremental.apply_day(spark, snaps, day, state)
+    if days:
+        incremental.apply_day(spark, snaps, days[len(days) // 2], state)
+    return incremental.stored_series(spark, state)
+
+
+def curated_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the snapshots into the curated day-partitioned table (twice, as a rerun would) and read it."""
+    out = scratch_path(spark, "curated")
+    snaps = read_snapshots(spark, folder)
+    curated.load_snapshots(snaps, out)
+    curated.load_snapshots(snaps, out)
+    return curated.read_curated(spark, out)

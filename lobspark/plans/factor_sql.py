@@ -218,6 +218,29 @@ def _bucket_sql(t: str) -> str:
     return f"CAST(({c}) // 3600 * 10000 + (({c}) // 60) % 60 * 100 + ({c}) % 60 AS INTEGER)"
 
 
+def _daily_lines(series_sql: str) -> str:
+    floats = ", ".join(f"CAST(alpha_{k} AS FLOAT) AS alpha_{k}" for k in range(1, 21))
+    return f"""SELECT mmdd, CAST(row_number() OVER (PARTITION BY mmdd ORDER BY trading_day, bucket_time) AS INTEGER)
+  AS line_no, lpad(CAST(bucket_time AS VARCHAR), 6, '0') AS tradeTime, {floats}
+FROM (SELECT *, lpad(CAST(trading_day % 10000 AS VARCHAR), 4, '0') AS mmdd FROM ({series_sql}))"""
+
+
+# The daily files' data lines: per month-day file, the factor series in day and time order.
+DAILY_FACTOR_FILES_SQL = _daily_lines(_series())
+
+# Per daily file, its number of data lines.
+FACTOR_JOB_RESTART_SQL = f"""SELECT mmdd || '.csv' AS file_name, count(*) AS n_lines
+FROM ({DAILY_FACTOR_FILES_SQL}) GROUP BY mmdd"""
+
+# Daily files of all days, then those month-days that a run on days from
+# 20250106 on produces, replaced by that run's series.
+DAILY_FILES_DAY_OVERWRITE_SQL = f"""WITH first_run AS ({DAILY_FACTOR_FILES_SQL}),
+second_run AS ({_daily_lines(_series(where="WHERE trading_day >= 20250106"))})
+SELECT * FROM second_run
+UNION ALL
+SELECT * FROM first_run WHERE mmdd NOT IN (SELECT mmdd FROM second_run)"""
+
+
 def feed_series(clean_ctes: str) -> str:
     """The factor series of parsed feed rows given as CTEs ending in ``clean``."""
     return _series(clean=clean_ctes, order_cols=["trading_day", "trade_time", "recv_time", "file_path", "line_no"])
