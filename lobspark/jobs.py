@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .functions.codes import stock_number
 from .functions.factors import book_measures as measure_exprs
 from .functions.times import mmdd_label, session_bucket as bucket_expr, time_label
-from .plans import curated, incremental
+from .plans import curated, incremental, reports
 from .plans import factor_job as fj
 from .plans.feed_job import feed_factor_series
 from .session import scratch_path
@@ -221,3 +221,59 @@ def curated_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
     curated.load_snapshots(snaps, out)
     curated.load_snapshots(snaps, out)
     return curated.read_curated(spark, out)
+
+
+# ------------------------------------------------------------------ feed monitoring
+
+def snapshot_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct snapshot rows with their number of copies."""
+    return reports.snapshot_dedup(read_snapshots(spark, folder))
+
+
+def duplicate_snapshot_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: rows, distinct rows, repeats, and distinct rows sharing code and time."""
+    return reports.duplicate_report(read_snapshots(spark, folder))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: rows arriving over five minutes after their event time, early rows, worst delay."""
+    return reports.late_arrival_report(read_snapshots(spark, folder))
+
+
+def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: snapshot rows with each kind of defect."""
+    return reports.quality_summary(read_snapshots(spark, folder))
+
+
+def unknown_instrument_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Code spellings that match no instrument of the master."""
+    return reports.unknown_instruments(read_snapshots(spark, folder), read_table(spark, folder, "instruments"))
+
+
+def listing_period_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshots of instruments dated outside their listing period."""
+    return reports.listing_period_violations(read_snapshots(spark, folder),
+                                             read_table(spark, folder, "instruments"))
+
+
+def calendar_day_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot days that are not open trading days of the exchange calendar."""
+    return reports.calendar_day_check(read_snapshots(spark, folder), read_table(spark, folder, "exchange_calendar"))
+
+
+def index_membership_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Index joins and leaves inside the calendar's date range."""
+    return reports.membership_changes(read_table(spark, folder, "index_members"),
+                                      read_table(spark, folder, "exchange_calendar"))
+
+
+def index_membership_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """Per index and open day, the member stocks in force."""
+    return reports.membership_asof(read_table(spark, folder, "index_members"),
+                                   read_table(spark, folder, "exchange_calendar"))
+
+
+def index_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per index and open day, members with and without snapshots."""
+    return reports.index_coverage(read_snapshots(spark, folder), read_table(spark, folder, "index_members"),
+                                  read_table(spark, folder, "exchange_calendar"))
