@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .functions.codes import stock_number
 from .functions.factors import book_measures as measure_exprs
 from .functions.times import mmdd_label, session_bucket as bucket_expr, time_label
-from .plans import curated, incremental, reports
+from .plans import book_state, curated, incremental, reports
 from .plans import factor_job as fj
 from .plans.feed_job import feed_factor_series
 from .session import scratch_path
@@ -277,3 +277,40 @@ def index_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per index and open day, members with and without snapshots."""
     return reports.index_coverage(read_snapshots(spark, folder), read_table(spark, folder, "index_members"),
                                   read_table(spark, folder, "exchange_calendar"))
+
+
+# ------------------------------------------------------------------ per stock and day
+
+def mid_ohlc_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stock and day, open, high, low and close of the continuous-session mid."""
+    return book_state.mid_ohlc(read_snapshots(spark, folder))
+
+
+def closing_book_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stock and day, the book of the last snapshot at or before 15:00:00."""
+    return book_state.closing_state(read_snapshots(spark, folder))
+
+
+def opening_auction_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stock and day, the last call-auction book and whether it is crossed."""
+    return book_state.opening_auction_state(read_snapshots(spark, folder))
+
+
+def realized_volatility_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stock and day, the realized variance of mid log returns."""
+    return book_state.realized_variance(read_snapshots(spark, folder))
+
+
+def depth_profile_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stock, day and level 1-10, mean volumes and empty-level shares."""
+    return book_state.depth_profile(read_snapshots(spark, folder))
+
+
+def snapshot_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stock and day, the longest silence between continuous-session snapshots."""
+    return book_state.gap_report(read_snapshots(spark, folder))
+
+
+def one_sided_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run of a stock's day with one side of the book empty."""
+    return book_state.one_sided_episodes(read_snapshots(spark, folder))

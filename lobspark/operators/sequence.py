@@ -106,3 +106,37 @@ def with_neighbor(
     w = Window.partitionBy(*key).orderBy(*order)
     out = both.select("*", *[shift(v).over(w).alias(prefix + v) for v in values])
     return out.where(F.col(_GHOST) == 0).drop(_GHOST, CHUNK)
+
+
+def with_running_totals(
+    df: DataFrame,
+    weights: dict[str, Column | str],
+    order_cols: list[str],
+    *,
+    part_cols: list[str] | None = None,
+    day_col: str = "trading_day",
+    time_col: str = "trade_time",
+) -> DataFrame:
+    """Add one running sum per entry of ``weights`` (output name to weight), the row itself included.
+
+    A sequence is the rows of one ``part_cols`` value and one day, ordered by
+    ``order_cols`` (which start with ``time_col``). As in
+    :func:`with_neighbor`, the work is cut into one-minute chunks: each chunk
+    learns the totals of the chunks before it from a small per-chunk table,
+    then sums within itself, so no sequence has to fit in one task.
+    """
+    part_cols = part_cols or ["stock"]
+    within = [c for c in order_cols if c != day_col]
+    key = [*part_cols, day_col, CHUNK]
+    names = list(weights)
+    rows = df.withColumn(CHUNK, minute_chunk(time_col)).withColumns(
+        {f"_w_{n}": (F.col(w) if isinstance(w, str) else w) for n, w in weights.items()}
+    )
+    totals = rows.groupBy(*key).agg(*[F.sum(f"_w_{n}").alias(f"_t_{n}") for n in names])
+    before = Window.partitionBy(*part_cols, day_col).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*key, *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}")
+                                    for n in names])
+    upto = Window.partitionBy(*key).orderBy(*within).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = rows.join(offsets, key)
+    out = joined.withColumns({n: F.col(f"_o_{n}") + F.sum(f"_w_{n}").over(upto) for n in names})
+    return out.drop(CHUNK, *[f"_w_{n}" for n in names], *[f"_o_{n}" for n in names])
