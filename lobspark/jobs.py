@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .functions.codes import stock_number
 from .functions.factors import book_measures as measure_exprs
 from .functions.times import mmdd_label, session_bucket as bucket_expr, time_label
-from .plans import book_state, curated, incremental, reports
+from .plans import book_state, curated, factor_views, incremental, reports
 from .plans import factor_job as fj
 from .plans.feed_job import feed_factor_series
 from .session import scratch_path
@@ -314,3 +314,41 @@ def snapshot_gap_report(spark: SparkSession, folder: str) -> DataFrame:
 def one_sided_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Each run of a stock's day with one side of the book empty."""
     return book_state.one_sided_episodes(read_snapshots(spark, folder))
+
+
+# ------------------------------------------------------------------ grouped factor views
+
+def stock_day_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stock and day: rows, time range, spread and imbalance statistics."""
+    return factor_views.stock_day_summary(read_snapshots(spark, folder))
+
+
+def stock_minute_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stock, day and minute, the mean of each factor."""
+    return factor_views.stock_minute_factors(read_snapshots(spark, folder))
+
+
+def factor_series_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The factor series resampled to one row per day and minute."""
+    return factor_views.minute_bars(read_snapshots(spark, folder))
+
+
+def intraday_spread_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Relative spread, depth and imbalance by minute of the day, over all days and stocks."""
+    return factor_views.intraday_spread_profile(read_snapshots(spark, folder))
+
+
+def index_factor_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Per index, day and bucket, the mean factors over the index's members that day."""
+    return factor_views.index_factor_series(read_snapshots(spark, folder), read_table(spark, folder, "index_members"))
+
+
+def index_weighted_factor_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Per index, day and bucket, the index-weight-weighted mean factors over member rows."""
+    return factor_views.index_weighted_factor_series(read_snapshots(spark, folder),
+                                                     read_table(spark, folder, "index_members"))
+
+
+def industry_factor_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Per industry, day and bucket, the mean factors."""
+    return factor_views.industry_factor_series(read_snapshots(spark, folder), read_table(spark, folder, "instruments"))

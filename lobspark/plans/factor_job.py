@@ -100,12 +100,20 @@ def series_from_rows(rows: DataFrame, factors: list[str] | None = None) -> DataF
     return means_from_sums(weighted_sums(rows, keys, factors), keys, factors)
 
 
-def weighted_sums(rows: DataFrame, by: list[str | Column], factors: list[str] | None = None) -> DataFrame:
-    """Per group: ``n`` valid snapshot rows and ``sum_alpha_k`` over them (copies included)."""
+def weighted_sums(rows: DataFrame, by: list[str | Column], factors: list[str] | None = None,
+                  weight: Column | None = None) -> DataFrame:
+    """Per group: ``n`` valid snapshot rows and ``sum_alpha_k`` over them (copies included).
+
+    With ``weight`` each row's terms are multiplied by it and ``sum_weight``
+    (the weight summed over valid rows) is added.
+    """
     factors = FACTOR_NAMES if factors is None else factors
     first = F.col("valid_first").cast("long")
     rest = F.col("valid_rest").cast("long") * (F.col("n_copies") - 1)
+    w = F.lit(1.0) if weight is None else weight
     aggs = [F.sum(first + rest).alias("n")]
+    if weight is not None:
+        aggs.append(F.sum(w * (first + rest)).alias("sum_weight"))
     for f in factors:
         if f in CHANGE_FACTORS:
             term = F.when(F.col("valid_first"), F.col(f)).otherwise(F.lit(0.0))
@@ -113,10 +121,15 @@ def weighted_sums(rows: DataFrame, by: list[str | Column], factors: list[str] |
             term = F.when(F.col("valid_first"), F.col(f)).otherwise(F.lit(0.0)) + F.when(
                 F.col("valid_rest"), F.col(f) * (F.col("n_copies") - 1)
             ).otherwise(F.lit(0.0))
-        aggs.append(F.sum(term).alias(f"sum_{f}"))
+        aggs.append(F.sum(term if weight is None else w * term).alias(f"sum_{f}"))
     return rows.groupBy(*by).agg(*aggs).where(F.col("n") > 0)
 
 
+def any_valid() -> Column:
+    """True when at least one copy of a distinct factor row survives the non-finite check."""
+    return F.col("valid_first") | (F.col("valid_rest") & (F.col("n_copies") > 1))
+
+
 def means_from_sums(sums: DataFrame, keys: list[str], factors: list[str] | None = None,
                     count_name: str = "n_rows") -> DataFrame:
     """Divide summed factors by the row count: the cross-sectional mean."""
