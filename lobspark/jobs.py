@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .functions.codes import stock_number
 from .functions.factors import book_measures as measure_exprs
 from .functions.times import mmdd_label, session_bucket as bucket_expr, time_label
-from .plans import book_state, curated, factor_views, incremental, reports
+from .plans import book_state, cross_section, curated, factor_views, incremental, reports
 from .plans import factor_job as fj
 from .plans.feed_job import feed_factor_series
 from .session import scratch_path
@@ -352,3 +352,70 @@ def index_weighted_factor_series(spark: SparkSession, folder: str) -> DataFrame:
 def industry_factor_series(spark: SparkSession, folder: str) -> DataFrame:
     """Per industry, day and bucket, the mean factors."""
     return factor_views.industry_factor_series(read_snapshots(spark, folder), read_table(spark, folder, "instruments"))
+
+
+# ------------------------------------------------------------------ per-snapshot analytics
+
+def forward_mid_return(spark: SparkSession, folder: str) -> DataFrame:
+    """Per snapshot, the mid change to the stock's next snapshot of the day."""
+    return cross_section.forward_mid_return(read_snapshots(spark, folder))
+
+
+def cross_section_zscores(spark: SparkSession, folder: str) -> DataFrame:
+    """Relative spread and imbalance standardized within each day and bucket."""
+    return cross_section.cross_section_zscores(read_snapshots(spark, folder))
+
+
+def cross_section_median(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and bucket, the exact medians of relative spread and imbalance."""
+    return cross_section.cross_section_median(read_snapshots(spark, folder))
+
+
+def factor_decile_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, imbalance deciles with their mean next mid change."""
+    return cross_section.factor_decile_returns(read_snapshots(spark, folder))
+
+
+def top_imbalance_stocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and bucket, the five snapshots with the largest absolute imbalance."""
+    return cross_section.top_imbalance(read_snapshots(spark, folder))
+
+
+def widest_spread_stocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the ten stocks with the widest mean relative spread (at least 20 rows)."""
+    return cross_section.widest_spread(read_snapshots(spark, folder))
+
+
+def factor_autocorrelation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stock and day, the lag-one autocorrelation of the five-level imbalance."""
+    return cross_section.factor_autocorrelation(read_snapshots(spark, folder))
+
+
+def factor_correlation_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the correlation of every pair of factors."""
+    return cross_section.factor_correlations(read_snapshots(spark, folder))
+
+
+def factor_rank_ic(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and factor, the rank correlation with the next mid change."""
+    return cross_section.factor_rank_ic(read_snapshots(spark, folder))
+
+
+def robust_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshots whose relative spread is far from the stock-day median."""
+    return cross_section.robust_outliers(read_snapshots(spark, folder))
+
+
+def approx_factor_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, 1%, 50% and 99% quantiles of relative spread and imbalance."""
+    return cross_section.approx_quantiles(read_snapshots(spark, folder))
+
+
+def approx_distinct_stocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and bucket, rows and an estimate of distinct stocks."""
+    return cross_section.approx_distinct_stocks(read_snapshots(spark, folder))
+
+
+def approx_top_active_stocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the ten stocks with the most snapshots."""
+    return cross_section.top_active_stocks(read_snapshots(spark, folder))

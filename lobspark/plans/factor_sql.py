@@ -61,6 +61,7 @@ def _order(partition: str, cols: list[str] | None = None) -> str:
 def _factor_rows(levels: int = 5, partition: str = "stock", where: str = "",
                  clean: str | None = None, order_cols: list[str] | None = None) -> str:
     order = _order(partition, order_cols)
+    day_order = _order(f"{partition}, trading_day", order_cols)
     return f"""WITH {clean or _clean_rows(levels)},
 {_measures(levels)},
 lagged AS (
@@ -68,7 +69,8 @@ lagged AS (
     LAG(trade_time) OVER ({order}) AS p_time,
     LAG(ap1) OVER ({order}) AS p_ap1,
     LAG(mid) OVER ({order}) AS p_mid,
-    LAG(depth_ratio) OVER ({order}) AS p_dr
+    LAG(depth_ratio) OVER ({order}) AS p_dr,
+    LEAD(mid) OVER ({day_order}) AS n_mid
   FROM measured {where}
 ),
 factors AS (
