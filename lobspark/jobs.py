@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .functions.codes import stock_number
 from .functions.factors import book_measures as measure_exprs
 from .functions.times import mmdd_label, session_bucket as bucket_expr, time_label
-from .plans import book_state, cross_section, curated, factor_views, incremental, reports
+from .plans import book_state, cross_section, curated, factor_views, grid, incremental, reports
 from .plans import factor_job as fj
 from .plans.feed_job import feed_factor_series
 from .session import scratch_path
@@ -419,3 +419,13 @@ def approx_distinct_stocks(spark: SparkSession, folder: str) -> DataFrame:
 def approx_top_active_stocks(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, the ten stocks with the most snapshots."""
     return cross_section.top_active_stocks(read_snapshots(spark, folder))
+
+
+def grid_asof_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stock's best quotes carried forward onto a regular 3-second grid within each day."""
+    return grid.asof_panel(read_snapshots(spark, folder))
+
+
+def grid_asof_factor_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-sectional single-snapshot factor means on the 3-second grid."""
+    return grid.asof_factor_series(read_snapshots(spark, folder))

@@ -113,3 +113,49 @@ APPROX_TOP_ACTIVE_STOCKS_SQL = """WITH c AS (
     count(*) AS n_est FROM book_snapshots GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY trading_day ORDER BY n_est DESC, stock) AS rk FROM c)
 SELECT trading_day, CAST(rk AS INTEGER) AS rank, stock, n_est FROM r WHERE rk <= 10"""
+
+_SESS = "trade_time BETWEEN 93000 AND 113000 OR trade_time BETWEEN 130000 AND 150000"
+_GRID = """grid AS (
+  SELECT CAST((s // 3600) * 10000 + ((s // 60) % 60) * 100 + s % 60 AS INTEGER) AS grid_time
+  FROM (SELECT unnest(range(34200, 41401, 3)) AS s UNION ALL SELECT unnest(range(46800, 54001, 3)))
+)"""
+
+
+def _asof(cols: str) -> str:
+    from .factor_sql import _clean_rows, _measures
+    return f"""WITH {_GRID}, {_clean_rows(5)}, {_measures(5)},
+last_at AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY stock, trading_day, trade_time
+                                 ORDER BY {_DAY_ORDER.replace(", ", " DESC, ")} DESC) AS rk
+    FROM measured WHERE {_SESS}) WHERE rk = 1),
+spans AS (
+  SELECT *, lead(trade_time) OVER (PARTITION BY stock, trading_day ORDER BY trade_time) AS nt FROM last_at),
+carried AS (
+  SELECT s.*, g.grid_time FROM spans s JOIN grid g
+    ON g.grid_time >= s.trade_time AND (s.nt IS NULL OR g.grid_time < s.nt))"""
+
+
+# Each stock's best quotes carried onto the 3-second grid.
+GRID_ASOF_PANEL_SQL = f"""{_asof("")}
+SELECT stock, trading_day, grid_time, trade_time AS src_time, bp1, bv1, ap1, av1 FROM carried"""
+
+# Mean single-snapshot factors over stocks' as-of books per grid point.
+GRID_ASOF_FACTOR_SERIES_SQL = f"""{_asof("")}
+SELECT trading_day, grid_time, count(*) AS n_stocks,
+  avg(CAST(ap1 AS DOUBLE) - CAST(bp1 AS DOUBLE)) AS alpha_1,
+  avg((CAST(ap1 AS DOUBLE) - CAST(bp1 AS DOUBLE)) / (mid + 1e-7)) AS alpha_2,
+  avg(mid) AS alpha_3,
+  avg((CAST(bv1 AS DOUBLE) - CAST(av1 AS DOUBLE)) / (CAST(bv1 AS DOUBLE) + CAST(av1 AS DOUBLE) + 1e-7)) AS alpha_4,
+  avg((bid_depth - ask_depth) / (bid_depth + ask_depth + 1e-7)) AS alpha_5,
+  avg(bid_depth) AS alpha_6, avg(ask_depth) AS alpha_7, avg(bid_depth - ask_depth) AS alpha_8,
+  avg(bid_depth / (ask_depth + 1e-7)) AS alpha_9,
+  avg((CAST(t_bid_vol AS DOUBLE) - CAST(t_ask_vol AS DOUBLE))
+      / (CAST(t_bid_vol AS DOUBLE) + CAST(t_ask_vol AS DOUBLE) + 1e-7)) AS alpha_10,
+  avg(bid_notional / (bid_depth + 1e-7)) AS alpha_11, avg(ask_notional / (ask_depth + 1e-7)) AS alpha_12,
+  avg((bid_notional + ask_notional) / (bid_depth + ask_depth + 1e-7)) AS alpha_13,
+  avg(ask_notional / (ask_depth + 1e-7) - bid_notional / (bid_depth + 1e-7)) AS alpha_14,
+  avg((bid_depth - ask_depth) / 5e0) AS alpha_15,
+  avg((bid_wdepth - ask_wdepth) / (bid_wdepth + ask_wdepth + 1e-7)) AS alpha_16,
+  avg((CAST(ap1 AS DOUBLE) - CAST(bp1 AS DOUBLE)) / (bid_depth + ask_depth + 1e-7)) AS alpha_20
+FROM carried GROUP BY trading_day, grid_time"""
