@@ -116,11 +116,13 @@ def with_running_totals(
     part_cols: list[str] | None = None,
     day_col: str = "trading_day",
     time_col: str = "trade_time",
+    across_days: bool = False,
 ) -> DataFrame:
     """Add one running sum per entry of ``weights`` (output name to weight), the row itself included.
 
     A sequence is the rows of one ``part_cols`` value and one day, ordered by
-    ``order_cols`` (which start with ``time_col``). As in
+    ``order_cols`` (which start with ``time_col``); with ``across_days`` the
+    sums run on over the part's whole history, day after day. As in
     :func:`with_neighbor`, the work is cut into one-minute chunks: each chunk
     learns the totals of the chunks before it from a small per-chunk table,
     then sums within itself, so no sequence has to fit in one task.
@@ -133,7 +135,11 @@ def with_running_totals(
         {f"_w_{n}": (F.col(w) if isinstance(w, str) else w) for n, w in weights.items()}
     )
     totals = rows.groupBy(*key).agg(*[F.sum(f"_w_{n}").alias(f"_t_{n}") for n in names])
-    before = Window.partitionBy(*part_cols, day_col).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    if across_days:
+        before = Window.partitionBy(*part_cols).orderBy(day_col, CHUNK)
+    else:
+        before = Window.partitionBy(*part_cols, day_col).orderBy(CHUNK)
+    before = before.rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*key, *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}")
                                     for n in names])
     upto = Window.partitionBy(*key).orderBy(*within).rowsBetween(Window.unboundedPreceding, Window.currentRow)
