@@ -14,26 +14,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 
 def value_ranks(df: DataFrame, group_cols: list[str], value_col: str, weight_col: str | None = None,
-                n_chunks: int = 64) -> DataFrame:
+                n_chunks: int = 64, chunk_above: int = 200_000) -> DataFrame:
     """Distinct (group, value) rows with ``w`` (their total weight), ``below`` and ``n``.
 
     ``below`` is the total weight of the group's smaller values and ``n`` the
     group's total weight, so a value's ascending ranks run from
-    ``below + 1`` to ``below + w``. NULL values are left out.
+    ``below + 1`` to ``below + w``. NULL values are left out. Groups with
+    more than ``chunk_above`` distinct values are cut into ``n_chunks``
+    ranges at approximate quantiles; smaller ones are ranked whole.
     """
     weight = F.lit(1) if weight_col is None else F.col(weight_col)
-    vals = (df.where(F.col(value_col).isNotNull())
-            .groupBy(*group_cols, value_col).agg(F.sum(weight).alias("w")))
+    vals = materialize(df.where(F.col(value_col).isNotNull())
+                       .groupBy(*group_cols, value_col).agg(F.sum(weight).alias("w")))
+    sizes = vals.groupBy(*group_cols).agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("_k"))
     probs = [i / n_chunks for i in range(1, n_chunks)]
-    bounds = vals.groupBy(*group_cols).agg(
-        F.percentile_approx(value_col, probs, 10 * n_chunks).alias("_b"), F.sum("w").alias("n")
-    )
+    big = sizes.where(F.col("_k") > chunk_above).select(*group_cols)
+    bounds = vals.join(big, group_cols, "left_semi").groupBy(*group_cols).agg(
+        F.percentile_approx(value_col, probs, 10 * n_chunks).alias("_b"))
     v = F.col(value_col)
-    chunked = vals.join(bounds, group_cols).withColumn(
-        "_chunk", F.size(F.filter("_b", lambda b: b < v))
-    ).drop("_b")
+    chunked = (vals.join(sizes.select(*group_cols, "n"), group_cols)
+               .join(bounds, group_cols, "left")
+               .withColumn("_chunk", F.coalesce(F.size(F.filter("_b", lambda b: b < v)), F.lit(0)))
+               .drop("_b"))
     totals = chunked.groupBy(*group_cols, "_chunk").agg(F.sum("w").alias("_t"))
     before = Window.partitionBy(*group_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*group_cols, "_chunk", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))

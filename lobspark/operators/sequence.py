@@ -5,9 +5,9 @@ stock's history to one task, so a single hot instrument (one fund can carry a
 large share of the feed) becomes one enormous sort. Here the sequence is cut
 into chunks of one stock, one day and one minute of ``trade_time``; a chunk
 holds at most the snapshots a stock produces in a minute. The neighbour of a
-chunk's first (or last) row comes from a small per-chunk table, whose own
-sequence is resolved per stock-day and then per stock across days, and is
-handed to the chunk as one extra leading (or trailing) row.
+chunk's first (or last) row comes from a small per-chunk table (one row per
+stock and minute of history, whatever the number of snapshots), ordered per
+stock, and is handed to the chunk as one extra leading (or trailing) row.
 
 Exact repeated rows are collapsed before any of this (see
 :func:`collapse_copies`), so even a row repeated a huge number of times
@@ -74,23 +74,16 @@ def with_neighbor(
     vals = F.struct(*[F.col(v) for v in values])
     pick = F.max_by if backward else F.min_by
 
-    # The last (or first) row of every chunk.
-    edge = rows.groupBy(*key).agg(pick(vals, F.struct(*[F.col(c) for c in within])).alias("_v"))
-
     def ordered(col: str) -> Column:
         return F.col(col).asc() if backward else F.col(col).desc()
 
-    # Its neighbour chunk of the same day ...
-    w_day = Window.partitionBy(part_col, day_col).orderBy(ordered(CHUNK))
-    edge = edge.withColumn("_nv", F.lag("_v").over(w_day))
-    if across_days:
-        # ... or, for a day's first chunk, the stock's neighbouring day.
-        day_edge = edge.groupBy(part_col, day_col).agg(pick("_v", F.col(CHUNK)).alias("_dv"))
-        w_stock = Window.partitionBy(part_col).orderBy(ordered(day_col))
-        day_edge = day_edge.select(part_col, day_col, F.lag("_dv").over(w_stock).alias("_ndv"))
-        edge = edge.join(day_edge, [part_col, day_col], "left").withColumn(
-            "_nv", F.coalesce(F.col("_nv"), F.col("_ndv"))
-        )
+    # The last (or first) row of every chunk, and the one of the chunk before
+    # (or after) it in the same sequence. The per-chunk table holds one row
+    # per stock and minute of history, so its windows stay small.
+    edge = rows.groupBy(*key).agg(pick(vals, F.struct(*[F.col(c) for c in within])).alias("_v"))
+    seq = [part_col] if across_days else [part_col, day_col]
+    w_edge = Window.partitionBy(*seq).orderBy(ordered(day_col), ordered(CHUNK))
+    edge = edge.withColumn("_nv", F.lag("_v").over(w_edge))
 
     # Hand each chunk its neighbour as an extra row that sorts before (or after) it.
     ghosts = edge.where(F.col("_nv").isNotNull()).select(

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ..operators.ranks import centered_moments, group_median, pearson, value_ranks
 from ..operators.sequence import with_neighbor
 from ..schema import CHANGE_FACTORS, EVENT_ORDER, FACTOR_NAMES
+from ..session import materialize
 from .factor_job import factor_rows
 
 ROW_COLS = ["stock", "code", "trading_day", "trade_time", "recv_ts", "bucket_time", "mid"]
@@ -79,7 +80,7 @@ def _with_moments(weighted: DataFrame, keys: list[str], cols: list[str]) -> Data
 def cross_section_zscores(snapshots: DataFrame, cols: tuple[str, ...] = ("alpha_2", "alpha_5")) -> DataFrame:
     """Per snapshot: relative spread and imbalance standardized within their day and bucket."""
     keys = ["trading_day", "bucket_time"]
-    weighted = copy_classes(factor_rows(snapshots, keep_code=True), with_forward=False)
+    weighted = materialize(copy_classes(factor_rows(snapshots, keep_code=True), with_forward=False))
     joined = _with_moments(weighted, keys, list(cols))
     zs = {}
     for c in cols:
@@ -92,7 +93,8 @@ def cross_section_zscores(snapshots: DataFrame, cols: tuple[str, ...] = ("alpha_
 def cross_section_median(snapshots: DataFrame) -> DataFrame:
     """Per day and bucket: rows and the exact medians of relative spread and imbalance."""
     keys = ["trading_day", "bucket_time"]
-    weighted = copy_classes(factor_rows(snapshots), with_forward=False)
+    weighted = materialize(copy_classes(factor_rows(snapshots), with_forward=False)
+                           .select(*keys, "w", "alpha_2", "alpha_5"))
     counts = weighted.groupBy(*keys).agg(F.sum("w").alias("n_rows"))
     m2 = group_median(weighted, keys, "alpha_2", "w")
     m5 = group_median(weighted, keys, "alpha_5", "w")
@@ -101,7 +103,8 @@ def cross_section_median(snapshots: DataFrame) -> DataFrame:
 
 def factor_decile_returns(snapshots: DataFrame, n_groups: int = 10) -> DataFrame:
     """Per day: imbalance deciles (by least rank) with their mean imbalance and mean forward mid change."""
-    weighted = copy_classes(rows_with_next(snapshots)).where(F.col("fwd_mid_change").isNotNull())
+    weighted = materialize(copy_classes(rows_with_next(snapshots)).where(F.col("fwd_mid_change").isNotNull())
+                           .select("trading_day", "w", "alpha_5", "fwd_mid_change"))
     ranked = value_ranks(weighted, ["trading_day"], "alpha_5", "w")
     ranked = ranked.withColumn("decile", (F.floor(n_groups * F.col("below") / F.col("n")) + 1).cast("int"))
     # The decile is a step function of the value: keep each decile's least value per day.
@@ -160,7 +163,7 @@ def factor_autocorrelation(snapshots: DataFrame, col: str = "alpha_5") -> DataFr
     )
     keys = ["stock", "trading_day"]
     p = rows.select(*keys, F.explode(pairs).alias("_p")).select(*keys, "_p.*")
-    p = p.where((F.col("w") > 0) & F.col("x").isNotNull())
+    p = materialize(p.where((F.col("w") > 0) & F.col("x").isNotNull()))
     mom = centered_moments(p, keys, ["x", "y"], [("x", "y")], "w")
     acf = F.when(F.col("n") >= 3, pearson(F.col("sp_x_y"), F.col("ss_x"), F.col("ss_y")))
     days = rows.select(*keys).distinct()
@@ -170,7 +173,8 @@ def factor_autocorrelation(snapshots: DataFrame, col: str = "alpha_5") -> DataFr
 
 def factor_correlations(snapshots: DataFrame) -> DataFrame:
     """Per day, the Pearson correlation of every pair of the 20 factors over all snapshots."""
-    weighted = copy_classes(factor_rows(snapshots), with_forward=False)
+    weighted = materialize(copy_classes(factor_rows(snapshots), with_forward=False)
+                           .select("trading_day", "w", *FACTOR_NAMES))
     pairs = list(combinations(FACTOR_NAMES, 2))
     mom = centered_moments(weighted, ["trading_day"], FACTOR_NAMES, pairs, "w")
     items = F.array(*[
@@ -184,8 +188,9 @@ def factor_correlations(snapshots: DataFrame) -> DataFrame:
 
 def factor_rank_ic(snapshots: DataFrame) -> DataFrame:
     """Per day and factor, the rank correlation of the factor with the next mid change (ties share mean ranks)."""
-    weighted = copy_classes(rows_with_next(snapshots)).where(F.col("fwd_mid_change").isNotNull())
-    weighted = weighted.withColumn("_id", F.monotonically_increasing_id())
+    weighted = materialize(copy_classes(rows_with_next(snapshots)).where(F.col("fwd_mid_change").isNotNull())
+                           .select("trading_day", "w", "fwd_mid_change", *FACTOR_NAMES)
+                           .withColumn("_id", F.monotonically_increasing_id()))
     long = weighted.select("_id", "trading_day", "w", "fwd_mid_change", F.explode(F.array(*[
         F.struct(F.lit(f).alias("factor"), F.col(f).alias("x")) for f in FACTOR_NAMES
     ])).alias("_f")).select("_id", "trading_day", "w", "fwd_mid_change", "_f.factor", "_f.x")
@@ -204,7 +209,8 @@ def factor_rank_ic(snapshots: DataFrame) -> DataFrame:
 def robust_outliers(snapshots: DataFrame, k: float = 10.0) -> DataFrame:
     """Snapshots whose relative spread is over ``k`` median absolute deviations from the stock-day median."""
     keys = ["stock", "trading_day"]
-    weighted = copy_classes(factor_rows(snapshots, keep_code=True), with_forward=False)
+    weighted = materialize(copy_classes(factor_rows(snapshots, keep_code=True), with_forward=False)
+                           .select(*keys, "code", "trade_time", "recv_ts", "w", "alpha_2"))
     m = group_median(weighted, keys, "alpha_2", "w", out="m")
     with_m = weighted.join(m, keys).withColumn("_dev", F.abs(F.col("alpha_2") - F.col("m")))
     mad = group_median(with_m, keys, "_dev", "w", out="mad")
@@ -220,7 +226,8 @@ def approx_quantiles(snapshots: DataFrame, cols: tuple[str, ...] = ("alpha_2", "
     The ranks are exact (see :func:`value_ranks`), which is within any
     stated rank error; the value returned covers rank ``max(1, ceil(q n))``.
     """
-    weighted = copy_classes(factor_rows(snapshots), with_forward=False)
+    weighted = materialize(copy_classes(factor_rows(snapshots), with_forward=False)
+                           .select("trading_day", "w", *cols))
     outs = []
     for c in cols:
         r = value_ranks(weighted, ["trading_day"], c, "w")
