@@ -53,6 +53,7 @@ def with_neighbor(
     part_col: str = "stock",
     day_col: str = "trading_day",
     time_col: str = "trade_time",
+    edge_source: DataFrame | None = None,
 ) -> DataFrame:
     """Attach the values of each row's previous (or next) row in its sequence.
 
@@ -62,6 +63,11 @@ def with_neighbor(
     ``prefix + v`` for each ``v`` in ``values``; they are NULL on a
     sequence's first (for ``prev``) or last (for ``next``) row. Rows equal in
     every order column are ordered arbitrarily among themselves.
+
+    ``edge_source`` may give the same rows before exact repeats were
+    collapsed (same columns, copies allowed); the per-minute edge table is
+    then built from it by a map-side aggregate, so the collapsed rows are not
+    computed a second time for it.
     """
     if direction not in ("prev", "next"):
         raise ValueError("direction must be 'prev' or 'next'")
@@ -80,7 +86,8 @@ def with_neighbor(
     # The last (or first) row of every chunk, and the one of the chunk before
     # (or after) it in the same sequence. The per-chunk table holds one row
     # per stock and minute of history, so its windows stay small.
-    edge = rows.groupBy(*key).agg(pick(vals, F.struct(*[F.col(c) for c in within])).alias("_v"))
+    src = rows if edge_source is None else edge_source.withColumn(CHUNK, minute_chunk(time_col))
+    edge = src.groupBy(*key).agg(pick(vals, F.struct(*[F.col(c) for c in within])).alias("_v"))
     seq = [part_col] if across_days else [part_col, day_col]
     w_edge = Window.partitionBy(*seq).orderBy(ordered(day_col), ordered(CHUNK))
     edge = edge.withColumn("_nv", F.lag("_v").over(w_edge))

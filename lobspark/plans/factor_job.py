@@ -38,6 +38,17 @@ def filter_days(df: DataFrame, start: int | None = None, end: int | None = None)
     return df
 
 
+def cleaned_snapshots(snapshots: DataFrame, keep_code: bool = False,
+                      day_range: tuple[int | None, int | None] | None = None) -> DataFrame:
+    """Snapshot rows with ``stock`` and NULL numbers read as 0 (copies still present)."""
+    base = prepare_snapshots(snapshots)
+    if day_range is not None:
+        base = filter_days(base, *day_range)
+    if not keep_code:
+        base = base.drop("code")
+    return base
+
+
 def distinct_snapshots(snapshots: DataFrame, keep_code: bool = False,
                        day_range: tuple[int | None, int | None] | None = None) -> DataFrame:
     """Cleaned snapshot rows, one per distinct row, with ``n_copies``.
@@ -45,26 +56,27 @@ def distinct_snapshots(snapshots: DataFrame, keep_code: bool = False,
     Without ``keep_code`` rows that differ only in the code's spelling (same
     stock) collapse too; they are interchangeable for every factor.
     """
-    base = prepare_snapshots(snapshots)
-    if day_range is not None:
-        base = filter_days(base, *day_range)
-    if not keep_code:
-        base = base.drop("code")
-    return collapse_copies(base)
+    return collapse_copies(cleaned_snapshots(snapshots, keep_code, day_range))
+
+
+def _with_prev_inputs(df: DataFrame, levels: int) -> DataFrame:
+    m = book_measures(levels)
+    return df.withColumns({"mid": m["mid"], "depth_ratio": m["depth_ratio"]})
 
 
 def with_previous(distinct: DataFrame, levels: int = 5, reset_daily: bool = False,
-                  order: list[str] | None = None) -> DataFrame:
+                  order: list[str] | None = None, raw: DataFrame | None = None) -> DataFrame:
     """Add ``mid``, ``depth_ratio`` and the previous row's ``prev_*`` values.
 
     The previous row is the stock's prior distinct row ordered by day, time,
     arrival time and then every numeric column; it crosses lunch and, unless
-    ``reset_daily``, days. A previous row at time 0 counts as none.
+    ``reset_daily``, days. A previous row at time 0 counts as none. ``raw``
+    may give the rows before copies were collapsed, for the edge table.
     """
-    m = book_measures(levels)
-    d = distinct.withColumns({"mid": m["mid"], "depth_ratio": m["depth_ratio"]})
+    d = _with_prev_inputs(distinct, levels)
+    edges = None if raw is None else _with_prev_inputs(raw, levels)
     out = with_neighbor(d, PREV_VALUES, order or EVENT_ORDER, direction="prev",
-                        across_days=not reset_daily, prefix="prev_")
+                        across_days=not reset_daily, prefix="prev_", edge_source=edges)
     absent = F.col("prev_trade_time").isNull() | (F.col("prev_trade_time") == 0)
     return out.withColumns({f"prev_{v}": F.when(~absent, F.col(f"prev_{v}")) for v in PREV_VALUES})
 
@@ -90,8 +102,8 @@ def factor_rows(snapshots: DataFrame, levels: int = 5, reset_daily: bool = False
                 day_range: tuple[int | None, int | None] | None = None,
                 keep_code: bool = False) -> DataFrame:
     """Distinct snapshot rows with their factors, before any averaging."""
-    distinct = distinct_snapshots(snapshots, keep_code=keep_code, day_range=day_range)
-    return add_factors(with_previous(distinct, levels, reset_daily), levels)
+    raw = cleaned_snapshots(snapshots, keep_code=keep_code, day_range=day_range)
+    return add_factors(with_previous(collapse_copies(raw), levels, reset_daily, raw=raw), levels)
 
 
 def series_from_rows(rows: DataFrame, factors: list[str] | None = None) -> DataFrame:
@@ -198,8 +210,8 @@ def previous_rows(snapshots: DataFrame, reset_daily: bool = False) -> DataFrame:
     Of ``k`` equal rows the first follows the previous distinct row and each
     later copy follows its twin.
     """
-    distinct = distinct_snapshots(snapshots, keep_code=True)
-    rows = expand_copies(with_previous(distinct, reset_daily=reset_daily))
+    raw = cleaned_snapshots(snapshots, keep_code=True)
+    rows = expand_copies(with_previous(collapse_copies(raw), reset_daily=reset_daily, raw=raw))
     later = F.col("copy_no") > 1
     own_ok = F.col("trade_time") != 0
     prev = {
