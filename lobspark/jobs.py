@@ -169,6 +169,15 @@ def factor_job_from_csv(spark: SparkSession, input_path: str) -> DataFrame:
     return feed_factor_series(feed.read_feed_lines(spark, input_path))
 
 
+def run_factor_job(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """The whole job: every feed file under ``input_path`` to one ``MMDD.csv`` per day in ``output_path``.
+
+    The output folder is replaced as a whole, so days absent from this run
+    disappear and a rerun after a stop leaves exactly a clean run's files.
+    """
+    daily_files.write_daily_files(factor_job_from_csv(spark, input_path), output_path)
+
+
 # ------------------------------------------------------------------ file outputs
 
 def write_factor_files(spark: SparkSession, folder: str, output: str, replace: str = "all",

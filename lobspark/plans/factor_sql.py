@@ -227,6 +227,11 @@ def _daily_lines(series_sql: str) -> str:
 FROM (SELECT *, lpad(CAST(trading_day % 10000 AS VARCHAR), 4, '0') AS mmdd FROM ({series_sql}))"""
 
 
+def daily_lines(series_sql: str) -> str:
+    """The daily files' data lines of a factor series statement."""
+    return _daily_lines(series_sql)
+
+
 # The daily files' data lines: per month-day file, the factor series in day and time order.
 DAILY_FACTOR_FILES_SQL = _daily_lines(_series())
 

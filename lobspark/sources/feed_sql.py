@@ -70,3 +70,6 @@ FEED_FACTOR_SERIES_SQL = factor_sql.feed_series(
 MALFORMED_LINE_QUARANTINE_SQL = f"""WITH {_SPLIT}
 SELECT file_path, line_no, reason, line
 FROM (SELECT *, {_REASON} AS reason FROM split) WHERE reason IS NOT NULL"""
+
+# The daily files of the feed's factor series: per month-day, in day and time order.
+FEED_DAILY_FACTOR_FILES_SQL = factor_sql.daily_lines(FEED_FACTOR_SERIES_SQL)
