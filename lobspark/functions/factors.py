@@ -46,12 +46,6 @@ def book_measures(levels: int = 5) -> dict[str, Column]:
     }
 
 
-MEASURE_NAMES = [
-    "bid_depth", "ask_depth", "bid_notional", "ask_notional",
-    "mid", "bid_wdepth", "ask_wdepth", "depth_ratio",
-]
-
-
 def level_factors(levels: int = 5) -> dict[str, Column]:
     """A1-A16 and A20, which depend on one snapshot only.
 

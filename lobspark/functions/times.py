@@ -44,21 +44,25 @@ def seconds_to_hhmmss(s: Column | str) -> Column:
     return (idiv(s, 3600) * 10000 + (idiv(s, 60) % 60) * 100 + s % 60).cast("int")
 
 
-def session_bucket(t: Column | str) -> Column:
+SESSIONS = ((MORNING_OPEN, MORNING_CLOSE), (AFTERNOON_OPEN, AFTERNOON_CLOSE))
+
+
+def session_bucket(t: Column | str, sessions: tuple[tuple[int, int], ...] = SESSIONS) -> Column:
     """Clamp a raw ``HHMMSS`` time into the trading sessions.
 
-    Before 09:00:00 gives 09:00:00, the lunch break gives 11:30:00 and after
-    15:00:00 gives 15:00:00; every other second is kept as it is (no grid
-    snapping), and seconds carry into minutes (93075 gives 93115).
+    ``sessions`` are (open, close) pairs in seconds of day, in time order.
+    With the default sessions, before 09:00:00 gives 09:00:00, the lunch
+    break gives 11:30:00 and after 15:00:00 gives 15:00:00; every other
+    second is kept as it is (no grid snapping), and seconds carry into
+    minutes (93075 gives 93115).
     """
     s = hhmmss_to_seconds(t)
-    clamped = (
-        F.when(s < MORNING_OPEN, F.lit(MORNING_OPEN))
-        .when(s <= MORNING_CLOSE, s)
-        .when(s < AFTERNOON_OPEN, F.lit(MORNING_CLOSE))
-        .when(s <= AFTERNOON_CLOSE, s)
-        .otherwise(F.lit(AFTERNOON_CLOSE))
-    )
+    clamped = F.when(s < sessions[0][0], F.lit(sessions[0][0]))
+    for i, (_, close) in enumerate(sessions):
+        clamped = clamped.when(s <= close, s)
+        if i + 1 < len(sessions):
+            clamped = clamped.when(s < sessions[i + 1][0], F.lit(close))
+    clamped = clamped.otherwise(F.lit(sessions[-1][1]))
     return seconds_to_hhmmss(clamped)
 
 

@@ -28,9 +28,6 @@ from ..schema import CHANGE_FACTORS, EVENT_ORDER, FACTOR_NAMES
 from ..session import materialize
 from .factor_job import factor_rows
 
-ROW_COLS = ["stock", "code", "trading_day", "trade_time", "recv_ts", "bucket_time", "mid"]
-
-
 def rows_with_next(snapshots: DataFrame) -> DataFrame:
     """Distinct factor rows (code kept) with ``next_mid``, the mid of the stock's next distinct row that day."""
     rows = factor_rows(snapshots, keep_code=True)

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from ..functions.times import mmdd_label, time_label
 from ..schema import FACTOR_NAMES
 
-HEADER = ["tradeTime"] + FACTOR_NAMES
 _DIR_PREFIX = "mmdd="
 
 

@@ -177,3 +177,10 @@ def test_merged_mean_is_total_over_count(spark):
     b2 = fj.partial_sums(df.where(F.col("code") == "000003.SZ"))
     got = fj.merge_partials(b1, b2).collect()[0]
     assert got["n_rows"] == 4 and close(got["alpha_1"], 40)
+
+
+def test_session_bounds_are_parameters(spark):
+    sessions = ((9 * 3600 + 30 * 60, 11 * 3600 + 30 * 60),)
+    df = spark.createDataFrame([(t,) for t in (91500, 93000, 120000)], "t int")
+    got = [r[0] for r in df.select(session_bucket("t", sessions)).collect()]
+    assert got == [93000, 93000, 113000]

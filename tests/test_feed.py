@@ -93,3 +93,12 @@ def test_recursive_folder_read_and_factor_job(spark):
     series = {r["bucket_time"]: r for r in feed_factor_series(lines).collect()}
     assert sorted(series) == [93000, 93003]
     assert series[93003]["alpha_17"] == 20
+
+
+def test_deeper_levels_when_asked(spark):
+    fields = GOOD.split(",")
+    fields[37:41] = ["950", "600", "1060", "700"]
+    df = spark.createDataFrame([("f", 1, ",".join(fields))], "file_path string, line_no int, line string")
+    row = feed.parse_lines(df, levels=10).first()
+    assert (row["bp6"], row["bv6"], row["ap6"], row["av6"], row["av10"]) == (950, 600, 1060, 700, 0)
+    assert "bp6" not in feed.parse_lines(df).columns
