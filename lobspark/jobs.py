@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .functions.codes import stock_number
 from .functions.factors import book_measures as measure_exprs
 from .functions.times import mmdd_label, session_bucket as bucket_expr, time_label
-from .plans import book_state, cross_section, curated, factor_views, grid, incremental, reports
+from .plans import book_state, cross_section, curated, factor_stats, factor_views, grid, incremental, reports
 from .plans import factor_job as fj
 from .plans.feed_job import feed_factor_series
 from .session import scratch_path
@@ -438,3 +438,13 @@ def grid_asof_panel(spark: SparkSession, folder: str) -> DataFrame:
 def grid_asof_factor_series(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-sectional single-snapshot factor means on the 3-second grid."""
     return grid.asof_factor_series(read_snapshots(spark, folder))
+
+
+def factor_pca(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the principal-component spectrum of the cross-sectional factor series."""
+    return factor_stats.factor_pca(read_snapshots(spark, folder))
+
+
+def return_ridge_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, ridge coefficients of the next mid change on six standardized book factors."""
+    return factor_stats.ridge_coefficients(read_snapshots(spark, folder))
