@@ -1,8 +1,10 @@
 """The shared book measures and the 20 order-book factors as Column expressions.
 
-Every expression is built from Spark's own functions, so the whole factor
-block compiles into one generated-code stage. Integer prices and volumes are
-turned into doubles before any product, so nothing can overflow.
+The expressions are written as Spark SQL expression text and turned into
+Columns with ``F.expr``: Spark parses each one once, and the whole factor
+block still compiles into one generated-code stage. Integer prices and
+volumes are turned into doubles before any product, so nothing can overflow;
+the literals carry a ``D`` suffix so they are doubles, never decimals.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPS = 1e-7
+_EPS = "1.0E-7D"
 
 
 def level_weight(i: int) -> float:
@@ -18,76 +21,84 @@ def level_weight(i: int) -> float:
     return 0.333333 if i == 3 else 1.0 / i
 
 
-def _d(name: str) -> Column:
-    return F.col(name).cast("double")
+def _weight_sql(i: int) -> str:
+    return "0.333333D" if i == 3 else f"(1.0D / {i})"
 
 
-def _sum(terms: list[Column]) -> Column:
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
+def _d(name: str) -> str:
+    return f"CAST({name} AS DOUBLE)"
 
 
-def book_measures(levels: int = 5) -> dict[str, Column]:
-    """Depths, notionals, mid, level-weighted depths and depth ratio over levels 1..levels."""
+def _sum(terms: list[str]) -> str:
+    return "(" + " + ".join(terms) + ")"
+
+
+def book_measure_sql(levels: int = 5) -> dict[str, str]:
+    """SQL text of the depths, notionals, mid, level-weighted depths and depth ratio."""
     rng = range(1, levels + 1)
     bid_depth = _sum([_d(f"bv{i}") for i in rng])
     ask_depth = _sum([_d(f"av{i}") for i in rng])
     return {
         "bid_depth": bid_depth,
         "ask_depth": ask_depth,
-        "bid_notional": _sum([_d(f"bp{i}") * _d(f"bv{i}") for i in rng]),
-        "ask_notional": _sum([_d(f"ap{i}") * _d(f"av{i}") for i in rng]),
-        "mid": (_d("ap1") + _d("bp1")) / 2,
-        "bid_wdepth": _sum([_d(f"bv{i}") * F.lit(level_weight(i)) for i in rng]),
-        "ask_wdepth": _sum([_d(f"av{i}") * F.lit(level_weight(i)) for i in rng]),
-        "depth_ratio": bid_depth / (ask_depth + EPS),
+        "bid_notional": _sum([f"{_d(f'bp{i}')} * {_d(f'bv{i}')}" for i in rng]),
+        "ask_notional": _sum([f"{_d(f'ap{i}')} * {_d(f'av{i}')}" for i in rng]),
+        "mid": f"({_d('ap1')} + {_d('bp1')}) / 2",
+        "bid_wdepth": _sum([f"{_d(f'bv{i}')} * {_weight_sql(i)}" for i in rng]),
+        "ask_wdepth": _sum([f"{_d(f'av{i}')} * {_weight_sql(i)}" for i in rng]),
+        "depth_ratio": f"{bid_depth} / ({ask_depth} + {_EPS})",
     }
 
 
-def level_factors(levels: int = 5) -> dict[str, Column]:
-    """A1-A16 and A20, which depend on one snapshot only.
+def book_measures(levels: int = 5, names: list[str] | None = None) -> dict[str, Column]:
+    """Depths, notionals, mid, level-weighted depths and depth ratio over levels 1..levels."""
+    sql = book_measure_sql(levels)
+    return {k: F.expr(v) for k, v in sql.items() if names is None or k in names}
 
-    Expects the columns of :func:`book_measures` to be present.
-    """
-    bd, ad = F.col("bid_depth"), F.col("ask_depth")
-    bn, an = F.col("bid_notional"), F.col("ask_notional")
-    bw, aw = F.col("bid_wdepth"), F.col("ask_wdepth")
-    mid = F.col("mid")
-    spread = _d("ap1") - _d("bp1")
+
+def level_factor_sql(levels: int = 5) -> dict[str, str]:
+    """SQL text of A1-A16 and A20; expects the columns of :func:`book_measures`."""
+    spread = f"({_d('ap1')} - {_d('bp1')})"
     bv1, av1 = _d("bv1"), _d("av1")
     tb, ta = _d("t_bid_vol"), _d("t_ask_vol")
     return {
         "alpha_1": spread,
-        "alpha_2": spread / (mid + EPS),
-        "alpha_3": mid,
-        "alpha_4": (bv1 - av1) / (bv1 + av1 + EPS),
-        "alpha_5": (bd - ad) / (bd + ad + EPS),
-        "alpha_6": bd,
-        "alpha_7": ad,
-        "alpha_8": bd - ad,
-        "alpha_9": bd / (ad + EPS),
-        "alpha_10": (tb - ta) / (tb + ta + EPS),
-        "alpha_11": bn / (bd + EPS),
-        "alpha_12": an / (ad + EPS),
-        "alpha_13": (bn + an) / (bd + ad + EPS),
-        "alpha_14": an / (ad + EPS) - bn / (bd + EPS),
-        "alpha_15": (bd - ad) / float(levels),
-        "alpha_16": (bw - aw) / (bw + aw + EPS),
-        "alpha_20": spread / (bd + ad + EPS),
+        "alpha_2": f"{spread} / (mid + {_EPS})",
+        "alpha_3": "mid",
+        "alpha_4": f"({bv1} - {av1}) / ({bv1} + {av1} + {_EPS})",
+        "alpha_5": f"(bid_depth - ask_depth) / (bid_depth + ask_depth + {_EPS})",
+        "alpha_6": "bid_depth",
+        "alpha_7": "ask_depth",
+        "alpha_8": "bid_depth - ask_depth",
+        "alpha_9": f"bid_depth / (ask_depth + {_EPS})",
+        "alpha_10": f"({tb} - {ta}) / ({tb} + {ta} + {_EPS})",
+        "alpha_11": f"bid_notional / (bid_depth + {_EPS})",
+        "alpha_12": f"ask_notional / (ask_depth + {_EPS})",
+        "alpha_13": f"(bid_notional + ask_notional) / (bid_depth + ask_depth + {_EPS})",
+        "alpha_14": f"ask_notional / (ask_depth + {_EPS}) - bid_notional / (bid_depth + {_EPS})",
+        "alpha_15": f"(bid_depth - ask_depth) / {float(levels)}D",
+        "alpha_16": f"(bid_wdepth - ask_wdepth) / (bid_wdepth + ask_wdepth + {_EPS})",
+        "alpha_20": f"{spread} / (bid_depth + ask_depth + {_EPS})",
     }
 
 
+def level_factors(levels: int = 5) -> dict[str, Column]:
+    """A1-A16 and A20, which depend on one snapshot only.
+
+    Expects the columns of :func:`book_measures` to be present.
+    """
+    return {k: F.expr(v) for k, v in level_factor_sql(levels).items()}
+
+
 def change_factors(prefix: str = "prev_") -> dict[str, Column]:
     """A17-A19: change of best ask, mid and depth ratio since the previous snapshot.
 
     0 when the previous values are NULL (no previous row, or one at time 0).
     """
     return {
-        "alpha_17": F.coalesce(_d("ap1") - F.col(f"{prefix}ap1").cast("double"), F.lit(0.0)),
-        "alpha_18": F.coalesce(F.col("mid") - F.col(f"{prefix}mid"), F.lit(0.0)),
-        "alpha_19": F.coalesce(F.col("depth_ratio") - F.col(f"{prefix}depth_ratio"), F.lit(0.0)),
+        "alpha_17": F.expr(f"coalesce({_d('ap1')} - CAST({prefix}ap1 AS DOUBLE), 0.0D)"),
+        "alpha_18": F.expr(f"coalesce(mid - {prefix}mid, 0.0D)"),
+        "alpha_19": F.expr(f"coalesce(depth_ratio - {prefix}depth_ratio, 0.0D)"),
     }
 
 
@@ -98,7 +109,5 @@ def is_finite(c: Column | str) -> Column:
 
 
 def all_finite(cols: list[str]) -> Column:
-    cond = is_finite(cols[0])
-    for c in cols[1:]:
-        cond = cond & is_finite(c)
-    return cond
+    """True when every column is a finite double (``abs(x) < inf`` is false for NaN too)."""
+    return F.expr(" AND ".join(f"abs({c}) < double('inf')" for c in cols))

@@ -56,6 +56,8 @@ def session_bucket(t: Column | str, sessions: tuple[tuple[int, int], ...] = SESS
     second is kept as it is (no grid snapping), and seconds carry into
     minutes (93075 gives 93115).
     """
+    if isinstance(t, str):
+        return F.expr(session_bucket_sql(t, sessions))
     s = hhmmss_to_seconds(t)
     clamped = F.when(s < sessions[0][0], F.lit(sessions[0][0]))
     for i, (_, close) in enumerate(sessions):
@@ -66,6 +68,19 @@ def session_bucket(t: Column | str, sessions: tuple[tuple[int, int], ...] = SESS
     return seconds_to_hhmmss(clamped)
 
 
+def session_bucket_sql(t: str, sessions: tuple[tuple[int, int], ...] = SESSIONS) -> str:
+    """SQL text of :func:`session_bucket` for a column name."""
+    v = f"CAST({t} AS BIGINT)"
+    s = f"(({v} DIV 10000) * 3600 + (({v} DIV 100) % 100) * 60 + {v} % 100)"
+    parts = [f"WHEN {s} < {sessions[0][0]} THEN {sessions[0][0]}"]
+    for i, (_, close) in enumerate(sessions):
+        parts.append(f"WHEN {s} <= {close} THEN {s}")
+        if i + 1 < len(sessions):
+            parts.append(f"WHEN {s} < {sessions[i + 1][0]} THEN {close}")
+    c = f"(CASE {' '.join(parts)} ELSE {sessions[-1][1]} END)"
+    return f"CAST(({c} DIV 3600) * 10000 + (({c} DIV 60) % 60) * 100 + {c} % 60 AS INT)"
+
+
 def mmdd_label(day: Column | str) -> Column:
     """Month-day of a ``YYYYMMDD`` day as 4 digits (``20250102`` gives ``0102``)."""
     return F.lpad((_col(day) % 10000).cast("string"), 4, "0")

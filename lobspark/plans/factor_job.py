@@ -60,8 +60,7 @@ def distinct_snapshots(snapshots: DataFrame, keep_code: bool = False,
 
 
 def _with_prev_inputs(df: DataFrame, levels: int) -> DataFrame:
-    m = book_measures(levels)
-    return df.withColumns({"mid": m["mid"], "depth_ratio": m["depth_ratio"]})
+    return df.withColumns(book_measures(levels, names=["mid", "depth_ratio"]))
 
 
 def with_previous(distinct: DataFrame, levels: int = 5, reset_daily: bool = False,
@@ -88,9 +87,9 @@ def add_factors(rows: DataFrame, levels: int = 5) -> DataFrame:
     a later copy's are (its change factors are 0, so only the one-snapshot
     factors matter).
     """
-    m = book_measures(levels)
-    out = rows.withColumns({k: v for k, v in m.items() if k not in ("mid", "depth_ratio")})
-    out = out.withColumns(level_factors(levels)).withColumns(change_factors("prev_"))
+    rest = ["bid_depth", "ask_depth", "bid_notional", "ask_notional", "bid_wdepth", "ask_wdepth"]
+    out = rows.withColumns(book_measures(levels, names=rest))
+    out = out.withColumns({**level_factors(levels), **change_factors("prev_")})
     return out.withColumns({
         "bucket_time": session_bucket("trade_time"),
         "valid_rest": all_finite(LEVEL_FACTORS),
@@ -120,20 +119,16 @@ def weighted_sums(rows: DataFrame, by: list[str | Column], factors: list[str] |
     (the weight summed over valid rows) is added.
     """
     factors = FACTOR_NAMES if factors is None else factors
-    first = F.col("valid_first").cast("long")
-    rest = F.col("valid_rest").cast("long") * (F.col("n_copies") - 1)
-    w = F.lit(1.0) if weight is None else weight
-    aggs = [F.sum(first + rest).alias("n")]
+    count = "(CAST(valid_first AS BIGINT) + CAST(valid_rest AS BIGINT) * (n_copies - 1))"
+    aggs = [F.expr(f"sum({count})").alias("n")]
     if weight is not None:
-        aggs.append(F.sum(w * (first + rest)).alias("sum_weight"))
+        rows = rows.withColumn("_weight", weight)
+        aggs.append(F.expr(f"sum(_weight * {count})").alias("sum_weight"))
     for f in factors:
-        if f in CHANGE_FACTORS:
-            term = F.when(F.col("valid_first"), F.col(f)).otherwise(F.lit(0.0))
-        else:
-            term = F.when(F.col("valid_first"), F.col(f)).otherwise(F.lit(0.0)) + F.when(
-                F.col("valid_rest"), F.col(f) * (F.col("n_copies") - 1)
-            ).otherwise(F.lit(0.0))
-        aggs.append(F.sum(term if weight is None else w * term).alias(f"sum_{f}"))
+        term = f"(CASE WHEN valid_first THEN {f} ELSE 0.0D END)"
+        if f not in CHANGE_FACTORS:
+            term = f"({term} + CASE WHEN valid_rest THEN {f} * (n_copies - 1) ELSE 0.0D END)"
+        aggs.append(F.expr(f"sum({term if weight is None else f'_weight * {term}'})").alias(f"sum_{f}"))
     return rows.groupBy(*by).agg(*aggs).where(F.col("n") > 0)
 
 

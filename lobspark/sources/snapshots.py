@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.codes import stock_number
+from ..functions.codes import stock_number_sql
 from ..schema import NUMERIC_COLS
 
 
@@ -32,8 +32,8 @@ def prepare_snapshots(df: DataFrame, cols: list[str] | None = None) -> DataFrame
     """
     cols = NUMERIC_COLS if cols is None else cols
     keep = ["trading_day", "trade_time", "recv_ts", "code"]
-    return df.select(
-        stock_number("code").alias("stock"),
+    return df.selectExpr(
+        f"{stock_number_sql('code')} AS stock",
         *keep,
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols],
+        *[f"CAST(coalesce({c}, 0) AS BIGINT) AS {c}" for c in cols],
     )
