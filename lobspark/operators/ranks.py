@@ -50,13 +50,29 @@ def value_ranks(df: DataFrame, group_cols: list[str], value_col: str, weight_col
 
 
 def group_median(df: DataFrame, group_cols: list[str], value_col: str, weight_col: str | None = None,
-                 out: str | None = None) -> DataFrame:
-    """Exact median per group (the mean of the two middle values for an even count)."""
-    r = value_ranks(df, group_cols, value_col, weight_col)
+                 out: str | None = None, chunk_above: int = 200_000) -> DataFrame:
+    """Exact median per group (the mean of the two middle values for an even count).
+
+    Values are first collapsed to distinct values with weights. Groups with
+    at most ``chunk_above`` distinct values use Spark's exact ``percentile``
+    with the weights as frequencies (its state is the group's distinct
+    values, bounded by the threshold); larger groups are ranked in chunks by
+    :func:`value_ranks`, so no group's values ever sit in one task's memory.
+    """
+    out = out or f"median_{value_col}"
+    weight = F.lit(1) if weight_col is None else F.col(weight_col)
+    vals = materialize(df.where(F.col(value_col).isNotNull())
+                       .groupBy(*group_cols, value_col).agg(F.sum(weight).cast("long").alias("w")))
+    sizes = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_k"))
+    small = vals.join(sizes.where(F.col("_k") <= chunk_above).select(*group_cols), group_cols, "left_semi")
+    by_percentile = small.groupBy(*group_cols).agg(F.percentile(value_col, 0.5, F.col("w")).alias(out))
+    big = vals.join(sizes.where(F.col("_k") > chunk_above).select(*group_cols), group_cols, "left_semi")
+    r = value_ranks(big, group_cols, value_col, "w", chunk_above=chunk_above)
     k1 = F.floor((F.col("n") + 1) / 2)
     k2 = F.floor(F.col("n") / 2) + 1
     middle = r.where((F.col("below") < k2) & (F.col("below") + F.col("w") >= k1))
-    return middle.groupBy(*group_cols).agg(F.avg(value_col).alias(out or f"median_{value_col}"))
+    by_rank = middle.groupBy(*group_cols).agg(F.avg(value_col).alias(out))
+    return by_percentile.unionByName(by_rank)
 
 
 def centered_moments(df: DataFrame, group_cols: list[str], cols: list[str], pairs: list[tuple[str, str]],

@@ -87,15 +87,22 @@ def cross_section_zscores(snapshots: DataFrame, cols: tuple[str, ...] = ("alpha_
     return out.select("stock", "code", "trading_day", "trade_time", "recv_ts", "bucket_time", *zs)
 
 
-def cross_section_median(snapshots: DataFrame) -> DataFrame:
-    """Per day and bucket: rows and the exact medians of relative spread and imbalance."""
+def cross_section_median(snapshots: DataFrame, cols: tuple[str, ...] = ("alpha_2", "alpha_5")) -> DataFrame:
+    """Per day and bucket: rows and the exact medians of relative spread and imbalance.
+
+    Both factors go through one median computation, stacked with a factor
+    name as an extra group key.
+    """
     keys = ["trading_day", "bucket_time"]
-    weighted = materialize(copy_classes(factor_rows(snapshots), with_forward=False)
-                           .select(*keys, "w", "alpha_2", "alpha_5"))
-    counts = weighted.groupBy(*keys).agg(F.sum("w").alias("n_rows"))
-    m2 = group_median(weighted, keys, "alpha_2", "w")
-    m5 = group_median(weighted, keys, "alpha_5", "w")
-    return counts.join(m2, keys).join(m5, keys).select(*keys, "n_rows", "median_alpha_2", "median_alpha_5")
+    weighted = copy_classes(factor_rows(snapshots), with_forward=False)
+    stacked = materialize(weighted.select(*keys, "w", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("factor"), F.col(c).alias("x")) for c in cols])).alias("_f"))
+        .select(*keys, "w", "_f.factor", "_f.x"))
+    med = group_median(stacked, [*keys, "factor"], "x", "w", out="m")
+    counts = stacked.where(F.col("factor") == cols[0]).groupBy(*keys).agg(F.sum("w").alias("n_rows"))
+    wide = med.groupBy(*keys).agg(*[F.max(F.when(F.col("factor") == c, F.col("m"))).alias(f"median_{c}")
+                                    for c in cols])
+    return counts.join(wide, keys).select(*keys, "n_rows", *[f"median_{c}" for c in cols])
 
 
 def factor_decile_returns(snapshots: DataFrame, n_groups: int = 10) -> DataFrame:

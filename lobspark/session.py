@@ -56,12 +56,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and continue from it.
 
     Used where one intermediate feeds several branches of a plan: it is
     computed once instead of once per branch, and its lineage is cut, so a
     lost executor costs a re-read rather than a recomputation from the scan.
+    A written table (rather than ``DataFrame.checkpoint``) is computed once
+    and stays columnar and compressed.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -123,3 +123,11 @@ def test_grid_index_matches_search(spark):
     df = spark.createDataFrame([(t,) for t in times], "t int")
     got = dict(df.select("t", grid_index_at_or_after(F.col("t")).alias("i")).collect())
     assert got == {t: bisect_left(pts, t) for t in times}
+
+
+def test_group_median_by_ranks_for_large_groups(ranked_input):
+    rows, df = ranked_input
+    got = {r["g"]: r["median_x"] for r in group_median(df, ["g"], "x", "w", chunk_above=5).collect()}
+    for g in ("a", "b"):
+        expanded = [x for gg, x, w in rows if gg == g for _ in range(w)]
+        assert got[g] == pytest.approx(float(np.median(expanded)))
