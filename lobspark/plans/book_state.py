@@ -124,14 +124,15 @@ def gap_report(snapshots: DataFrame, long_gap_s: int = 30) -> DataFrame:
     """Per stock and day, the longest silence between continuous-session snapshot times.
 
     The lunch break is cut out, so 11:30:00 and 13:00:00 are one second
-    apart. Distinct times of a stock-day are at most one per second of the
-    sessions, so each window partition is bounded by the session length.
+    apart. Distinct ``HHMMSS`` values inside the session ranges are at most
+    about 40,000, so each stock-day's window partition stays bounded.
     """
     rows = prepare_snapshots(snapshots, cols=[]).where(in_continuous_session("trade_time"))
+    times = rows.select(*KEYS, "trade_time").distinct()
     secs = hhmmss_to_seconds("trade_time")
     secs = F.when(F.col("trade_time") >= 130000, secs - LUNCH_SECONDS + 1).otherwise(secs)
-    times = rows.select(*KEYS, secs.alias("s")).distinct()
-    w = Window.partitionBy(*KEYS).orderBy("s")
+    times = times.withColumn("s", secs)
+    w = Window.partitionBy(*KEYS).orderBy("s", "trade_time")
     gaps = times.withColumn("_gap", F.col("s") - F.lag("s").over(w))
     return gaps.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("n_times"),

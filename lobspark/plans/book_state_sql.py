@@ -51,11 +51,12 @@ FROM clean GROUP BY stock, trading_day""" for i in range(1, 11))
 
 # Longest silence between continuous-session snapshot times, lunch cut out.
 SNAPSHOT_GAP_REPORT_SQL = f"""WITH {_clean_rows(5)},
-t AS (SELECT DISTINCT stock, trading_day,
+t AS (SELECT stock, trading_day, trade_time,
         (trade_time // 10000) * 3600 + ((trade_time // 100) % 100) * 60 + trade_time % 100
           - CASE WHEN trade_time >= 130000 THEN 5399 ELSE 0 END AS s
-      FROM clean WHERE trade_time BETWEEN 93000 AND 113000 OR trade_time BETWEEN 130000 AND 150000),
-g AS (SELECT *, s - lag(s) OVER (PARTITION BY stock, trading_day ORDER BY s) AS gap FROM t)
+      FROM (SELECT DISTINCT stock, trading_day, trade_time FROM clean
+            WHERE trade_time BETWEEN 93000 AND 113000 OR trade_time BETWEEN 130000 AND 150000)),
+g AS (SELECT *, s - lag(s) OVER (PARTITION BY stock, trading_day ORDER BY s, trade_time) AS gap FROM t)
 SELECT stock, trading_day, count(*) AS n_times, CAST(coalesce(max(gap), 0) AS INTEGER) AS max_gap_s,
   count(*) FILTER (WHERE gap > 30) AS n_gaps_30
 FROM g GROUP BY stock, trading_day"""
