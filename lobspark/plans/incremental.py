@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schema import EVENT_ORDER, FACTOR_NAMES
-from .factor_job import add_factors, distinct_snapshots, means_from_sums, weighted_sums, with_previous
+from ..operators.sequence import collapse_copies
+from .factor_job import add_factors, cleaned_snapshots, means_from_sums, weighted_sums, with_previous
 
 PARTIALS = "partials"
 LAST_ROWS = "last_rows"
@@ -46,26 +47,26 @@ def apply_day(spark: SparkSession, snapshots: DataFrame, day: int, state: str, l
 
     ``snapshots`` may hold any days; only ``day`` is read (the filter reaches
     the scan). A stock's first row of the day takes as previous row the
-    stock's last row of the latest earlier applied day.
+    stock's last row of the latest earlier applied day, which joins the day's
+    rows as a seed row and is left out of the sums.
     """
-    rows = distinct_snapshots(snapshots.where(F.col("trading_day") == day)).withColumn(_SEED, F.lit(False))
+    raw = cleaned_snapshots(snapshots.where(F.col("trading_day") == day))
+    cols = raw.columns
+    marked = raw.withColumn(_SEED, F.lit(False))
     last_path = os.path.join(state, LAST_ROWS)
     if _exists(spark, last_path):
         stored = spark.read.parquet(last_path).where(F.col("trading_day") < day)
-        cols = [c for c in rows.columns if c != _SEED]
         seeds = stored.groupBy("stock").agg(
             F.max_by(F.struct(*cols), F.col("trading_day")).alias("_r")
         ).select("_r.*").withColumn(_SEED, F.lit(True))
-        rows = rows.unionByName(seeds.select(*rows.columns))
-    factors = add_factors(with_previous(rows, levels), levels)
-    day_rows = factors.where(~F.col(_SEED))
-    sums = weighted_sums(day_rows, ["trading_day", "bucket_time"])
+        marked = marked.unionByName(seeds.select(*marked.columns))
+    factors = add_factors(with_previous(collapse_copies(marked), levels, raw=marked), levels)
+    sums = weighted_sums(factors.where(~F.col(_SEED)), ["trading_day", "bucket_time"])
     _write_day(sums.select("trading_day", "bucket_time", "n", *[f"sum_{f}" for f in FACTOR_NAMES]),
                os.path.join(state, PARTIALS))
 
-    own = rows.where(~F.col(_SEED)).drop(_SEED)
     order = F.struct(*[F.col(c) for c in EVENT_ORDER])
-    last = own.groupBy("stock").agg(F.max_by(F.struct(*own.columns), order).alias("_r")).select("_r.*")
+    last = raw.groupBy("stock").agg(F.max_by(F.struct(*cols), order).alias("_r")).select("_r.*")
     _write_day(last, last_path)
 
 
