@@ -57,7 +57,7 @@ def book_measures(levels: int = 5, names: list[str] | None = None) -> dict[str,
 
 
 def level_factor_sql(levels: int = 5) -> dict[str, str]:
-    """SQL text of A1-A16 and A20; expects the columns of :func:`book_measures`."""
+    """SQL text of alpha_1..alpha_16 and alpha_20; expects the columns of :func:`book_measures`."""
     spread = f"({_d('ap1')} - {_d('bp1')})"
     bv1, av1 = _d("bv1"), _d("av1")
     tb, ta = _d("t_bid_vol"), _d("t_ask_vol")
@@ -83,7 +83,7 @@ def level_factor_sql(levels: int = 5) -> dict[str, str]:
 
 
 def level_factors(levels: int = 5) -> dict[str, Column]:
-    """A1-A16 and A20, which depend on one snapshot only.
+    """alpha_1..alpha_16 and alpha_20, which depend on one snapshot only.
 
     Expects the columns of :func:`book_measures` to be present.
     """
@@ -91,7 +91,7 @@ def level_factors(levels: int = 5) -> dict[str, Column]:
 
 
 def change_factors(prefix: str = "prev_") -> dict[str, Column]:
-    """A17-A19: change of best ask, mid and depth ratio since the previous snapshot.
+    """alpha_17..alpha_19: change of best ask, mid and depth ratio since the previous snapshot.
 
     0 when the previous values are NULL (no previous row, or one at time 0).
     """

@@ -23,7 +23,7 @@ from .sources import daily_files, feed
 from .schema import level_cols
 from .sources.snapshots import prepare_snapshots, read_snapshots, read_table
 
-REFERENCE_DAYS = fj.REFERENCE_DAY_RANGE
+BOUNDED_DAYS = fj.BOUNDED_DAY_RANGE
 
 
 # ---------------------------------------------------------------- factor series
@@ -43,9 +43,9 @@ def factor_series_levels_10(spark: SparkSession, folder: str) -> DataFrame:
     return fj.factor_series(read_snapshots(spark, folder), levels=10)
 
 
-def factor_series_reference_bounds(spark: SparkSession, folder: str) -> DataFrame:
+def factor_series_bounded_days(spark: SparkSession, folder: str) -> DataFrame:
     """The factor series after keeping days 20140101..20250104 before the lag."""
-    return fj.factor_series(read_snapshots(spark, folder), day_range=REFERENCE_DAYS)
+    return fj.factor_series(read_snapshots(spark, folder), day_range=BOUNDED_DAYS)
 
 
 def spread_mid_change_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +130,7 @@ def code_normalize(spark: SparkSession, folder: str) -> DataFrame:
 def day_range_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots whose trading day lies in 20140101..20250104, compared as integers."""
     rows = read_snapshots(spark, folder).select("code", "trading_day", "trade_time", "recv_ts")
-    return fj.filter_days(rows, *REFERENCE_DAYS)
+    return fj.filter_days(rows, *BOUNDED_DAYS)
 
 
 # ------------------------------------------------------------------ raw feed lines

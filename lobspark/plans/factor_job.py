@@ -23,7 +23,8 @@ from ..schema import CHANGE_FACTORS, EVENT_ORDER, FACTOR_NAMES, LEVEL_FACTORS
 from ..sources.snapshots import prepare_snapshots
 
 PREV_VALUES = ["trade_time", "ap1", "mid", "depth_ratio"]
-REFERENCE_DAY_RANGE = (20140101, 20250104)
+# The inclusive day range of twelve-bit day keys, 2014-01-01 to 2025-01-04, for runs that bound days.
+BOUNDED_DAY_RANGE = (20140101, 20250104)
 
 
 def filter_days(df: DataFrame, start: int | None = None, end: int | None = None) -> DataFrame:

@@ -136,7 +136,7 @@ FACTOR_SERIES_DAILY_RESET_SQL = _series(partition="stock, trading_day")
 # The same over all ten book levels.
 FACTOR_SERIES_LEVELS_10_SQL = _series(levels=10)
 # The same after keeping only days 20140101..20250104 before the lag.
-FACTOR_SERIES_REFERENCE_BOUNDS_SQL = _series(where="WHERE trading_day BETWEEN 20140101 AND 20250104")
+FACTOR_SERIES_BOUNDED_DAYS_SQL = _series(where="WHERE trading_day BETWEEN 20140101 AND 20250104")
 # Each snapshot with its bucket and factors.
 SNAPSHOT_FACTORS_SQL = f"""{_factor_rows()}
 SELECT stock, code, trading_day, trade_time, recv_ts, bucket_time,

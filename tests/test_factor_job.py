@@ -26,7 +26,7 @@ R4 = dict(code="000002.SZ", trade_time=93003, t_bid_vol=8000, t_ask_vol=0,
 # Level-weighted depth asymmetry of R1, with level 3 weighted 0.333333 (not 1/3).
 _BW = 100 / 1 + 200 / 2 + 300 * 0.333333 + 400 / 4 + 500 / 5
 _AW = 300 / 1 + 200 / 2 + 200 * 0.333333 + 200 / 4 + 100 / 5
-A16_R1 = (_BW - _AW) / (_BW + _AW + 1e-7)
+ALPHA16_R1 = (_BW - _AW) / (_BW + _AW + 1e-7)
 
 # Expected factors of R1..R4 and the two bucket means, from the factor definitions.
 EXPECTED = {
@@ -45,7 +45,7 @@ EXPECTED = {
     "alpha_13": [994.4, 1030, 2010, 2180, 1502.2, 1605],
     "alpha_14": [52.6666666, 60, 60, -2180, 56.3333333, -1060],
     "alpha_15": [100, -200, 0, 100, 50, -50],
-    "alpha_16": [A16_R1, -0.333333333, 0, 1, A16_R1 / 2, 0.333333333],
+    "alpha_16": [ALPHA16_R1, -0.333333333, 0, 1, ALPHA16_R1 / 2, 0.333333333],
     "alpha_17": [0, 20, 0, -2020, 0, -1000],
     "alpha_18": [0, 15, 0, -910, 0, -447.5],
     "alpha_19": [0, -1, 0, 5e9, 0, 2.5e9],
