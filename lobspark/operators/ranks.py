@@ -18,19 +18,23 @@ from ..session import materialize
 
 
 def value_ranks(df: DataFrame, group_cols: list[str], value_col: str, weight_col: str | None = None,
-                n_chunks: int = 64, chunk_above: int = 200_000) -> DataFrame:
+                chunk_above: int = 200_000, max_chunks: int = 8192) -> DataFrame:
     """Distinct (group, value) rows with ``w`` (their total weight), ``below`` and ``n``.
 
     ``below`` is the total weight of the group's smaller values and ``n`` the
     group's total weight, so a value's ascending ranks run from
     ``below + 1`` to ``below + w``. NULL values are left out. Groups with
-    more than ``chunk_above`` distinct values are cut into ``n_chunks``
-    ranges at approximate quantiles; smaller ones are ranked whole.
+    more than ``chunk_above`` distinct values are cut at approximate
+    quantiles into chunks of about ``chunk_above`` distinct values each (the
+    chunk count follows the largest group, up to ``max_chunks``); smaller
+    groups are ranked whole.
     """
     weight = F.lit(1) if weight_col is None else F.col(weight_col)
     vals = materialize(df.where(F.col(value_col).isNotNull())
                        .groupBy(*group_cols, value_col).agg(F.sum(weight).alias("w")))
     sizes = vals.groupBy(*group_cols).agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("_k"))
+    largest = sizes.agg(F.max("_k")).first()[0] or 0
+    n_chunks = int(min(max_chunks, max(2, -(-largest // chunk_above))))
     probs = [i / n_chunks for i in range(1, n_chunks)]
     big = sizes.where(F.col("_k") > chunk_above).select(*group_cols)
     bounds = vals.join(big, group_cols, "left_semi").groupBy(*group_cols).agg(

@@ -71,7 +71,7 @@ def ranked_input(spark):
 
 def test_value_ranks_in_chunks_match_counts(ranked_input):
     rows, df = ranked_input
-    got = value_ranks(df, ["g"], "x", "w", n_chunks=4, chunk_above=0).collect()
+    got = value_ranks(df, ["g"], "x", "w", chunk_above=10).collect()
     for r in got:
         same = [(x, w) for g, x, w in rows if g == r["g"] and x is not None]
         assert r["below"] == sum(w for x, w in same if x < r["x"])
