@@ -26,12 +26,13 @@ from ..operators.ranks import centered_moments, group_median, pearson, value_ran
 from ..operators.sequence import with_neighbor
 from ..schema import CHANGE_FACTORS, EVENT_ORDER, FACTOR_NAMES
 from ..session import materialize
-from .factor_job import factor_rows
+from .factor_job import factor_rows, row_order
 
 def rows_with_next(snapshots: DataFrame) -> DataFrame:
     """Distinct factor rows (code kept) with ``next_mid``, the mid of the stock's next distinct row that day."""
     rows = factor_rows(snapshots, keep_code=True)
-    return with_neighbor(rows, ["mid"], EVENT_ORDER, direction="next", across_days=False, prefix="next_")
+    return with_neighbor(rows, ["mid"], row_order(keep_code=True), direction="next", across_days=False,
+                         prefix="next_")
 
 
 def copy_classes(rows: DataFrame, with_forward: bool = True) -> DataFrame:

@@ -53,7 +53,7 @@ s AS (SELECT stock, trading_day, count(*) AS n_rows, avg(alpha_2) AS mean_rel_sp
 r AS (SELECT *, row_number() OVER (PARTITION BY trading_day ORDER BY mean_rel_spread DESC, stock) AS rk FROM s)
 SELECT trading_day, CAST(rk AS INTEGER) AS rank, stock, n_rows, mean_rel_spread FROM r WHERE rk <= 10"""
 
-_DAY_ORDER = ", ".join(["trade_time", "recv_ts"] + NUMERIC_COLS)
+_DAY_ORDER = ", ".join(["trade_time", "recv_ts"] + NUMERIC_COLS + ["code"])
 
 # Lag-one autocorrelation of the imbalance per stock and day.
 FACTOR_AUTOCORRELATION_SQL = f"""{_ROWS},

@@ -103,7 +103,18 @@ def factor_rows(snapshots: DataFrame, levels: int = 5, reset_daily: bool = False
                 keep_code: bool = False) -> DataFrame:
     """Distinct snapshot rows with their factors, before any averaging."""
     raw = cleaned_snapshots(snapshots, keep_code=keep_code, day_range=day_range)
-    return add_factors(with_previous(collapse_copies(raw), levels, reset_daily, raw=raw), levels)
+    order = row_order(keep_code)
+    return add_factors(with_previous(collapse_copies(raw), levels, reset_daily, order=order, raw=raw), levels)
+
+
+def row_order(keep_code: bool = False) -> list[str]:
+    """A stock's row order: day, time, arrival, every numeric column, then the code's spelling when kept.
+
+    The spelling only breaks ties between rows equal in everything else, so
+    that every pass over the same rows (previous row, next row) orders them
+    the same way.
+    """
+    return EVENT_ORDER + (["code"] if keep_code else [])
 
 
 def series_from_rows(rows: DataFrame, factors: list[str] | None = None) -> DataFrame:
@@ -207,7 +218,7 @@ def previous_rows(snapshots: DataFrame, reset_daily: bool = False) -> DataFrame:
     later copy follows its twin.
     """
     raw = cleaned_snapshots(snapshots, keep_code=True)
-    rows = expand_copies(with_previous(collapse_copies(raw), reset_daily=reset_daily, raw=raw))
+    rows = expand_copies(with_previous(collapse_copies(raw), reset_daily=reset_daily, order=row_order(True), raw=raw))
     later = F.col("copy_no") > 1
     own_ok = F.col("trade_time") != 0
     prev = {

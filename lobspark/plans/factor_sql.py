@@ -54,14 +54,15 @@ def _measures(levels: int) -> str:
 
 
 def _order(partition: str, cols: list[str] | None = None) -> str:
-    cols = ", ".join(cols or ["trading_day", "trade_time", "recv_ts"] + NUMERIC_COLS)
+    # The code's spelling breaks ties between rows equal in everything else,
+    # as in the Spark jobs, so the previous-row and next-row orders agree.
+    cols = ", ".join(cols or ["trading_day", "trade_time", "recv_ts"] + NUMERIC_COLS + ["code"])
     return f"PARTITION BY {partition} ORDER BY {cols}"
 
 
 def _factor_rows(levels: int = 5, partition: str = "stock", where: str = "",
                  clean: str | None = None, order_cols: list[str] | None = None) -> str:
     order = _order(partition, order_cols)
-    day_order = _order(f"{partition}, trading_day", order_cols)
     return f"""WITH {clean or _clean_rows(levels)},
 {_measures(levels)},
 lagged AS (
@@ -70,7 +71,7 @@ lagged AS (
     LAG(ap1) OVER ({order}) AS p_ap1,
     LAG(mid) OVER ({order}) AS p_mid,
     LAG(depth_ratio) OVER ({order}) AS p_dr,
-    LEAD(mid) OVER ({day_order}) AS n_mid
+    CASE WHEN LEAD(trading_day) OVER ({order}) = trading_day THEN LEAD(mid) OVER ({order}) END AS n_mid
   FROM measured {where}
 ),
 factors AS (
