@@ -34,6 +34,13 @@ def value_ranks(df: DataFrame, group_cols: list[str], value_col: str, weight_col
                        .groupBy(*group_cols, value_col).agg(F.sum(weight).alias("w")))
     sizes = vals.groupBy(*group_cols).agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("_k"))
     largest = sizes.agg(F.max("_k")).first()[0] or 0
+    if largest <= chunk_above:
+        # Every group is small enough to rank whole.
+        group = Window.partitionBy(*group_cols)
+        smaller = group.orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
+        return vals.select(*group_cols, value_col, "w",
+                           F.coalesce(F.sum("w").over(smaller), F.lit(0)).alias("below"),
+                           F.sum("w").over(group).alias("n"))
     n_chunks = int(min(max_chunks, max(2, -(-largest // chunk_above))))
     probs = [i / n_chunks for i in range(1, n_chunks)]
     big = sizes.where(F.col("_k") > chunk_above).select(*group_cols)
@@ -55,7 +62,9 @@ def value_ranks(df: DataFrame, group_cols: list[str], value_col: str, weight_col
 
 def group_median(df: DataFrame, group_cols: list[str], value_col: str, weight_col: str | None = None,
                  out: str | None = None, chunk_above: int = 200_000) -> DataFrame:
-    """Exact median per group (the mean of the two middle values for an even count).
+    """Exact median per group (the mean of the two middle values for an even count), and ``n``.
+
+    ``n`` is the group's total weight of non-NULL values.
 
     Values are first collapsed to distinct values with weights. Groups with
     at most ``chunk_above`` distinct values use Spark's exact ``percentile``
@@ -68,14 +77,18 @@ def group_median(df: DataFrame, group_cols: list[str], value_col: str, weight_co
     vals = materialize(df.where(F.col(value_col).isNotNull())
                        .groupBy(*group_cols, value_col).agg(F.sum(weight).cast("long").alias("w")))
     sizes = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_k"))
+    if (sizes.agg(F.max("_k")).first()[0] or 0) <= chunk_above:
+        return vals.groupBy(*group_cols).agg(F.percentile(value_col, 0.5, F.col("w")).alias(out),
+                                             F.sum("w").alias("n"))
     small = vals.join(sizes.where(F.col("_k") <= chunk_above).select(*group_cols), group_cols, "left_semi")
-    by_percentile = small.groupBy(*group_cols).agg(F.percentile(value_col, 0.5, F.col("w")).alias(out))
+    by_percentile = small.groupBy(*group_cols).agg(F.percentile(value_col, 0.5, F.col("w")).alias(out),
+                                                   F.sum("w").alias("n"))
     big = vals.join(sizes.where(F.col("_k") > chunk_above).select(*group_cols), group_cols, "left_semi")
     r = value_ranks(big, group_cols, value_col, "w", chunk_above=chunk_above)
     k1 = F.floor((F.col("n") + 1) / 2)
     k2 = F.floor(F.col("n") / 2) + 1
     middle = r.where((F.col("below") < k2) & (F.col("below") + F.col("w") >= k1))
-    by_rank = middle.groupBy(*group_cols).agg(F.avg(value_col).alias(out))
+    by_rank = middle.groupBy(*group_cols).agg(F.avg(value_col).alias(out), F.first("n").alias("n"))
     return by_percentile.unionByName(by_rank)
 
 

@@ -96,14 +96,14 @@ def cross_section_median(snapshots: DataFrame, cols: tuple[str, ...] = ("alpha_2
     """
     keys = ["trading_day", "bucket_time"]
     weighted = copy_classes(factor_rows(snapshots), with_forward=False)
-    stacked = materialize(weighted.select(*keys, "w", F.explode(F.array(*[
+    stacked = weighted.select(*keys, "w", F.explode(F.array(*[
         F.struct(F.lit(c).alias("factor"), F.col(c).alias("x")) for c in cols])).alias("_f"))
-        .select(*keys, "w", "_f.factor", "_f.x"))
+    stacked = stacked.select(*keys, "w", "_f.factor", "_f.x")
     med = group_median(stacked, [*keys, "factor"], "x", "w", out="m")
-    counts = stacked.where(F.col("factor") == cols[0]).groupBy(*keys).agg(F.sum("w").alias("n_rows"))
-    wide = med.groupBy(*keys).agg(*[F.max(F.when(F.col("factor") == c, F.col("m"))).alias(f"median_{c}")
-                                    for c in cols])
-    return counts.join(wide, keys).select(*keys, "n_rows", *[f"median_{c}" for c in cols])
+    wide = med.groupBy(*keys).agg(
+        F.max(F.when(F.col("factor") == cols[0], F.col("n"))).cast("long").alias("n_rows"),
+        *[F.max(F.when(F.col("factor") == c, F.col("m"))).alias(f"median_{c}") for c in cols])
+    return wide.select(*keys, "n_rows", *[f"median_{c}" for c in cols])
 
 
 def factor_decile_returns(snapshots: DataFrame, n_groups: int = 10) -> DataFrame:
@@ -216,9 +216,9 @@ def robust_outliers(snapshots: DataFrame, k: float = 10.0) -> DataFrame:
     keys = ["stock", "trading_day"]
     weighted = materialize(copy_classes(factor_rows(snapshots, keep_code=True), with_forward=False)
                            .select(*keys, "code", "trade_time", "recv_ts", "w", "alpha_2"))
-    m = group_median(weighted, keys, "alpha_2", "w", out="m")
+    m = group_median(weighted, keys, "alpha_2", "w", out="m").drop("n")
     with_m = weighted.join(m, keys).withColumn("_dev", F.abs(F.col("alpha_2") - F.col("m")))
-    mad = group_median(with_m, keys, "_dev", "w", out="mad")
+    mad = group_median(with_m, keys, "_dev", "w", out="mad").drop("n")
     flagged = with_m.join(mad, keys).where((F.col("mad") > 0) & (F.col("_dev") > k * F.col("mad")))
     out = expand(flagged)
     return out.select("stock", "code", "trading_day", "trade_time", "recv_ts", "alpha_2", "m", "mad")
