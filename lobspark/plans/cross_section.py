@@ -192,23 +192,31 @@ def factor_correlations(snapshots: DataFrame) -> DataFrame:
 
 
 def factor_rank_ic(snapshots: DataFrame) -> DataFrame:
-    """Per day and factor, the rank correlation of the factor with the next mid change (ties share mean ranks)."""
+    """Per day and factor, the rank correlation of the factor with the next mid change (ties share mean ranks).
+
+    Mean ranks average exactly (n + 1) / 2, so they are centered exactly and
+    one aggregate of their products gives the correlation.
+    """
     weighted = materialize(copy_classes(rows_with_next(snapshots)).where(F.col("fwd_mid_change").isNotNull())
-                           .select("trading_day", "w", "fwd_mid_change", *FACTOR_NAMES)
-                           .withColumn("_id", F.monotonically_increasing_id()))
-    long = weighted.select("_id", "trading_day", "w", "fwd_mid_change", F.explode(F.array(*[
+                           .select("trading_day", "w", "fwd_mid_change", *FACTOR_NAMES))
+    long = weighted.select("trading_day", "w", "fwd_mid_change", F.explode(F.array(*[
         F.struct(F.lit(f).alias("factor"), F.col(f).alias("x")) for f in FACTOR_NAMES
-    ])).alias("_f")).select("_id", "trading_day", "w", "fwd_mid_change", "_f.factor", "_f.x")
-    mean_rank = F.col("below") + (F.col("w") + 1) / 2
+    ])).alias("_f")).select("trading_day", "w", "fwd_mid_change", "_f.factor", "_f.x")
+    centered = F.col("below") + (F.col("w") + 1) / 2 - (F.col("n") + 1) / 2
     xr = value_ranks(long, ["trading_day", "factor"], "x", "w").select(
-        "trading_day", "factor", "x", mean_rank.alias("rx"))
+        "trading_day", "factor", "x", centered.alias("rx"))
     yr = value_ranks(weighted, ["trading_day"], "fwd_mid_change", "w").select(
-        "trading_day", "fwd_mid_change", mean_rank.alias("ry"))
+        "trading_day", "fwd_mid_change", centered.alias("ry"))
     ranked = long.join(xr, ["trading_day", "factor", "x"]).join(yr, ["trading_day", "fwd_mid_change"])
-    keys = ["trading_day", "factor"]
-    mom = centered_moments(ranked, keys, ["rx", "ry"], [("rx", "ry")], "w")
-    ic = F.when(F.col("n") >= 3, pearson(F.col("sp_rx_ry"), F.col("ss_rx"), F.col("ss_ry")))
-    return mom.select(*keys, F.col("n").cast("long").alias("n"), ic.alias("ic"))
+    w = F.col("w")
+    mom = ranked.groupBy("trading_day", "factor").agg(
+        F.sum(w).alias("n"),
+        F.sum(w * F.col("rx") * F.col("ry")).alias("sxy"),
+        F.sum(w * F.col("rx") * F.col("rx")).alias("sxx"),
+        F.sum(w * F.col("ry") * F.col("ry")).alias("syy"),
+    )
+    ic = F.when(F.col("n") >= 3, pearson(F.col("sxy"), F.col("sxx"), F.col("syy")))
+    return mom.select("trading_day", "factor", F.col("n").cast("long").alias("n"), ic.alias("ic"))
 
 
 def robust_outliers(snapshots: DataFrame, k: float = 10.0) -> DataFrame:
