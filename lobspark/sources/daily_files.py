@@ -6,8 +6,8 @@ six digits and the factors as 32-bit floats. Days of different years that
 share a month-day share a file (the day's year is not in the file).
 
 Spark writes the files (one task per month-day, so each file is sorted
-and whole) into ``mmdd=XXXX/`` folders through its normal job commit, and
-each finished part file is then renamed to ``XXXX.csv`` with the Hadoop file
+and whole) into ``mmdd=MMDD/`` folders through its normal job commit, and
+each finished part file is then renamed to ``MMDD.csv`` with the Hadoop file
 system API. Rows never pass through the driver.
 
 Replacement follows Spark's overwrite modes: ``replace="all"`` clears the
@@ -71,10 +71,10 @@ def _hadoop(spark: SparkSession, path: str):
 
 
 def _rename_parts(spark: SparkSession, path: str) -> None:
-    """Move each ``mmdd=XXXX/part-*.csv`` written by this run to ``XXXX.csv``.
+    """Move each ``mmdd=MMDD/part-*.csv`` written by this run to ``MMDD.csv``.
 
-    The rename replaces an existing ``XXXX.csv`` in one step; the emptied
-    ``mmdd=XXXX`` folder, made by this run, is then removed.
+    The rename replaces an existing ``MMDD.csv`` in one step; the emptied
+    ``mmdd=MMDD`` folder, made by this run, is then removed.
     """
     jvm, conf, root, fs = _hadoop(spark, path)
     fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(root.toUri(), conf)
