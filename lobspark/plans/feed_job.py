@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..schema import FEED_NUMERIC
+from ..schema import level_cols
 from ..sources.feed import parse_lines
 from .factor_job import add_factors, series_from_rows, with_previous
 
@@ -14,9 +14,13 @@ FEED_ORDER = ["trading_day", "trade_time", "recv_time", "file_path", "line_no"]
 
 
 def feed_factor_rows(lines: DataFrame, levels: int = 5, reset_daily: bool = False) -> DataFrame:
-    """Factor rows of the accepted feed lines; every line is its own row (``n_copies`` 1)."""
-    rows = parse_lines(lines).select(
-        F.col("code").alias("stock"), *FEED_ORDER, *FEED_NUMERIC, F.lit(1).cast("long").alias("n_copies")
+    """Factor rows of the accepted feed lines; every line is its own row (``n_copies`` 1).
+
+    ``levels`` above 5 also reads the deeper book levels from the lines.
+    """
+    numeric = ["t_bid_vol", "t_ask_vol"] + level_cols(max(levels, 5))
+    rows = parse_lines(lines, levels=max(levels, 5)).select(
+        F.col("code").alias("stock"), *FEED_ORDER, *numeric, F.lit(1).cast("long").alias("n_copies")
     )
     return add_factors(with_previous(rows, levels, reset_daily, order=FEED_ORDER), levels)
 

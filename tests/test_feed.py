@@ -102,3 +102,13 @@ def test_deeper_levels_when_asked(spark):
     row = feed.parse_lines(df, levels=10).first()
     assert (row["bp6"], row["bv6"], row["ap6"], row["av6"], row["av10"]) == (950, 600, 1060, 700, 0)
     assert "bp6" not in feed.parse_lines(df).columns
+
+
+def test_ten_level_series_from_lines(spark):
+    fields = GOOD.split(",")
+    fields[37:41] = ["950", "600", "1060", "700"]
+    df = spark.createDataFrame([("f", 1, ",".join(fields))], "file_path string, line_no int, line string")
+    five = feed_factor_series(df).first()
+    ten = feed_factor_series(df, levels=10).first()
+    assert ten["alpha_6"] == five["alpha_6"] + 600 and ten["alpha_7"] == five["alpha_7"] + 700
+    assert ten["alpha_1"] == five["alpha_1"]
