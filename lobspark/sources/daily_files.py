@@ -52,6 +52,10 @@ def write_daily_files(series: DataFrame, path: str, replace: str = "all") -> Non
     """
     if replace not in ("all", "days"):
         raise ValueError("replace must be 'all' or 'days'")
+    # The series has one row per day and bucket, so it is kept for the two uses below: the
+    # list of month-days this run writes (only their folders are renamed) and the write.
+    series = series.persist()
+    days = sorted(r[0] for r in series.select(mmdd_label("trading_day").alias("m")).distinct().collect())
     writer = (
         daily_lines(series).write.partitionBy("mmdd")
         .mode("overwrite")
@@ -60,7 +64,8 @@ def write_daily_files(series: DataFrame, path: str, replace: str = "all") -> Non
         .option("partitionOverwriteMode", "dynamic" if replace == "days" else "static")
     )
     writer.csv(path)
-    _rename_parts(series.sparkSession, path)
+    series.unpersist()
+    _rename_parts(series.sparkSession, path, days)
 
 
 def _hadoop(spark: SparkSession, path: str):
@@ -70,8 +75,8 @@ def _hadoop(spark: SparkSession, path: str):
     return jvm, conf, p, p.getFileSystem(conf)
 
 
-def _rename_parts(spark: SparkSession, path: str) -> None:
-    """Move each ``mmdd=MMDD/part-*.csv`` written by this run to ``MMDD.csv``.
+def _rename_parts(spark: SparkSession, path: str, days: list[str]) -> None:
+    """Move each ``mmdd=MMDD/part-*.csv`` written by this run (month-days ``days``) to ``MMDD.csv``.
 
     The rename replaces an existing ``MMDD.csv`` in one step; the emptied
     ``mmdd=MMDD`` folder, made by this run, is then removed.
@@ -80,16 +85,15 @@ def _rename_parts(spark: SparkSession, path: str) -> None:
     fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(root.toUri(), conf)
     overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if not (st.isDirectory() and name.startswith(_DIR_PREFIX)):
-            continue
-        parts = [f.getPath() for f in fs.listStatus(st.getPath()) if f.getPath().getName().startswith("part-")]
+    for day in days:
+        folder = jvm.org.apache.hadoop.fs.Path(root, _DIR_PREFIX + day)
+        name = folder.getName()
+        parts = [f.getPath() for f in fs.listStatus(folder) if f.getPath().getName().startswith("part-")]
         if len(parts) != 1:
-            raise RuntimeError(f"expected one part file in {st.getPath()}, found {len(parts)}")
+            raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
         target = jvm.org.apache.hadoop.fs.Path(root, name[len(_DIR_PREFIX):] + ".csv")
         fc.rename(parts[0], target, overwrite)
-        fs.delete(st.getPath(), True)
+        fs.delete(folder, True)
 
 
 def read_daily_files(spark: SparkSession, path: str) -> DataFrame:
