@@ -184,3 +184,15 @@ def test_session_bounds_are_parameters(spark):
     df = spark.createDataFrame([(t,) for t in (91500, 93000, 120000)], "t int")
     got = [r[0] for r in df.select(session_bucket("t", sessions)).collect()]
     assert got == [93000, 93000, 113000]
+
+
+def test_bucket_and_code_expressions_agree_in_both_forms(spark):
+    from lobspark.functions.codes import stock_number
+
+    df = spark.createDataFrame([(t, c) for t, c in [(0, " 000001.SZ"), (93075, "000001.sz"), (113001, "SZ1"),
+                                                    (125959, "600519.SH"), (150003, "99999999999.SZ")]],
+                               "t int, code string")
+    got = df.select(session_bucket("t").alias("a"), session_bucket(F.col("t")).alias("b"),
+                    stock_number("code").alias("c"), stock_number(F.col("code")).alias("d")).collect()
+    assert all(r["a"] == r["b"] and r["c"] == r["d"] for r in got)
+    assert [r["c"] for r in got] == [0, 1, 0, 600519, 0]
