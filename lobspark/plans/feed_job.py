@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import level_cols
+from ..session import materialize
 from ..sources.feed import parse_lines
 from .factor_job import add_factors, series_from_rows, with_previous
 
@@ -16,12 +17,15 @@ FEED_ORDER = ["trading_day", "trade_time", "recv_time", "file_path", "line_no"]
 def feed_factor_rows(lines: DataFrame, levels: int = 5, reset_daily: bool = False) -> DataFrame:
     """Factor rows of the accepted feed lines; every line is its own row (``n_copies`` 1).
 
-    ``levels`` above 5 also reads the deeper book levels from the lines.
+    ``levels`` above 5 also reads the deeper book levels from the lines. The
+    typed rows feed two branches of the plan (the per-minute edge table and
+    the chunk window), so they are written once as a table and read back
+    rather than parsed from text twice.
     """
     numeric = ["t_bid_vol", "t_ask_vol"] + level_cols(max(levels, 5))
-    rows = parse_lines(lines, levels=max(levels, 5)).select(
+    rows = materialize(parse_lines(lines, levels=max(levels, 5)).select(
         F.col("code").alias("stock"), *FEED_ORDER, *numeric, F.lit(1).cast("long").alias("n_copies")
-    )
+    ), "feed-rows")
     return add_factors(with_previous(rows, levels, reset_daily, order=FEED_ORDER), levels)
 
 
