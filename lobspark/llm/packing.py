@@ -10,12 +10,15 @@ pieces of its length.
 
 from __future__ import annotations
 
+import json
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -28,31 +31,63 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 #: Fillings that the search tries around one largest piece before it takes the best found.
 SEARCH_STEPS = 500
+#: How the tokenizer splits a text.
+PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Words remembered by a Python worker before it starts afresh.
-REMEMBERED = 700_000
+REMEMBERED = 1_000_000
 
 
-@lru_cache(maxsize=2)
-def load(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer, {}
+class WordEncoder:
+    """Encodes every distinct word once, as the tokenizer never joins across white space.
 
+    The tokenizer lower-cases a text, splits it by PIECE and encodes each piece
+    alone; a piece's last token ends in the end-of-word mark.
+    """
 
-def encode(text: str, tokenizer: Tokenizer, known: dict[str, bytes]) -> bytes:
-    """Ids of a text as little-endian 32-bit numbers.
+    def __init__(self, path: str):
+        self.full = Tokenizer.from_file(path)
+        settings = json.loads(self.full.to_str())
+        mark = settings["model"]["end_of_word_suffix"]
+        self.plain = Tokenizer.from_str(json.dumps(settings | {"normalizer": None, "added_tokens": []}))
+        self.last = np.zeros(self.full.get_vocab_size(), bool)
+        self.last[[i for token, i in self.plain.get_vocab(with_added_tokens=False).items() if token.endswith(mark)]] = True
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def lower(self, text: str) -> str:
+        # Python alone turns a capital sigma at a word's end into another letter.
+        return self.full.normalizer.normalize_str(text) if "\u03a3" in text else unicodedata.normalize("NFC", text).lower()
+
+    def learn(self, words: list[str]) -> None:
+        """Encode new words: split them into pieces, and tokenize the new ones among these."""
+        split = [PIECE.findall(w) for w in words]
+        pieces = list(set().union(*split).difference(self.pieces))
+        groups = [pieces[i:i + 1000] for i in range(0, len(pieces), 1000)]
+        for group, encoded in zip(groups, self.plain.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(encoded.ids, "<u4")
+            ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
+            data = ids.tobytes()
+            self.pieces.update(zip(group, map(data.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+        self.words.update(zip(words, (b"".join(map(self.pieces.__getitem__, p)) for p in split)))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit numbers."""
+        out = []
+        for text in texts:
+            words = self.lower(text).replace("\n", " ").replace("\t", " ").split(" ")
+            encoded = list(map(self.words.get, words))
+            if None in encoded:
+                if len(self.words) > REMEMBERED:
+                    self.words, self.pieces = {}, {}
+                self.learn([w for w in set(words) if w not in self.words])
+                encoded = map(self.words.__getitem__, words)
+            out.append(b"".join(encoded))
+        return out
 
-    The tokenizer never joins across white space and ignores case, so each
-    distinct word is encoded once.
-    """
-    words = (text.lower() if text.isascii() else text).replace("\n", " ").replace("\t", " ").split(" ")
-    if new := [w for w in set(words) if w not in known]:
-        if len(known) > REMEMBERED:
-            known.clear()
-            new = list(set(words))
-        encoded = tokenizer.encode_batch(new, add_special_tokens=False)
-        known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in encoded)))
-    return b"".join(map(known.__getitem__, words))
+
+@lru_cache(maxsize=2)
+def load(path: str) -> WordEncoder:
+    return WordEncoder(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -64,12 +99,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
     end = np.array([END_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = load(tokenizer_path)
+        encoder = load(tokenizer_path)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = []
-                for doc_id, text in zip(*(batch.column(i).slice(at, 500).to_pylist() for i in (0, 1))):
-                    ids = encode(text, tokenizer, known) + end
+                ids_of, texts = (batch.column(i).slice(at, 500).to_pylist() for i in (0, 1))
+                for doc_id, ids in zip(ids_of, encoder.encode(texts)):
+                    ids += end
                     for piece, a in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[a:a + 4 * capacity]
                         rows.append((doc_id, piece, a // 4, len(part) // 4, zlib.crc32(part), part))

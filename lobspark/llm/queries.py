@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, exact_dedup, packing, simhash_dedup
-from .common import read_table
+from . import byte_bpe, chat, exact_dedup, fingerprints, packing, quality, sharding, simhash_dedup
+from .common import read_table, whole_text
 
 
 def tokenizer_file(name: str) -> str:
@@ -43,3 +43,28 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash_dedup.near_duplicates(read_table(spark, folder, "documents"), words=3, bits=2)
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 40 shards of even row counts, equal texts together where they fit."""
+    text = whole_text()
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("group"))
+    return sharding.balanced_shards(docs, 40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted-sampling fingerprints of every document, and of it with its last quarter replaced."""
+    return fingerprints.edited_fingerprints(read_table(spark, folder, "documents"))
+
+
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as a training text from each speaker's point of view."""
+    return chat.perspectives(read_table(spark, folder, "conversations"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document and whether it is accepted."""
+    return quality.score_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
