@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, chat, exact_dedup, fingerprints, packing, quality, sharding, simhash_dedup
+from . import byte_bpe, chat, exact_dedup, fingerprints, language_model, packing, passages, quality, sharding, simhash_dedup
 from .common import read_table, whole_text
 
 
@@ -68,3 +68,13 @@ def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document and whether it is accepted."""
     return quality.score_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under the class model and under word frequencies."""
+    return language_model.score_texts(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur more than once."""
+    return passages.remove_repeats(read_table(spark, folder, "documents")).drop("kept")
