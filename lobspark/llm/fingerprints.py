@@ -16,6 +16,8 @@ from pyspark.sql.window import Window
 from .common import whole_text
 
 SAMPLES = 32
+#: Samples drawn in one pass over the words; SAMPLES is a multiple of it.
+AT_ONCE = 8
 #: Bits kept of the word and weight that a sample draws.
 TAG_BITS = 24
 
@@ -25,7 +27,7 @@ def uniform(bits: Column, part: int) -> Column:
     return (F.shiftrightunsigned(bits, 21 * part).bitwiseAND((1 << 21) - 1) + 0.5) / (1 << 21)
 
 
-def sample(word: Column, log_weight: Column, k: int) -> Column:
+def sample(word: Column, log_weight: Column, k: Column) -> Column:
     """A long whose minimum over a text's words is the k-th sample: the draw's rank above the drawn word's tag.
 
     With r and c from a Gamma(2, 1) distribution and b between 0 and 1, all
@@ -33,7 +35,7 @@ def sample(word: Column, log_weight: Column, k: int) -> Column:
     offset b, and the word with the smallest c over the rounded weight times
     exp(r) is drawn.
     """
-    first, second = F.xxhash64(F.lit(k), word), F.xxhash64(F.lit(~k), word)
+    first, second = F.xxhash64(word + 2 * k), F.xxhash64(word + 2 * k + 1)
     r = -F.log(uniform(first, 0) * uniform(first, 1))
     c = -F.log(uniform(second, 0) * uniform(second, 1))
     b = uniform(second, 2)
@@ -51,9 +53,13 @@ def signatures(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> Dat
     """
     words = texts.select(*keys, F.explode(F.split("text", r"\s+")).alias("word")).where("word <> ''")
     counts = words.groupBy(*keys, F.xxhash64("word").alias("word")).agg(F.log(F.count(F.lit(1))).alias("weight"))
-    drawn = counts.groupBy(*keys).agg(*(F.min(sample(F.col("word"), F.col("weight"), k)).alias(f"s{k}") for k in range(samples)))
-    tags = F.array(*(F.col(f"s{k}").bitwiseAND((1 << TAG_BITS) - 1).cast("int") for k in range(samples)))
-    return drawn.select(*keys, tags.alias("drawn"))
+    # A few samples at a time keep the generated code small enough to be compiled.
+    turns = counts.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(samples // AT_ONCE - 1))))
+    drawn = turns.groupBy(*keys, "turn").agg(*(
+        F.min(sample(F.col("word"), F.col("weight"), F.col("turn") * AT_ONCE + k)).alias(f"s{k}") for k in range(AT_ONCE)))
+    tags = F.array(*(F.col(f"s{k}").bitwiseAND((1 << TAG_BITS) - 1).cast("int") for k in range(AT_ONCE)))
+    parts = drawn.select(*keys, F.struct("turn", tags.alias("tags")).alias("part"))
+    return parts.groupBy(*keys).agg(F.flatten(F.array_sort(F.collect_list("part"))["tags"]).alias("drawn"))
 
 
 def likeness(a: str, b: str) -> Column:

@@ -72,7 +72,7 @@ def balanced_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
     parts = F.ceil(F.col("size") / (MOST_OF_SHARD * max(1, total // shards)))
     members = linked.select("node", F.when(parts > 1, F.xxhash64("group", F.pmod(F.xxhash64("node"), parts))).otherwise(F.col("group")).alias("group"),
                             F.ceil(F.col("size") / parts).alias("size"), F.pmod(F.xxhash64("node", F.lit(1)), F.lit(shards)).cast("int").alias("shard"))
-    placed = propagate(materialize(members, "members"), shards, total // shards, total).withColumnRenamed("group", "part")
+    placed = propagate(materialize(members, "members"), shards, total // shards, total).select("node", F.col("group").alias("part"), "shard", "settled")
 
     # One order of all rows: shard by shard the settled groups, then groups without room, then rows without links.
     unlinked = F.col("shard").isNull()

@@ -33,7 +33,7 @@ def test_shards(spark, copies):
 
 
 def test_shards_of_few_rows(spark):
-    few = spark.createDataFrame([(1, None), (1, 5), (None, 5)], "doc_id long, group long")
+    few = spark.createDataFrame([(1, None, 7), (1, 5, 7), (None, 5, 7)], "doc_id long, group long, size long")
     assert sorted(r.shard for r in balanced_shards(few, 10).collect()) == [0, 1, 2]
     assert balanced_shards(few.limit(0), 10).count() == 0
 
