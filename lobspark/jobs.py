@@ -18,7 +18,7 @@ from .functions.times import mmdd_label, session_bucket as bucket_expr, time_lab
 from .plans import book_state, cross_section, curated, factor_stats, factor_views, grid, incremental, reports
 from .plans import factor_job as fj
 from .plans.feed_job import feed_factor_series
-from .session import scratch_path
+from .session import materialize, scratch_path
 from .sources import daily_files, feed
 from .schema import level_cols
 from .sources.snapshots import prepare_snapshots, read_snapshots, read_table
@@ -48,6 +48,15 @@ def factor_series_bounded_days(spark: SparkSession, folder: str) -> DataFrame:
     return fj.factor_series(read_snapshots(spark, folder), day_range=BOUNDED_DAYS)
 
 
+def factor_series_custom_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The factor series of continuous trading alone, without the closing auction, over four days.
+
+    Sessions are 09:30:00-11:30:00 and 13:00:00-14:57:00, days 20250102 to 20250107.
+    """
+    return fj.factor_series(read_snapshots(spark, folder), day_range=(20250102, 20250107),
+                            sessions=((34200, 41400), (46800, 53820)))
+
+
 def spread_mid_change_means(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and bucket, the mean best spread and the mean mid-price change."""
     out = fj.factor_series(read_snapshots(spark, folder), factors=["alpha_1", "alpha_18"])
@@ -155,8 +164,8 @@ def snapshot_parse_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every feed line the parser rejects, with the first reason that applies."""
-    return feed.quarantine_lines(_lines(spark, folder))
+    """The quarantine table: every feed line the parser rejects, with the first reason that applies."""
+    return materialize(feed.quarantine_lines(_lines(spark, folder)), "quarantine")
 
 
 def factor_series_from_lines(lines: DataFrame) -> DataFrame:
@@ -164,18 +173,27 @@ def factor_series_from_lines(lines: DataFrame) -> DataFrame:
     return feed_factor_series(lines)
 
 
-def factor_job_from_csv(spark: SparkSession, input_path: str) -> DataFrame:
-    """The factor series of every feed file under ``input_path``, read recursively."""
-    return feed_factor_series(feed.read_feed_lines(spark, input_path))
+def feed_factor_series_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """The factor series of the feed lines that have every used field filled."""
+    return feed_factor_series(_lines(spark, folder), strict=True)
+
+
+def factor_job_from_csv(spark: SparkSession, input_path: str, **options) -> DataFrame:
+    """The factor series of every feed file under ``input_path``, read recursively.
+
+    Options: ``levels``, ``reset_daily``, ``strict``, ``day_range`` and ``sessions``.
+    """
+    return feed_factor_series(feed.read_feed_lines(spark, input_path), **options)
 
 
-def run_factor_job(spark: SparkSession, input_path: str, output_path: str) -> None:
+def run_factor_job(spark: SparkSession, input_path: str, output_path: str, **options) -> None:
     """The whole job: every feed file under ``input_path`` to one ``MMDD.csv`` per day in ``output_path``.
 
     The output folder is replaced as a whole, so days absent from this run
     disappear and a rerun after a stop leaves exactly a clean run's files.
+    Takes the options of :func:`factor_job_from_csv`.
     """
-    daily_files.write_daily_files(factor_job_from_csv(spark, input_path), output_path)
+    daily_files.write_daily_files(factor_job_from_csv(spark, input_path, **options), output_path)
 
 
 # ------------------------------------------------------------------ file outputs

@@ -3,7 +3,9 @@
 Rows whose day and time do not form a real local date-time go to a
 quarantine table with the same layout. Both tables are written with dynamic
 partition overwrite, so loading a day again replaces that day's partition
-and reruns leave the same content.
+and reruns leave the same content. Each load also writes one marker row
+without copies for each of its days, so that a day's old partition is replaced
+even where the new load has no row for it.
 """
 
 from __future__ import annotations
@@ -32,14 +34,15 @@ def load_snapshots(snapshots: DataFrame, path: str) -> None:
     """Write the curated and quarantine tables under ``path`` (replacing the loaded days)."""
     rows = distinct_with_counts(snapshots)
     ok = event_time("trading_day", "trade_time").isNotNull()
+    markers = snapshots.select("trading_day").distinct().withColumn("n_copies", F.lit(0).cast("long"))
     for name, cond in ((CURATED, ok), (QUARANTINE, ~ok)):
-        (rows.where(cond).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.where(cond).unionByName(markers, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("trading_day").parquet(os.path.join(path, name)))
 
 
 def read_curated(spark, path: str, name: str = CURATED) -> DataFrame:
     """The curated (or quarantine) table in snapshot column order."""
-    df = spark.read.parquet(os.path.join(path, name))
+    df = spark.read.parquet(os.path.join(path, name)).where("n_copies > 0")
     return df.select(F.col("trading_day").cast("int"), *SNAPSHOT_COLS[1:], "stock", "n_copies")
 
 

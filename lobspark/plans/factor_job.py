@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.factors import all_finite, book_measures, change_factors, level_factors
-from ..functions.times import session_bucket
+from ..functions.times import SESSIONS, session_bucket
 from ..operators.sequence import collapse_copies, expand_copies, with_neighbor
 from ..schema import CHANGE_FACTORS, EVENT_ORDER, FACTOR_NAMES, LEVEL_FACTORS
 from ..sources.snapshots import prepare_snapshots
@@ -81,7 +81,7 @@ def with_previous(distinct: DataFrame, levels: int = 5, reset_daily: bool = Fals
     return out.withColumns({f"prev_{v}": F.when(~absent, F.col(f"prev_{v}")) for v in PREV_VALUES})
 
 
-def add_factors(rows: DataFrame, levels: int = 5) -> DataFrame:
+def add_factors(rows: DataFrame, levels: int = 5, sessions: tuple[tuple[int, int], ...] = SESSIONS) -> DataFrame:
     """Book measures, the 20 factors and the validity flags of each distinct row.
 
     ``valid_first``: the first copy's factors are all finite; ``valid_rest``:
@@ -92,7 +92,7 @@ def add_factors(rows: DataFrame, levels: int = 5) -> DataFrame:
     out = rows.withColumns(book_measures(levels, names=rest))
     out = out.withColumns({**level_factors(levels), **change_factors("prev_")})
     return out.withColumns({
-        "bucket_time": session_bucket("trade_time"),
+        "bucket_time": session_bucket("trade_time", sessions),
         "valid_rest": all_finite(LEVEL_FACTORS),
         "valid_first": all_finite(FACTOR_NAMES),
     })
@@ -100,11 +100,11 @@ def add_factors(rows: DataFrame, levels: int = 5) -> DataFrame:
 
 def factor_rows(snapshots: DataFrame, levels: int = 5, reset_daily: bool = False,
                 day_range: tuple[int | None, int | None] | None = None,
-                keep_code: bool = False) -> DataFrame:
+                keep_code: bool = False, sessions: tuple[tuple[int, int], ...] = SESSIONS) -> DataFrame:
     """Distinct snapshot rows with their factors, before any averaging."""
     raw = cleaned_snapshots(snapshots, keep_code=keep_code, day_range=day_range)
     order = row_order(keep_code)
-    return add_factors(with_previous(collapse_copies(raw), levels, reset_daily, order=order, raw=raw), levels)
+    return add_factors(with_previous(collapse_copies(raw), levels, reset_daily, order=order, raw=raw), levels, sessions)
 
 
 def row_order(keep_code: bool = False) -> list[str]:
@@ -162,15 +162,17 @@ def means_from_sums(sums: DataFrame, keys: list[str], factors: list[str] | None
 
 def factor_series(snapshots: DataFrame, levels: int = 5, reset_daily: bool = False,
                   day_range: tuple[int | None, int | None] | None = None,
-                  factors: list[str] | None = None) -> DataFrame:
+                  factors: list[str] | None = None,
+                  sessions: tuple[tuple[int, int], ...] = SESSIONS) -> DataFrame:
     """Mean of each factor over all snapshots of each trading day and session bucket.
 
     Unweighted over rows: a stock seen twice in a bucket counts twice, a
     missing stock is not filled in, and a bucket without rows has no row.
     ``factors`` picks the mean columns (all 20 by default); rows with any
-    non-finite factor are left out either way.
+    non-finite factor are left out either way. ``sessions`` are the trading
+    sessions that times are clamped into, as seconds of the day.
     """
-    rows = factor_rows(snapshots, levels, reset_daily, day_range)
+    rows = factor_rows(snapshots, levels, reset_daily, day_range, sessions=sessions)
     keys = ["trading_day", "bucket_time"]
     return means_from_sums(weighted_sums(rows, keys, factors), keys, factors)
 

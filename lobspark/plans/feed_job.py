@@ -5,30 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.times import SESSIONS
 from ..schema import level_cols
 from ..session import materialize
 from ..sources.feed import parse_lines
-from .factor_job import add_factors, series_from_rows, with_previous
+from .factor_job import add_factors, filter_days, series_from_rows, with_previous
 
 # Order of a stock's rows: day, time, the arrival-time text, then the line's place in the feed.
 FEED_ORDER = ["trading_day", "trade_time", "recv_time", "file_path", "line_no"]
 
 
-def feed_factor_rows(lines: DataFrame, levels: int = 5, reset_daily: bool = False) -> DataFrame:
+def feed_factor_rows(lines: DataFrame, levels: int = 5, reset_daily: bool = False, strict: bool = False,
+                     day_range: tuple[int | None, int | None] | None = None,
+                     sessions: tuple[tuple[int, int], ...] = SESSIONS) -> DataFrame:
     """Factor rows of the accepted feed lines; every line is its own row (``n_copies`` 1).
 
-    ``levels`` above 5 also reads the deeper book levels from the lines. The
+    ``levels`` above 5 also reads the deeper book levels from the lines.
+    ``strict`` drops lines with a missing or empty used field, and ``day_range``
+    keeps the days between two, both before previous rows are found. The
     typed rows feed two branches of the plan (the per-minute edge table and
     the chunk window), so they are written once as a table and read back
     rather than parsed from text twice.
     """
     numeric = ["t_bid_vol", "t_ask_vol"] + level_cols(max(levels, 5))
-    rows = materialize(parse_lines(lines, levels=max(levels, 5)).select(
+    parsed = parse_lines(lines, strict=strict, levels=max(levels, 5))
+    if day_range is not None:
+        parsed = filter_days(parsed, *day_range)
+    rows = materialize(parsed.select(
         F.col("code").alias("stock"), *FEED_ORDER, *numeric, F.lit(1).cast("long").alias("n_copies")
     ), "feed-rows")
-    return add_factors(with_previous(rows, levels, reset_daily, order=FEED_ORDER), levels)
+    return add_factors(with_previous(rows, levels, reset_daily, order=FEED_ORDER), levels, sessions)
 
 
-def feed_factor_series(lines: DataFrame, levels: int = 5) -> DataFrame:
-    """Per day and session bucket, the mean of the 20 factors over the accepted feed lines."""
-    return series_from_rows(feed_factor_rows(lines, levels))
+def feed_factor_series(lines: DataFrame, levels: int = 5, **options) -> DataFrame:
+    """Per day and session bucket, the mean of the 20 factors over the accepted feed lines.
+
+    ``options`` are those of :func:`feed_factor_rows`.
+    """
+    return series_from_rows(feed_factor_rows(lines, levels, **options))

@@ -32,8 +32,10 @@ LAST_ROWS = "last_rows"
 _SEED = "_seed"
 
 
-def _write_day(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _write_day(df: DataFrame, path: str, day: int) -> None:
+    """Replace the stored rows of ``day``; a marker row of nulls replaces them where there are no new ones."""
+    marker = df.sparkSession.createDataFrame([(day,)], "trading_day int")
+    (df.unionByName(marker, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("trading_day").parquet(path))
 
 
@@ -55,7 +57,7 @@ def apply_day(spark: SparkSession, snapshots: DataFrame, day: int, state: str, l
     marked = raw.withColumn(_SEED, F.lit(False))
     last_path = os.path.join(state, LAST_ROWS)
     if _exists(spark, last_path):
-        stored = spark.read.parquet(last_path).where(F.col("trading_day") < day)
+        stored = spark.read.parquet(last_path).where((F.col("trading_day") < day) & F.col("stock").isNotNull())
         seeds = stored.groupBy("stock").agg(
             F.max_by(F.struct(*cols), F.col("trading_day")).alias("_r")
         ).select("_r.*").withColumn(_SEED, F.lit(True))
@@ -63,15 +65,15 @@ def apply_day(spark: SparkSession, snapshots: DataFrame, day: int, state: str, l
     factors = add_factors(with_previous(collapse_copies(marked), levels, raw=marked), levels)
     sums = weighted_sums(factors.where(~F.col(_SEED)), ["trading_day", "bucket_time"])
     _write_day(sums.select("trading_day", "bucket_time", "n", *[f"sum_{f}" for f in FACTOR_NAMES]),
-               os.path.join(state, PARTIALS))
+               os.path.join(state, PARTIALS), day)
 
     order = F.struct(*[F.col(c) for c in EVENT_ORDER])
     last = raw.groupBy("stock").agg(F.max_by(F.struct(*cols), order).alias("_r")).select("_r.*")
-    _write_day(last, last_path)
+    _write_day(last, last_path, day)
 
 
 def stored_series(spark: SparkSession, state: str) -> DataFrame:
     """The factor means per day and bucket from the stored partial table."""
-    sums = spark.read.parquet(os.path.join(state, PARTIALS))
+    sums = spark.read.parquet(os.path.join(state, PARTIALS)).where("n > 0")
     sums = sums.withColumn("trading_day", F.col("trading_day").cast("int"))
     return means_from_sums(sums, ["trading_day", "bucket_time"])

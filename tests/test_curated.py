@@ -23,3 +23,13 @@ def test_load_twice_keeps_one_copy_and_quarantines_bad_times(spark):
     bad = sorted((r["trading_day"], r["trade_time"]) for r in
                  curated.read_curated(spark, out, curated.QUARANTINE).collect())
     assert bad == [(20240102, 93075), (20240230, 93000)]
+
+
+def test_a_corrected_reload_empties_the_quarantine(spark, tmp_path):
+    bad = snapshot_rows(spark, [dict(code="000001.SZ", trading_day=20240102, trade_time=999999)])
+    good = snapshot_rows(spark, [dict(code="000001.SZ", trading_day=20240102, trade_time=93000)])
+    curated.load_snapshots(bad, str(tmp_path))
+    assert curated.read_curated(spark, str(tmp_path), curated.QUARANTINE).count() == 1
+    curated.load_snapshots(good, str(tmp_path))
+    assert curated.read_curated(spark, str(tmp_path), curated.QUARANTINE).count() == 0
+    assert curated.read_curated(spark, str(tmp_path)).count() == 1

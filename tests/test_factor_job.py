@@ -196,3 +196,10 @@ def test_bucket_and_code_expressions_agree_in_both_forms(spark):
                     stock_number("code").alias("c"), stock_number(F.col("code")).alias("d")).collect()
     assert all(r["a"] == r["b"] and r["c"] == r["d"] for r in got)
     assert [r["c"] for r in got] == [0, 1, 0, 600519, 0]
+
+
+def test_sessions_and_days_follow_their_parameters(spark):
+    times = [(20250101, 100000), (20250102, 91500), (20250102, 120000), (20250103, 145703), (20250108, 100000)]
+    rows = snapshot_rows(spark, [dict(code="000001.SZ", trading_day=d, trade_time=t) for d, t in times])
+    got = fj.factor_series(rows, day_range=(20250102, 20250107), sessions=((34200, 41400), (46800, 53820))).collect()
+    assert sorted((r["trading_day"], r["bucket_time"]) for r in got) == [(20250102, 93000), (20250102, 113000), (20250103, 145700)]

@@ -112,3 +112,24 @@ def test_ten_level_series_from_lines(spark):
     ten = feed_factor_series(df, levels=10).first()
     assert ten["alpha_6"] == five["alpha_6"] + 600 and ten["alpha_7"] == five["alpha_7"] + 700
     assert ten["alpha_1"] == five["alpha_1"]
+
+
+def test_large_files_keep_their_line_numbers(spark, tmp_path):
+    lines = {f"{d}/x.csv": [f"{d},{i}" + "\r" * (i % 3) for i in range(400)] for d in ("a", "b")}
+    for name, rows in lines.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_bytes("".join(r + "\n" for r in rows).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        read = feed.read_feed_lines(spark, str(tmp_path))
+        assert read.rdd.getNumPartitions() > 1
+        got = {(r.file_path.split("/")[-2] + "/x.csv", r.line_no): r.line for r in read.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {(name, i): r for name, rows in lines.items() for i, r in enumerate(rows, 1)}
+
+
+def test_one_carriage_return_is_removed(spark):
+    df = spark.createDataFrame([("a\r",), ("b\r\r",)], "line string")
+    assert [r[0] for r in df.select(feed.clean_line("line")).collect()] == ["a", "b\r"]
