@@ -26,7 +26,7 @@ MODEL_FEATURES = 3_000
 #: Labelled documents of one class that must have a feature before it counts.
 LEAST_SUPPORT = 5
 #: Standard errors that a feature's log odds must lie from zero.
-LEAST_ERRORS = 4.0
+LEAST_ERRORS = 3.0
 #: Documents' worth of weight that the wider level's share has in a narrower one.
 PRIOR_DOCS = 50.0
 #: Labelled documents that the weights are fitted to, the steps of the fit, and its penalty on large weights.
@@ -81,14 +81,18 @@ def feature_counts(labelled: DataFrame) -> DataFrame:
 
 
 def surest_features(labelled: DataFrame) -> list[str]:
-    """The MODEL_FEATURES features that tell faulty from good documents most surely, counted over all labelled documents."""
+    """The MODEL_FEATURES features that most surely speak for a fault, counted over all labelled documents.
+
+    Features of good documents are left out, so a text without any evidence has
+    the share of good documents among its like, however short it is.
+    """
     total = labelled.agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic"), F.sum("junk").alias("junk")).first()
     errors = []
     for fault in ("toxic", "junk"):
         having = (total[fault] or 0) + 1
         bad, fine = F.col(fault) + 0.5, F.col("n") - F.col(fault) + 0.5
         odds = F.log(bad / having) - F.log(fine / (total["n"] + 2 - having))
-        errors.append(F.abs(odds) / F.sqrt(1 / bad + 1 / fine))
+        errors.append(odds / F.sqrt(1 / bad + 1 / fine))
     counts = feature_counts(labelled).where(F.col("n") >= LEAST_SUPPORT).select("feature", F.greatest(*errors).alias("errors"))
     return [r["feature"] for r in counts.where(F.col("errors") >= LEAST_ERRORS)
             .orderBy(F.desc("errors"), "feature").limit(MODEL_FEATURES).collect()]
