@@ -2,15 +2,17 @@
 
 Every string of that length belongs to the segment around its anchor, the part of
 it with the smallest hash, so equal strings lie in segments with equal anchors.
-Segments that repeat as a whole are settled by their hashes. Where segments share
-an anchor but differ, suffix arrays of their bytes bring equal strings together,
-and the arrays of different tasks are merged by these strings.
+Segments that repeat as a whole are settled by their hashes. Segments that share
+an anchor but differ are brought together, and a suffix array of their words puts
+equal strings side by side. An anchor with very many different segments is dealt
+over several tasks, whose strings are then merged by their hashes.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,22 +26,24 @@ from .common import attach_groups, whole_text
 LENGTH = 200
 #: Bytes of an anchor, a power of two under LENGTH.
 ANCHOR = 64
-#: Bytes sorted in one suffix array.
-BLOCK = 200_000
+#: Bytes covered by one suffix array.
+BLOCK = 500_000
+#: Different segments of one anchor that a task compares at a time.
+TOGETHER = 1000
 
 
-def suffix_array(data: bytes) -> list[int]:
-    """Starts of all suffixes in order, by grouping them by their longest Lyndon prefix.
+def suffix_array(data: np.ndarray) -> list[int]:
+    """Starts of all suffixes of an array of numbers in order, by grouping them by their longest Lyndon prefix.
 
-    Groups start as equal first bytes and are visited from the largest down. Each
+    Groups start as equal first numbers and are visited from the largest down. Each
     suffix of the visited group extends the prefix of the nearest suffix before it
     that belongs to a smaller group, which moves to a larger group of its own.
     When all prefixes are complete, a group's suffixes are ordered by what follows
     the prefix, and that is known when the array is filled from the smallest.
     """
     n = len(data)
-    place = np.argsort(np.frombuffer(data, np.uint8), kind="stable")
-    firsts = np.frombuffer(data, np.uint8)[place]
+    place = np.argsort(data, kind="stable")
+    firsts = data[place]
     starts = np.flatnonzero(np.append(True, firsts[1:] != firsts[:-1])) if n else np.empty(0, int)
     group_of = np.empty(n, np.int64)
     group_of[place] = np.repeat(starts, np.diff(np.append(starts, n)))
@@ -126,42 +130,87 @@ def text_segments(docs: DataFrame) -> DataFrame:
     return docs.select("key", "text").mapInArrow(cut, "key long, anchor long, segment long, start long, size int")
 
 
-def string_places(docs: DataFrame) -> DataFrame:
-    """For every LENGTH-byte string in the ``look`` ranges of the texts: its hash ``string``, key and start."""
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, keys, starts = bytearray(), [], []
-
-        def places() -> pa.RecordBatch:
-            data = bytes(block)
-            key, start = np.concatenate(keys), np.concatenate(starts)
-            order = np.array(suffix_array(data), np.int64)
-            order = order[start[order] >= 0]
-            strings = np.empty(len(order), np.uint64)
-            last, value = b"", 0
-            for i, at in enumerate(order.tolist()):
-                string = data[at:at + LENGTH]
-                if string != last:
-                    last, value = string, xxhash.xxh64_intdigest(string)
-                strings[i] = value
-            return pa.record_batch({"string": strings.view(np.int64), "key": key[order], "start": start[order]})
+@lru_cache(maxsize=1)
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers 0 to n - 1 of an odd number and of its inverse, modulo 2 ** 64."""
+    base = 0x9E3779B97F4A7C15
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full(n - 1, x, np.uint64)), dtype=np.uint64) for x in (base, pow(base, -1, 2**64)))
 
+
+def equal_strings(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Starts in the joined parts of their LENGTH-byte strings, equal ones side by side, and the strings' hashes.
+
+    The suffix array is built over words. A string that starts inside a word is
+    placed by the rest of that word and then by the suffix after it.
+    """
+    data = b"".join(parts)
+    values = np.frombuffer(data, np.uint8)
+    sizes = np.array([len(p) for p in parts])
+    first = np.cumsum(sizes) - sizes
+    spaces = np.flatnonzero(values == ord(" "))
+    cuts = np.union1d(spaces, first)
+    ends = np.append(cuts[1:], len(data))
+    words = [data[a:b] for a, b in zip(cuts.tolist(), ends.tolist())]
+    numbers = {w: i for i, w in enumerate(sorted(set(words)))}
+    rank = np.zeros(len(words), np.int64)
+    rank[suffix_array(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))] = np.arange(len(words))
+
+    up, down = (p[:len(data)] for p in powers(1 << len(data).bit_length()))
+    letters = (np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)) ^ np.uint64(0x2545F4914F6CDD1D)
+    sums = np.append(np.uint64(0), np.cumsum(letters[values] * up, dtype=np.uint64))
+    starts = np.arange(len(data))[np.arange(len(data)) + LENGTH <= np.repeat(first + sizes, sizes)]
+    strings = (sums[starts + LENGTH] - sums[starts]) * down[starts]
+    after = np.searchsorted(spaces, starts)
+    rest = np.minimum(np.append(spaces, len(data))[after], starts + LENGTH)
+    rank = np.append(rank[np.searchsorted(cuts, spaces)], 0)
+    tails = (sums[rest] - sums[starts]) * down[starts]
+    order = np.lexsort((np.where(rest < starts + LENGTH, rank[after], 0), tails))
+    return starts[order], strings[order]
+
+
+def compared_segments(pieces: DataFrame) -> DataFrame:
+    """What repeats among segments with one anchor: ``key``, ``start``, ``size``, and ``string`` where other tasks must be asked.
+
+    ``pieces`` has the columns anchor, part, parts, key, start and data. Rows with
+    a null ``string`` repeat for sure. The others, from anchors of several parts,
+    stand for one string each and repeat if another part has it too.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found() -> pa.RecordBatch:
+            anchors, parts, keys, starts, data = zip(*block)
+            sizes = np.array([len(d) for d in data])
+            at, strings = equal_strings(data)
+            segment = np.repeat(np.arange(len(data)), sizes)
+            key, anchor = np.array(keys, np.int64), np.array(anchors, np.int64)
+            start = np.array(starts, np.int64) - (np.cumsum(sizes) - sizes)
+            same = np.append(False, strings[1:] == strings[:-1])
+            again = np.sort(at[same | np.append(same[1:], False)])
+            new = np.append(True, (np.diff(again) > 1) | (np.diff(segment[again]) > 0))[:len(again)]
+            runs = again[new]
+            lengths = np.diff(np.append(np.flatnonzero(new), len(again))) + LENGTH - 1
+            ask = ~same & (np.array(parts)[segment[at]] > 1)
+            at = np.append(runs, at[ask])
+            which = segment[at]
+            return pa.record_batch({
+                "key": key[which], "start": at + start[which], "size": np.append(lengths, np.full(ask.sum(), LENGTH)).astype(np.int32),
+                "anchor": anchor[which], "string": pa.array(np.append(np.zeros(len(runs), np.int64), strings[ask].view(np.int64)),
+                                                            mask=np.arange(len(at)) < len(runs))})
+
+        block, size, last = [], 0, None
         for batch in batches:
-            for key, text, look in zip(*batch.columns):
-                data, reach = text.as_py().encode("utf-8", "replace"), 0
-                for a, n in sorted((x["start"], x["size"]) for x in look.as_py()):
-                    b, a = a + n, max(a, reach - LENGTH + 1)
-                    block += data[a:b]
-                    keys.append(np.full(b - a, key.as_py(), np.int64))
-                    starts.append(np.append(np.arange(a, b - LENGTH + 1), np.full(LENGTH - 1, -1)))
-                    reach = b
-                    if len(block) >= BLOCK:
-                        yield places()
-                        block.clear()
-                        keys, starts = [], []
+            for anchor, part, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if size >= BLOCK and (anchor, part) != last:
+                    yield found()
+                    block, size = [], 0
+                block.append((anchor, *row))
+                size += len(row[-1])
+                last = anchor, part
         if block:
-            yield places()
+            yield found()
 
-    return docs.select("key", "text", "look").mapInArrow(sort, "string long, key long, start long")
+    return (pieces.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
+            .select("anchor", "part", "parts", "key", "start", "data")
+            .mapInArrow(compare, "key long, start long, size int, anchor long, string long"))
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
@@ -170,15 +219,21 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     found = materialize(text_segments(docs).withColumn("whole", F.xxhash64("anchor", "segment", "size")), "segments")
     wholes = found.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.xxhash64("key", "start")).alias("chosen"))
     kinds = wholes.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("places")).where("places > 1")
-    shared = materialize(wholes.join(kinds, "anchor").select("whole", "n", "chosen", "kinds"), "shared-anchors")
+    shared = materialize(wholes.join(kinds, "anchor").select("anchor", "whole", "n", "chosen", "kinds"), "shared-anchors")
     marked = attach_groups(found.select("key", "start", "size", "whole"), shared, "whole", "n", "start", max(total, found.count()))
-    marked = materialize(marked.select("key", F.struct("start", "size").alias("range"), (F.col("n") > 1).alias("gone"),
+    marked = materialize(marked.select("key", "start", "size", "anchor", "kinds", (F.col("n") > 1).alias("gone"),
                                        ((F.col("kinds") > 1) & (F.xxhash64("key", "start") == F.col("chosen"))).alias("look")), "marked")
-    look = marked.where("look").groupBy("key").agg(F.collect_list("range").alias("look"))
-    places = materialize(string_places(docs.join(look, "key")), "string-places")
-    again = materialize(places.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "strings")
-    more = attach_groups(places, again, "string", "n", "start", places.count()).select("key", F.struct("start", F.lit(LENGTH).alias("size")).alias("range"))
-    return marked.where("gone").select("key", "range").union(more).groupBy("key").agg(F.collect_set("range").alias("ranges"))
+    look = marked.where("look").groupBy("key").agg(F.collect_list(F.struct("anchor", "kinds", "start", "size")).alias("look"))
+    cut = F.transform("look", lambda x: F.struct(x["anchor"].alias("anchor"), F.ceil(x["kinds"] / TOGETHER).alias("parts"), x["start"].alias("start"),
+                                                 F.substring(F.col("text").cast("binary"), x["start"].cast("int") + 1, x["size"]).alias("data")))
+    pieces = (docs.join(look, "key").select("key", F.explode(cut).alias("x")).select("key", "x.*")
+              .withColumn("part", F.pmod(F.xxhash64("key", "start"), F.col("parts"))))
+    compared = materialize(compared_segments(pieces), "compared")
+    asked = compared.where("string IS NOT NULL").withColumn("string", F.xxhash64("anchor", "string"))
+    again = materialize(asked.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "strings")
+    ranges = [marked.where("gone"), compared.where("string IS NULL"), asked.join(again, "string")]
+    return (reduce(DataFrame.union, [r.select("key", "start", "size") for r in ranges])
+            .groupBy("key").agg(F.collect_set(F.struct("start", "size")).alias("ranges")))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -4,6 +4,10 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
+import pytest
+
+from lobspark.llm import passages
 from lobspark.llm.passages import remove_repeats, suffix_array
 
 from .conftest import ODD_TEXTS
@@ -14,15 +18,17 @@ def test_suffix_array():
     for alphabet in (b"a", b"ab", b"abcd", bytes(range(256))):
         for _ in range(150):
             data = bytes(rng.choices(alphabet, k=rng.randrange(60)))
-            assert suffix_array(data) == sorted(range(len(data)), key=lambda i: data[i:])
+            assert suffix_array(np.frombuffer(data, np.uint8)) == sorted(range(len(data)), key=lambda i: data[i:])
 
 
-def test_remove_repeats(make_docs):
+@pytest.mark.parametrize("together", [2, 1000])
+def test_remove_repeats(make_docs, monkeypatch, together):
+    monkeypatch.setattr(passages, "TOGETHER", together)
     rng = random.Random(2)
     def prose(n):
         return " ".join("".join(rng.choices("abcdefghijklmné", k=rng.randrange(1, 9))) for _ in range(n))
     shared = prose(60)
-    texts = [*ODD_TEXTS, shared[:199], shared[1:201], shared, prose(9) + shared + prose(5), shared[50:] + prose(50) + shared[50:]]
+    texts = [*ODD_TEXTS, "x" * 450, "ab" * 130 + shared, shared[:199], shared[1:201], shared, prose(9) + shared + prose(5), shared[50:] + prose(50) + shared[50:]]
     for _ in range(12):
         words = (copy := prose(150)).split()
         words[rng.randrange(150)] = "edit"
