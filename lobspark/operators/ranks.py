@@ -1,95 +1,56 @@
 """Exact ranks, medians and weighted moments within groups, safe under skew.
 
 ``value_ranks`` works on distinct values with their counts (repeated values
-collapse on the map side), and sorts them in chunks: approximate quantiles
-of each group's distinct values cut it into ``n_chunks`` ranges of similar
-size, each chunk learns the count of the chunks below it from a small
-per-chunk table, and ranks inside itself. No group has to be sorted by one
-task, however large it is, and the results are exact: the approximate
-quantiles only decide where the chunks are cut.
+collapse on the map side). Spark range-partitions them by group and value, each
+partition ranks its own part of a group, and a small table with one row for each
+part carries the totals of the parts before it. No group has to be sorted by
+one task, however large it is.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
 
 
-def value_ranks(df: DataFrame, group_cols: list[str], value_col: str, weight_col: str | None = None,
-                chunk_above: int = 200_000, max_chunks: int = 8192) -> DataFrame:
+def value_ranks(df: DataFrame, group_cols: list[str], value_col: str, weight_col: str | None = None) -> DataFrame:
     """Distinct (group, value) rows with ``w`` (their total weight), ``below`` and ``n``.
 
     ``below`` is the total weight of the group's smaller values and ``n`` the
     group's total weight, so a value's ascending ranks run from
-    ``below + 1`` to ``below + w``. NULL values are left out. Groups with
-    more than ``chunk_above`` distinct values are cut at approximate
-    quantiles into chunks of about ``chunk_above`` distinct values each (the
-    chunk count follows the largest group, up to ``max_chunks``); smaller
-    groups are ranked whole.
+    ``below + 1`` to ``below + w``. NULL values are left out; NULL group keys
+    form a group.
     """
     weight = F.lit(1) if weight_col is None else F.col(weight_col)
-    vals = materialize(df.where(F.col(value_col).isNotNull())
-                       .groupBy(*group_cols, value_col).agg(F.sum(weight).alias("w")))
-    sizes = vals.groupBy(*group_cols).agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("_k"))
-    largest = sizes.agg(F.max("_k")).first()[0] or 0
-    if largest <= chunk_above:
-        # Every group is small enough to rank whole.
-        group = Window.partitionBy(*group_cols)
-        smaller = group.orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
-        return vals.select(*group_cols, value_col, "w",
-                           F.coalesce(F.sum("w").over(smaller), F.lit(0)).alias("below"),
-                           F.sum("w").over(group).alias("n"))
-    n_chunks = int(min(max_chunks, max(2, -(-largest // chunk_above))))
-    probs = [i / n_chunks for i in range(1, n_chunks)]
-    big = sizes.where(F.col("_k") > chunk_above).select(*group_cols)
-    bounds = vals.join(big, group_cols, "left_semi").groupBy(*group_cols).agg(
-        F.percentile_approx(value_col, probs, 10 * n_chunks).alias("_b"))
-    v = F.col(value_col)
-    chunked = (vals.join(sizes.select(*group_cols, "n"), group_cols)
-               .join(bounds, group_cols, "left")
-               .withColumn("_chunk", F.coalesce(F.size(F.filter("_b", lambda b: b < v)), F.lit(0)))
-               .drop("_b"))
-    totals = chunked.groupBy(*group_cols, "_chunk").agg(F.sum("w").alias("_t"))
-    before = Window.partitionBy(*group_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group_cols, "_chunk", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
-    inside = Window.partitionBy(*group_cols, "_chunk").orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = chunked.join(offsets, [*group_cols, "_chunk"])
-    below = F.col("_off") + F.coalesce(F.sum("w").over(inside), F.lit(0))
-    return ranked.select(*group_cols, value_col, "w", below.alias("below"), "n")
+    values = df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.sum(weight).alias("w"))
+    parts = materialize(values.repartitionByRange(*group_cols, value_col).withColumn("_part", F.spark_partition_id()))
+    group = Window.partitionBy(*group_cols)
+    earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (parts.groupBy(*group_cols, "_part").agg(F.sum("w").alias("_t"))
+              .select(*[F.col(c).alias(f"_g_{c}") for c in group_cols], F.col("_part").alias("_p"),
+                      F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_before"), F.sum("_t").over(group).alias("n")))
+    smaller = Window.partitionBy(*group_cols, "_part").orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
+    inside = parts.withColumn("_inside", F.coalesce(F.sum("w").over(smaller), F.lit(0)))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in group_cols], F.col("_part") == F.col("_p"))
+    return inside.join(totals, same).select(
+        *group_cols, value_col, "w", (F.col("_before") + F.col("_inside")).alias("below"), "n")
 
 
 def group_median(df: DataFrame, group_cols: list[str], value_col: str, weight_col: str | None = None,
-                 out: str | None = None, chunk_above: int = 200_000) -> DataFrame:
+                 out: str | None = None) -> DataFrame:
     """Exact median per group (the mean of the two middle values for an even count), and ``n``.
 
-    ``n`` is the group's total weight of non-NULL values.
-
-    Values are first collapsed to distinct values with weights. Groups with
-    at most ``chunk_above`` distinct values use Spark's exact ``percentile``
-    with the weights as frequencies (its state is the group's distinct
-    values, bounded by the threshold); larger groups are ranked in chunks by
-    :func:`value_ranks`, so no group's values ever sit in one task's memory.
+    ``n`` is the group's total weight of non-NULL values. The middle values are
+    found by their ranks (see :func:`value_ranks`).
     """
-    out = out or f"median_{value_col}"
-    weight = F.lit(1) if weight_col is None else F.col(weight_col)
-    vals = materialize(df.where(F.col(value_col).isNotNull())
-                       .groupBy(*group_cols, value_col).agg(F.sum(weight).cast("long").alias("w")))
-    sizes = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_k"))
-    if (sizes.agg(F.max("_k")).first()[0] or 0) <= chunk_above:
-        return vals.groupBy(*group_cols).agg(F.percentile(value_col, 0.5, F.col("w")).alias(out),
-                                             F.sum("w").alias("n"))
-    small = vals.join(sizes.where(F.col("_k") <= chunk_above).select(*group_cols), group_cols, "left_semi")
-    by_percentile = small.groupBy(*group_cols).agg(F.percentile(value_col, 0.5, F.col("w")).alias(out),
-                                                   F.sum("w").alias("n"))
-    big = vals.join(sizes.where(F.col("_k") > chunk_above).select(*group_cols), group_cols, "left_semi")
-    r = value_ranks(big, group_cols, value_col, "w", chunk_above=chunk_above)
-    k1 = F.floor((F.col("n") + 1) / 2)
-    k2 = F.floor(F.col("n") / 2) + 1
-    middle = r.where((F.col("below") < k2) & (F.col("below") + F.col("w") >= k1))
-    by_rank = middle.groupBy(*group_cols).agg(F.avg(value_col).alias(out), F.first("n").alias("n"))
-    return by_percentile.unionByName(by_rank)
+    ranked = value_ranks(df, group_cols, value_col, weight_col)
+    lower, upper = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
+    middle = ranked.where((F.col("below") < upper) & (F.col("below") + F.col("w") >= lower))
+    return middle.groupBy(*group_cols).agg(F.avg(value_col).alias(out or f"median_{value_col}"), F.first("n").alias("n"))
 
 
 def centered_moments(df: DataFrame, group_cols: list[str], cols: list[str], pairs: list[tuple[str, str]],

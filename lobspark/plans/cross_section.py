@@ -199,15 +199,17 @@ def factor_rank_ic(snapshots: DataFrame) -> DataFrame:
     """
     weighted = materialize(copy_classes(rows_with_next(snapshots)).where(F.col("fwd_mid_change").isNotNull())
                            .select("trading_day", "w", "fwd_mid_change", *FACTOR_NAMES))
-    long = weighted.select("trading_day", "w", "fwd_mid_change", F.explode(F.array(*[
-        F.struct(F.lit(f).alias("factor"), F.col(f).alias("x")) for f in FACTOR_NAMES
-    ])).alias("_f")).select("trading_day", "w", "fwd_mid_change", "_f.factor", "_f.x")
     centered = F.col("below") + (F.col("w") + 1) / 2 - (F.col("n") + 1) / 2
-    xr = value_ranks(long, ["trading_day", "factor"], "x", "w").select(
-        "trading_day", "factor", "x", centered.alias("rx"))
     yr = value_ranks(weighted, ["trading_day"], "fwd_mid_change", "w").select(
         "trading_day", "fwd_mid_change", centered.alias("ry"))
-    ranked = long.join(xr, ["trading_day", "factor", "x"]).join(yr, ["trading_day", "fwd_mid_change"])
+    # Rows alike in factor value and change rank are one row before the factor's ranks are looked up.
+    long = weighted.join(yr, ["trading_day", "fwd_mid_change"]).select("trading_day", "w", "ry", F.explode(F.array(*[
+        F.struct(F.lit(f).alias("factor"), F.col(f).alias("x")) for f in FACTOR_NAMES
+    ])).alias("_f")).groupBy("trading_day", "_f.factor", "_f.x", "ry").agg(F.sum("w").alias("w"))
+    long = materialize(long)
+    xr = value_ranks(long, ["trading_day", "factor"], "x", "w").select(
+        "trading_day", "factor", "x", centered.alias("rx"))
+    ranked = long.join(xr, ["trading_day", "factor", "x"])
     w = F.col("w")
     mom = ranked.groupBy("trading_day", "factor").agg(
         F.sum(w).alias("n"),

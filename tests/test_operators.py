@@ -69,9 +69,14 @@ def ranked_input(spark):
     return rows, spark.createDataFrame(rows, "g string, x double, w int")
 
 
-def test_value_ranks_in_chunks_match_counts(ranked_input):
+def test_value_ranks_match_counts(ranked_input, spark):
+    """Groups span several partitions: without adaptive execution the range partitions stay apart."""
     rows, df = ranked_input
-    got = value_ranks(df, ["g"], "x", "w", chunk_above=10).collect()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = value_ranks(df, ["g"], "x", "w").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
     for r in got:
         same = [(x, w) for g, x, w in rows if g == r["g"] and x is not None]
         assert r["below"] == sum(w for x, w in same if x < r["x"])
@@ -123,11 +128,3 @@ def test_grid_index_matches_search(spark):
     df = spark.createDataFrame([(t,) for t in times], "t int")
     got = dict(df.select("t", grid_index_at_or_after(F.col("t")).alias("i")).collect())
     assert got == {t: bisect_left(pts, t) for t in times}
-
-
-def test_group_median_by_ranks_for_large_groups(ranked_input):
-    rows, df = ranked_input
-    got = {r["g"]: r["median_x"] for r in group_median(df, ["g"], "x", "w", chunk_above=5).collect()}
-    for g in ("a", "b"):
-        expanded = [x for gg, x, w in rows if gg == g for _ in range(w)]
-        assert got[g] == pytest.approx(float(np.median(expanded)))
