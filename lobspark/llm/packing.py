@@ -35,6 +35,8 @@ SEARCH_STEPS = 500
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Words remembered by a Python worker before it starts afresh.
 REMEMBERED = 1_000_000
+#: Characters of text whose new words are encoded together.
+LEARNED_AT_ONCE = 1_000_000
 
 
 class WordEncoder:
@@ -60,29 +62,32 @@ class WordEncoder:
 
     def learn(self, words: list[str]) -> None:
         """Encode new words: split them into pieces, and tokenize the new ones among these."""
-        split = [PIECE.findall(w) for w in words]
-        pieces = list(set().union(*split).difference(self.pieces))
+        whole = [w for w in words if w.isascii() and w.isalpha()]
+        mixed = [w for w in words if not (w.isascii() and w.isalpha())]
+        split = [PIECE.findall(w) for w in mixed]
+        pieces = list(set(whole).union(*split).difference(self.pieces))
         groups = [pieces[i:i + 1000] for i in range(0, len(pieces), 1000)]
         for group, encoded in zip(groups, self.plain.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
             ids = np.array(encoded.ids, "<u4")
             ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
             data = ids.tobytes()
             self.pieces.update(zip(group, map(data.__getitem__, map(slice, [0, *ends], ends)), strict=True))
-        self.words.update(zip(words, (b"".join(map(self.pieces.__getitem__, p)) for p in split)))
+        self.words.update(zip(whole, map(self.pieces.__getitem__, whole)))
+        self.words.update(zip(mixed, (b"".join(map(self.pieces.__getitem__, p)) for p in split)))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
-        out = []
-        for text in texts:
-            words = self.lower(text).replace("\n", " ").replace("\t", " ").split(" ")
-            encoded = list(map(self.words.get, words))
-            if None in encoded:
+        split, size = [], 0
+        for at, text in enumerate(texts, 1):
+            split.append(self.lower(text).replace("\n", " ").replace("\t", " ").split(" "))
+            size += len(text)
+            if size >= LEARNED_AT_ONCE or at == len(texts):
                 if len(self.words) > REMEMBERED:
                     self.words, self.pieces = {}, {}
-                self.learn([w for w in set(words) if w not in self.words])
-                encoded = map(self.words.__getitem__, words)
-            out.append(b"".join(encoded))
-        return out
+                self.learn(list(set().union(*split).difference(self.words)))
+                for words in split:
+                    yield b"".join(map(self.words.__getitem__, words))
+                split, size = [], 0
 
 
 @lru_cache(maxsize=2)
