@@ -17,7 +17,7 @@ from .common import whole_text
 
 SAMPLES = 32
 #: Samples drawn in one pass over the words; SAMPLES is a multiple of it.
-AT_ONCE = 8
+AT_ONCE = 4
 #: Bits kept of the word and weight that a sample draws.
 TAG_BITS = 24
 
@@ -35,31 +35,51 @@ def sample(word: Column, log_weight: Column, k: Column) -> Column:
     offset b, and the word with the smallest c over the rounded weight times
     exp(r) is drawn.
     """
-    first, second = F.xxhash64(word + 2 * k), F.xxhash64(word + 2 * k + 1)
+    first, second = F.xxhash64(word.bitwiseXOR(2 * k)), F.xxhash64(word.bitwiseXOR(2 * k + 1))
     r = -F.log(uniform(first, 0) * uniform(first, 1))
     c = -F.log(uniform(second, 0) * uniform(second, 1))
     b = uniform(second, 2)
     step = F.floor(log_weight / r + b)
     rank = F.log(c) - r * (step - b + 1)
-    tag = (word + step * 0x9E3779B1).bitwiseAND((1 << TAG_BITS) - 1)
+    # The word's high bits are cut first, as a sum beyond 64 bits is an error.
+    tag = (word.bitwiseAND((1 << 32) - 1) + step * 0x9E3779B1).bitwiseAND((1 << TAG_BITS) - 1)
     return F.shiftleft((rank * 1e6).cast("long"), TAG_BITS) + tag
 
 
 def signatures(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
-    """``keys`` and ``drawn`` (array of int) for every row with a word in ``text``.
+    """``keys`` and the samples (arrays of int) ``own`` of ``text`` and ``changed`` of ``edited``, null for a text without words.
 
-    Words are what stands between white space. Rows must be partitioned by the
-    first key already; then no further shuffle is needed.
+    Words are what stands between white space. A word that both texts have
+    equally often is drawn once for both. Rows must be partitioned by the first
+    key already; then no further shuffle is needed.
     """
-    words = texts.select(*keys, F.explode(F.split("text", r"\s+")).alias("word")).where("word <> ''")
-    counts = words.groupBy(*keys, F.xxhash64("word").alias("word")).agg(F.log(F.count(F.lit(1))).alias("weight"))
-    # A few samples at a time keep the generated code small enough to be compiled.
+    both = F.explode(F.array(F.struct(F.lit(0).alias("edit"), "text"), F.struct(F.lit(1).alias("edit"), F.col("edited").alias("text"))))
+    words = (texts.select(*keys, both.alias("v")).select(*keys, "v.edit", F.explode(F.split("v.text", r"\s+")).alias("word"))
+             .where("word <> ''"))
+    counts = words.groupBy(*keys, F.xxhash64("word").alias("word")).agg(
+        F.sum(1 - F.col("edit")).alias("n_own"), F.sum("edit").alias("n_changed"))
     turns = counts.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(samples // AT_ONCE - 1))))
-    drawn = turns.groupBy(*keys, "turn").agg(*(
-        F.min(sample(F.col("word"), F.col("weight"), F.col("turn") * AT_ONCE + k)).alias(f"s{k}") for k in range(AT_ONCE)))
-    tags = F.array(*(F.col(f"s{k}").bitwiseAND((1 << TAG_BITS) - 1).cast("int") for k in range(AT_ONCE)))
-    parts = drawn.select(*keys, F.struct("turn", tags.alias("tags")).alias("part"))
-    return parts.groupBy(*keys).agg(F.flatten(F.array_sort(F.collect_list("part"))["tags"]).alias("drawn"))
+    weights = turns.withColumn("of", F.explode(F.expr("""CASE
+        WHEN n_own = n_changed THEN array(struct(n_own AS n, true AS own, true AS changed))
+        WHEN n_changed = 0 THEN array(struct(n_own AS n, true AS own, false AS changed))
+        WHEN n_own = 0 THEN array(struct(n_changed AS n, false AS own, true AS changed))
+        ELSE array(struct(n_own AS n, true AS own, false AS changed), struct(n_changed AS n, false AS own, true AS changed)) END""")))
+    weights = weights.select(*keys, "turn", "word", F.log("of.n").alias("weight"), "of.own", "of.changed")
+    # A few samples at a time keep the generated code small enough to be compiled.
+    drawn = weights.select(*keys, "turn", "own", "changed", *(
+        sample(F.col("word"), F.col("weight"), F.col("turn") * AT_ONCE + k).alias(f"s{k}") for k in range(AT_ONCE)))
+    least = drawn.groupBy(*keys, "turn").agg(*(
+        F.min(F.when(F.col(text), F.col(f"s{k}"))).alias(f"{text}{k}") for text in ("own", "changed") for k in range(AT_ONCE)))
+
+    def tags(text: str) -> Column:
+        each = F.array(*(F.col(f"{text}{k}").bitwiseAND((1 << TAG_BITS) - 1).cast("int") for k in range(AT_ONCE)))
+        return F.when(F.col(f"{text}0").isNotNull(), F.struct("turn", each.alias("tags"))).alias(text)
+
+    def joined(text: str) -> Column:
+        parts = F.collect_list(text)
+        return F.when(F.size(parts) > 0, F.flatten(F.array_sort(parts)["tags"])).alias(text)
+
+    return least.select(*keys, tags("own"), tags("changed")).groupBy(*keys).agg(joined("own"), joined("changed"))
 
 
 def likeness(a: str, b: str) -> Column:
@@ -108,11 +128,8 @@ def edited_fingerprints(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     keys = ["block", "guest", "doc_id"]
     edited = F.expr("concat(left(text, length(text) - length(text) div 4), left(following, int(length(text) div 4)))")
     pairs = placed.withColumn("following", F.lead("text").over(in_order)).select(
-        *keys, F.length("text").cast("long").alias("n_chars"), F.struct(F.lit(0).alias("edit"), "text").alias("own"),
-        F.struct(F.lit(1).alias("edit"), F.when(F.col("guest") == 0, edited).alias("text")).alias("edited"))
-    both = signatures(pairs.select(*keys, F.explode(F.array("own", "edited")).alias("v")).select(*keys, "v.edit", "v.text"), [*keys, "edit"], samples)
-    drawn = both.groupBy(*keys).agg(F.max(F.when(F.col("edit") == 0, F.col("drawn"))).alias("own"), F.max(F.when(F.col("edit") == 1, F.col("drawn"))).alias("changed"))
-    rows = pairs.select(*keys, "n_chars", F.sha2("edited.text", 256).alias("edited_sha256")).join(drawn, keys, "left")
+        *keys, "text", F.length("text").cast("long").alias("n_chars"), F.when(F.col("guest") == 0, edited).alias("edited"))
+    rows = pairs.select(*keys, "n_chars", F.sha2("edited", 256).alias("edited_sha256")).join(signatures(pairs, keys, samples), keys, "left")
     return rows.withColumn("next", F.lead("own").over(in_order)).where("guest = 0").select(
         "doc_id", "n_chars", "edited_sha256", as_text("own").alias("fingerprint"), as_text("changed").alias("edited_fingerprint"),
         likeness("own", "changed").alias("near_edited"), likeness("own", "next").alias("near_next"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lobspark.llm.chat import perspectives, render
-from lobspark.llm.fingerprints import edited_fingerprints
+from lobspark.llm.fingerprints import edited_fingerprints, sample
 from lobspark.llm.quality import score_documents
 from lobspark.llm.sharding import balanced_shards
 
@@ -61,6 +61,12 @@ def test_fingerprints(make_docs):
     assert edited_fingerprints(make_docs([])).count() == 0
 
 
+def test_samples_of_words_with_the_largest_hashes(spark):
+    words = spark.createDataFrame([(2**63 - 1,), (-(2**63),)], "word long")
+    drawn = words.crossJoin(spark.range(200)).select(sample(F.col("word"), F.log(F.lit(1000)), F.col("id")).alias("s"))
+    assert drawn.where("s IS NOT NULL").count() == 400
+
+
 def test_quality(spark, odd_docs):
     # Made-up insults and shouting stand in for faulty documents.
     rng = random.Random(2)
