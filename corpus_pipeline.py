@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobspark.llm.common import read_table
@@ -21,23 +21,43 @@ from lobspark.llm.simhash_dedup import near_duplicates
 from lobspark.session import materialize
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def keyed(docs: DataFrame) -> DataFrame:
+    """The stored documents with a unique ``row`` each, by which stages decide, as ids may be missing or shared."""
+    return materialize(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """The documents with their row in place of the id."""
+    return rows.withColumn("doc_id", F.col("row"))
+
+
+def one_of_each(rows: DataFrame, groups: DataFrame, group: str, best: Column) -> DataFrame:
+    """The document with the smallest ``best`` of every group; ``groups`` has the row as doc_id."""
+    named = rows.select("row", "doc_id").join(groups.select(F.col("doc_id").alias("row"), group), "row")
+    chosen = named.groupBy(group).agg(F.min(F.struct(best.alias("best"), "row"))["row"].alias("row"))
+    return rows.join(chosen.select("row"), "row", "left_semi")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return without(docs, score_documents(docs, read_table(spark, folder, "labels")).where("NOT accepted"))
+    rows = keyed(docs)
+    labels = read_table(spark, folder, "labels").join(rows.select("doc_id", "row"), "doc_id")
+    rejected = score_documents(by_row(rows), by_row(labels)).where("NOT accepted").select(F.col("doc_id").alias("row"))
+    return rows.join(rejected, "row", "left_anti").select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each text."""
-    return without(docs, exact_duplicates(docs).where("NOT kept"))
+    """One document of each text, the one with the largest id."""
+    rows = keyed(docs)
+    largest = F.struct(F.col("doc_id").isNull(), F.bitwise_not("doc_id"))
+    return one_of_each(rows, exact_duplicates(by_row(rows)), "keep_id", largest).select(*docs.columns)
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id."""
-    return without(docs, near_duplicates(docs, words=3, bits=2).where("doc_id <> component_id"))
+    rows = keyed(docs)
+    smallest = F.struct(F.col("doc_id").isNull(), F.col("doc_id"))
+    return one_of_each(rows, near_duplicates(by_row(rows), words=3, bits=2), "component_id", smallest).select(*docs.columns)
 
 
 def documents_without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,10 +65,11 @@ def documents_without_repeats(spark: SparkSession, docs: DataFrame, folder: str)
 
     Where a cut splits a character, its rest goes too.
     """
-    left = remove_repeats(docs).where("n_removed > 0").select(
-        "doc_id", F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "").alias("left"))
+    rows = keyed(docs)
+    left = remove_repeats(by_row(rows)).where("n_removed > 0").select(
+        F.col("doc_id").alias("row"), F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "").alias("left"))
     text = F.coalesce("left", "text")
-    return (docs.join(left, "doc_id", "left").where("left IS NULL OR left <> ''")
+    return (rows.join(left, "row", "left").where("left IS NULL OR left <> ''")
             .withColumns({"text": text, "n_chars": F.when(F.col("left").isNull(), F.col("n_chars")).otherwise(F.length("left")).cast("long")})
             .select(*docs.columns))
 
