@@ -2,8 +2,9 @@
 
 Documents are linked through groups. In each round a group votes for the shard
 that holds most of its documents and still has room, and its other documents
-move there as far as the shard's quota allows, large groups first. Documents
-without links then fill the shards to exactly even row counts.
+move there as far as the shard's quota allows, large groups first. Groups that
+are still split then go whole to any shard with room, until none fits anywhere.
+The other documents fill the shards to exactly even row counts.
 """
 
 from __future__ import annotations
@@ -56,6 +57,47 @@ def propagate(members: DataFrame, shards: int, room: int, total: int) -> DataFra
     return members
 
 
+def whole_places(sizes: dict[int, int], free: list[int]) -> list[tuple[int, int, int, int]]:
+    """Rows (rows, first, last, shard): groups of so many rows, numbered first to last, that go whole to a shard.
+
+    The largest groups are placed first, so a group without a place fits nowhere in the end.
+    """
+    free, places = free.copy(), []
+    for size in sorted(sizes, reverse=True):
+        first = 0
+        for shard in sorted(range(len(free)), key=free.__getitem__):
+            fitting = min(sizes[size] - first, free[shard] // size)
+            if fitting:
+                places.append((size, first, first + fitting - 1, shard))
+                first += fitting
+                free[shard] -= fitting * size
+    return places
+
+
+def place_refused(members: DataFrame, shards: int, room: int, total: int) -> DataFrame:
+    """Give every group that is not settled a shard that takes it whole, or none; adds ``place``.
+
+    The driver gets one count for each size of group, however many groups there are.
+    """
+    free = [room] * shards
+    for row in members.where("settled").groupBy("shard").count().collect():
+        free[row["shard"]] -= row["count"]
+    refused = members.where("NOT settled")
+    groups = materialize(refused.groupBy("group").agg(F.count(F.lit(1)).alias("rows")), "refused-groups")
+    sizes = {row["rows"]: row["count"] for row in groups.groupBy("rows").count().collect()}
+    places = members.sparkSession.createDataFrame(whole_places(sizes, free) or [(0, 0, -1, 0)], "rows long, first long, last long, place int")
+    before, start = [], 0
+    for size in sorted(sizes):
+        before.append((size, start))
+        start += sizes[size]
+    starts = members.sparkSession.createDataFrame(before or [(0, 0)], "rows long, start long")
+    numbered = number_rows(groups, "rows", "group").join(F.broadcast(starts), "rows").withColumn("number", F.col("position") - F.col("start"))
+    placed = numbered.join(F.broadcast(places), "rows").where("number BETWEEN first AND last").select("group", "rows", "place")
+    found = attach_groups(refused, materialize(placed, "placed-groups"), "group", "rows", "node", total, how="left")
+    return (members.where("settled").select("node", "group", F.col("shard").alias("place"))
+            .union(found.select("node", "group", "place")))
+
+
 def balanced_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
     """Put every row into a shard: all its columns, and ``shard`` and ``slot``.
 
@@ -72,12 +114,13 @@ def balanced_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
     parts = F.ceil(F.col("size") / (MOST_OF_SHARD * max(1, total // shards)))
     members = linked.select("node", F.when(parts > 1, F.xxhash64("group", F.pmod(F.xxhash64("node"), parts))).otherwise(F.col("group")).alias("group"),
                             F.ceil(F.col("size") / parts).alias("size"), F.pmod(F.xxhash64("node", F.lit(1)), F.lit(shards)).cast("int").alias("shard"))
-    placed = propagate(materialize(members, "members"), shards, total // shards, total).select("node", F.col("group").alias("part"), "shard", "settled")
+    moved = materialize(propagate(materialize(members, "members"), shards, total // shards, total), "moved")
+    placed = place_refused(moved, shards, total // shards, total).select("node", F.col("group").alias("part"), F.col("place").alias("shard"))
 
-    # One order of all rows: shard by shard the settled groups, then groups without room, then rows without links.
+    # One order of all rows: shard by shard the whole groups, then groups that fit nowhere, then rows without links.
     unlinked = F.col("shard").isNull()
     ordered = number_rows(rows.join(placed, "node", "left").select(
-        *rows.columns, F.coalesce("shard", F.lit(shards)).alias("shard"), (~F.coalesce("settled", F.lit(False))).alias("late"), "part"),
+        *rows.columns, F.coalesce("shard", F.lit(shards)).alias("shard"), F.col("part").isNull().alias("late"), "part"),
         "shard", "late", "part", "node")
     found = {r["shard"]: r["count"] for r in ordered.groupBy("shard").count().collect()}
     counts = [found.get(s, 0) for s in range(shards + 1)]

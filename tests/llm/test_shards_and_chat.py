@@ -32,6 +32,16 @@ def test_shards(spark, copies):
     assert sum(len(s) == 1 for g, s in together.items() if g >= 0) >= 95
 
 
+@pytest.mark.parametrize("partitions", [2, 8, 31])
+def test_linked_pairs_beside_a_large_group(spark, partitions):
+    row = "CASE WHEN id < 33333 THEN -1 WHEN id < 63333 THEN id div 2 END"
+    docs = spark.range(0, 100_000, 1, partitions).selectExpr("id AS doc_id", f"{row} AS group")
+    got = balanced_shards(docs, 40)
+    assert {r["count"] for r in got.groupBy("shard").count().collect()} == {2500}
+    pairs = got.where("group >= 0").groupBy("group").agg(F.count_distinct("shard").alias("shards"), F.count(F.lit(1)).alias("n"))
+    assert pairs.where("n = 2 AND shards > 1").count() == 0
+
+
 def test_shards_of_few_rows(spark):
     few = spark.createDataFrame([(1, None, 7), (1, 5, 7), (None, 5, 7)], "doc_id long, group long, size long")
     assert sorted(r.shard for r in balanced_shards(few, 10).collect()) == [0, 1, 2]
