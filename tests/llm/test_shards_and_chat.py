@@ -112,3 +112,16 @@ def test_perspectives(spark):
     assert {k for k in got if k[0] == 3} == {(3, s, p) for s in ("ann", "bob") for p in range(3)}
     assert got[1, "bob", 0].text == "<|user ann|>hello<|end|>\n<|assistant|><|end|>\n<|user cy|>bye<|end|>\n"
     assert [got[3, "ann", p].n_turns for p in range(3)] == [100, 100, 50] and "t249" in got[3, "ann", 2].text
+
+
+def test_later_parts_keep_instructions_and_dialogue(spark):
+    # Made-up chat turns.
+    rows = [(0, "system", "be kind"), *((i, "ann" if i % 2 else "bob", f"t{i}.") for i in range(1, 150)), (150, "system", "be brief"),
+            (151, "system", "be kind"), *((i, "ann" if i % 2 else "bob", f"t{i}.") for i in range(152, 250))]
+    docs = spark.createDataFrame([(1, *r) for r in rows], "conv_id long, turn long, role string, text string")
+    got = {r.part: r for r in perspectives(docs).where("speaker = 'ann'").collect()}
+    assert [got[p].n_turns for p in range(3)] == [100, 100, 50]
+    assert got[1].text.startswith("<|system|>be kind<|end|>\n<|user bob|>t90.<|end|>\n<|assistant|>t91.<|end|>\n")
+    assert got[2].text.startswith("<|system|>be kind<|end|>\n<|system|>be brief<|end|>\n<|user bob|>t190.<|end|>\n")
+    learned = [got[p].text[a:b] for p in range(3) for a, b in zip(got[p].starts, got[p].ends)]
+    assert learned == [f"{t}<|end|>" for _, role, t in rows if role == "ann"]
