@@ -149,19 +149,24 @@ def best_filling(room: int, counts: np.ndarray) -> list[int]:
     sizes = np.flatnonzero(counts[:room + 1])[::-1].tolist()
     stock = [int(counts[s]) for s in sizes]
     mass = np.append(np.cumsum((np.array(sizes) * stock)[::-1])[::-1], 0).tolist()
-    stack, steps = [(room, 0, ())], SEARCH_STEPS
+    # Each entry is the room left, a length, how many pieces of it to try next, and the larger ones chosen.
+    stack, steps = [(room, 0, min(room // sizes[0], stock[0]), ())] if sizes else [], SEARCH_STEPS
     while stack and steps and least:
-        left, at, chosen = stack.pop()
+        room, at, times, chosen = stack.pop()
+        left = room - times * sizes[at]
+        if left - mass[at + 1] >= least:
+            continue  # fewer pieces would waste even more
         steps -= 1
+        if times:
+            stack.append((room, at, times - 1, chosen))
+            chosen = (*chosen, (sizes[at], times))
         if left < least:
             best, least = [s for s, n in chosen for _ in range(n)], left
+        at += 1
         while at < len(sizes) and sizes[at] > left:
             at += 1
-        if at == len(sizes) or left - mass[at] >= least:
-            continue
-        most = min(left // sizes[at], stock[at])
-        for times in range(max(0, most - 3), most + 1):  # the largest number is tried first
-            stack.append((left - times * sizes[at], at + 1, (*chosen, (sizes[at], times)) if times else chosen))
+        if at < len(sizes):
+            stack.append((left, at, min(left // sizes[at], stock[at]), chosen))
     return best
 
 

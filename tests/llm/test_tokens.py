@@ -60,3 +60,7 @@ def test_bins_reach_the_least_number():
     assert sum(t for t, _ in patterns) <= -(-(counts * np.arange(1001)).sum() // 1000) + 1
     # Greedy filling would need three sequences here; the search finds two.
     assert sum(t for t, _ in complete_bins(np.bincount([6, 5, 5, 4], minlength=11), 10)) == 2
+    # Here every sequence is full only with far fewer pieces of 130 than would fit.
+    counts = np.zeros(4097, np.int64)
+    counts[[3000, 130, 76]] = 3000, 6000, 33_000
+    assert sum(t for t, _ in complete_bins(counts, 4096)) == 3000
