@@ -12,7 +12,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, chat, exact_dedup, fingerprints, language_model, packing, passages, quality, sharding, simhash_dedup
+from . import (
+    byte_bpe,
+    chat,
+    divergence,
+    exact_dedup,
+    fingerprints,
+    infill,
+    language_model,
+    minhash_dedup,
+    packing,
+    passages,
+    quality,
+    sharding,
+    simhash_dedup,
+)
 from .common import read_table, whole_text
 
 
@@ -78,3 +92,20 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur more than once."""
     return passages.remove_repeats(read_table(spark, folder, "documents")).drop("kept")
+
+
+def infill_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut at two line ends and rearranged, with digests of the result and of the text rebuilt from it."""
+    return infill.infill_texts(read_table(spark, folder, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restored_text(), 256).alias("restored_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """MinHash near-duplicate group of every document, at 85 percent of equal runs of five words."""
+    return minhash_dedup.near_duplicates(read_table(spark, folder, "documents"), words=5, percent=85)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each source apart."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
