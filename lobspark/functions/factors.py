@@ -33,7 +33,19 @@ def _sum(terms: list[str]) -> str:
     return "(" + " + ".join(terms) + ")"
 
 
-def book_measure_sql(levels: int = 5) -> dict[str, str]:
+def _ratio(top: str, bottom: str, eps: float) -> str:
+    """``top / (bottom + eps)``.
+
+    Volumes are whole numbers, so the default epsilon never cancels one. Another
+    may; the quotient is then infinite or not a number, not an error.
+    """
+    if eps == EPS:
+        return f"{top} / ({bottom} + {_EPS})"
+    whole = f"({bottom} + {float(eps)!r}D)"
+    return f"(CASE WHEN {whole} = 0 THEN ({top}) * double('inf') ELSE ({top}) / {whole} END)"
+
+
+def book_measure_sql(levels: int = 5, eps: float = EPS) -> dict[str, str]:
     """SQL text of the depths, notionals, mid, level-weighted depths and depth ratio."""
     rng = range(1, levels + 1)
     bid_depth = _sum([_d(f"bv{i}") for i in rng])
@@ -46,48 +58,48 @@ def book_measure_sql(levels: int = 5) -> dict[str, str]:
         "mid": f"({_d('ap1')} + {_d('bp1')}) / 2",
         "bid_wdepth": _sum([f"{_d(f'bv{i}')} * {_weight_sql(i)}" for i in rng]),
         "ask_wdepth": _sum([f"{_d(f'av{i}')} * {_weight_sql(i)}" for i in rng]),
-        "depth_ratio": f"{bid_depth} / ({ask_depth} + {_EPS})",
+        "depth_ratio": _ratio(bid_depth, ask_depth, eps),
     }
 
 
-def book_measures(levels: int = 5, names: list[str] | None = None) -> dict[str, Column]:
+def book_measures(levels: int = 5, names: list[str] | None = None, eps: float = EPS) -> dict[str, Column]:
     """Depths, notionals, mid, level-weighted depths and depth ratio over levels 1..levels."""
-    sql = book_measure_sql(levels)
+    sql = book_measure_sql(levels, eps)
     return {k: F.expr(v) for k, v in sql.items() if names is None or k in names}
 
 
-def level_factor_sql(levels: int = 5) -> dict[str, str]:
+def level_factor_sql(levels: int = 5, eps: float = EPS) -> dict[str, str]:
     """SQL text of alpha_1..alpha_16 and alpha_20; expects the columns of :func:`book_measures`."""
     spread = f"({_d('ap1')} - {_d('bp1')})"
     bv1, av1 = _d("bv1"), _d("av1")
     tb, ta = _d("t_bid_vol"), _d("t_ask_vol")
     return {
         "alpha_1": spread,
-        "alpha_2": f"{spread} / (mid + {_EPS})",
+        "alpha_2": _ratio(spread, "mid", eps),
         "alpha_3": "mid",
-        "alpha_4": f"({bv1} - {av1}) / ({bv1} + {av1} + {_EPS})",
-        "alpha_5": f"(bid_depth - ask_depth) / (bid_depth + ask_depth + {_EPS})",
+        "alpha_4": _ratio(f"({bv1} - {av1})", f"{bv1} + {av1}", eps),
+        "alpha_5": _ratio("(bid_depth - ask_depth)", "bid_depth + ask_depth", eps),
         "alpha_6": "bid_depth",
         "alpha_7": "ask_depth",
         "alpha_8": "bid_depth - ask_depth",
-        "alpha_9": f"bid_depth / (ask_depth + {_EPS})",
-        "alpha_10": f"({tb} - {ta}) / ({tb} + {ta} + {_EPS})",
-        "alpha_11": f"bid_notional / (bid_depth + {_EPS})",
-        "alpha_12": f"ask_notional / (ask_depth + {_EPS})",
-        "alpha_13": f"(bid_notional + ask_notional) / (bid_depth + ask_depth + {_EPS})",
-        "alpha_14": f"ask_notional / (ask_depth + {_EPS}) - bid_notional / (bid_depth + {_EPS})",
+        "alpha_9": _ratio("bid_depth", "ask_depth", eps),
+        "alpha_10": _ratio(f"({tb} - {ta})", f"{tb} + {ta}", eps),
+        "alpha_11": _ratio("bid_notional", "bid_depth", eps),
+        "alpha_12": _ratio("ask_notional", "ask_depth", eps),
+        "alpha_13": _ratio("(bid_notional + ask_notional)", "bid_depth + ask_depth", eps),
+        "alpha_14": f"{_ratio('ask_notional', 'ask_depth', eps)} - {_ratio('bid_notional', 'bid_depth', eps)}",
         "alpha_15": f"(bid_depth - ask_depth) / {float(levels)}D",
-        "alpha_16": f"(bid_wdepth - ask_wdepth) / (bid_wdepth + ask_wdepth + {_EPS})",
-        "alpha_20": f"{spread} / (bid_depth + ask_depth + {_EPS})",
+        "alpha_16": _ratio("(bid_wdepth - ask_wdepth)", "bid_wdepth + ask_wdepth", eps),
+        "alpha_20": _ratio(spread, "bid_depth + ask_depth", eps),
     }
 
 
-def level_factors(levels: int = 5) -> dict[str, Column]:
+def level_factors(levels: int = 5, eps: float = EPS) -> dict[str, Column]:
     """alpha_1..alpha_16 and alpha_20, which depend on one snapshot only.
 
     Expects the columns of :func:`book_measures` to be present.
     """
-    return {k: F.expr(v) for k, v in level_factor_sql(levels).items()}
+    return {k: F.expr(v) for k, v in level_factor_sql(levels, eps).items()}
 
 
 def change_factors(prefix: str = "prev_") -> dict[str, Column]:
@@ -110,4 +122,4 @@ def is_finite(c: Column | str) -> Column:
 
 def all_finite(cols: list[str]) -> Column:
     """True when every column is a finite double (``abs(x) < inf`` is false for NaN too)."""
-    return F.expr(" AND ".join(f"abs({c}) < double('inf')" for c in cols))
+    return F.expr(" AND ".join(f"abs({c}) < double('inf')" for c in cols) or "true")

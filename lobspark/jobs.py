@@ -15,7 +15,18 @@ from pyspark.sql import functions as F
 from .functions.codes import stock_number
 from .functions.factors import book_measures as measure_exprs
 from .functions.times import mmdd_label, session_bucket as bucket_expr, time_label
-from .plans import book_state, cross_section, curated, factor_stats, factor_views, grid, incremental, reports
+from .plans import (
+    book_state,
+    cross_section,
+    curated,
+    factor_stats,
+    factor_views,
+    grid,
+    incremental,
+    nightly,
+    reports,
+    restatement,
+)
 from .plans import factor_job as fj
 from .plans.feed_job import feed_factor_series
 from .session import materialize, scratch_path
@@ -181,9 +192,21 @@ def feed_factor_series_strict(spark: SparkSession, folder: str) -> DataFrame:
 def factor_job_from_csv(spark: SparkSession, input_path: str, **options) -> DataFrame:
     """The factor series of every feed file under ``input_path``, read recursively.
 
-    Options: ``levels``, ``reset_daily``, ``strict``, ``day_range`` and ``sessions``.
+    Options: ``levels``, ``reset_daily``, ``strict``, ``day_range``, ``sessions``,
+    ``lag``, ``eps`` and ``factors``.
     """
-    return feed_factor_series(feed.read_feed_lines(spark, input_path), **options)
+    return feed_factor_series(feed.read_feed_rows(spark, input_path), **options)
+
+
+def factor_job_custom_parameters(spark: SparkSession, folder: str) -> DataFrame:
+    """Six factors of the archived feed over ten levels, changes against the 20th earlier snapshot, epsilon 1.
+
+    Days 20240103 to 20250106. With snapshots every three seconds, 20 rows are
+    about a minute of trading.
+    """
+    return feed_factor_series(
+        read_table(spark, folder, "archive_lines"), levels=10, day_range=(20240103, 20250106), lag=20, eps=1.0,
+        factors=["alpha_5", "alpha_9", "alpha_16", "alpha_17", "alpha_18", "alpha_19"])
 
 
 def run_factor_job(spark: SparkSession, input_path: str, output_path: str, **options) -> None:
@@ -196,8 +219,21 @@ def run_factor_job(spark: SparkSession, input_path: str, output_path: str, **opt
     daily_files.write_daily_files(factor_job_from_csv(spark, input_path, **options), output_path)
 
 
+def nightly_index_factor_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The nightly run on the feed lines: quarantine, set-aside rows, IX300's daily factor files and counts per file."""
+    return nightly.run_index_job(
+        _lines(spark, folder), read_table(spark, folder, "instruments"), read_table(spark, folder, "index_members"),
+        read_table(spark, folder, "exchange_calendar"), scratch_path(spark, "nightly"))
+
+
 # ------------------------------------------------------------------ file outputs
 
+def late_data_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Factor means changed by snapshots that arrived after 15:30:00, with their daily files written again."""
+    return restatement.restate_late_data(read_snapshots(spark, folder), scratch_path(spark, "daily-files"))
+
+
+
 def write_factor_files(spark: SparkSession, folder: str, output: str, replace: str = "all",
                        first_day: int | None = None) -> None:
     """Compute the factor series of ``folder``'s snapshots and write it as daily files to ``output``.

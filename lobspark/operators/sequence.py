@@ -4,10 +4,10 @@ A plain ``lag(...) OVER (PARTITION BY stock ORDER BY ...)`` sends all of a
 stock's history to one task, so a single hot instrument (one fund can carry a
 large share of the feed) becomes one enormous sort. Here the sequence is cut
 into chunks of one stock, one day and one minute of ``trade_time``; a chunk
-holds at most the snapshots a stock produces in a minute. The neighbour of a
-chunk's first (or last) row comes from a small per-chunk table (one row per
+holds at most the snapshots a stock produces in a minute. The neighbours of a
+chunk's first (or last) rows come from a small per-chunk table (one row per
 stock and minute of history, whatever the number of snapshots), ordered per
-stock, and is handed to the chunk as one extra leading (or trailing) row.
+stock, and are handed to the chunk as extra leading (or trailing) rows.
 
 Exact repeated rows are collapsed before any of this (see
 :func:`collapse_copies`), so even a row repeated a huge number of times
@@ -37,6 +37,18 @@ def expand_copies(df: DataFrame, count_col: str = "n_copies", index_col: str = "
     return df.withColumn(index_col, F.explode(F.sequence(F.lit(1), F.col(count_col).cast("int"))))
 
 
+def separate_copies(df: DataFrame, most: int, count_col: str = "n_copies") -> DataFrame:
+    """Rows of their own for up to ``most`` copies of each row; the last of them stands for all further copies.
+
+    A row that looks ``most`` rows back then meets the same values as among all
+    copies, while no row is repeated more than ``most`` times.
+    """
+    rows = F.least(F.col(count_col), F.lit(most))
+    out = df.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), rows.cast("long"))))
+    left = F.when(F.col("_copy") == rows, F.col(count_col) - F.col("_copy") + 1).otherwise(F.lit(1))
+    return out.withColumn(count_col, left.cast("long")).drop("_copy")
+
+
 def minute_chunk(time_col: str = "trade_time") -> Column:
     """Chunk number of a raw ``HHMMSS`` time within its day; never decreases as time grows."""
     return F.floor(F.col(time_col) / F.lit(100)).cast("long")
@@ -53,22 +65,19 @@ def with_neighbor(
     part_col: str = "stock",
     day_col: str = "trading_day",
     time_col: str = "trade_time",
-    edge_source: DataFrame | None = None,
+    lag: int = 1,
 ) -> DataFrame:
-    """Attach the values of each row's previous (or next) row in its sequence.
+    """Attach the values of the row ``lag`` rows before (or after) each row in its sequence.
 
     A sequence is ``part_col``'s rows ordered by ``day_col`` and then by
     ``order_cols`` (which must start with ``time_col``). With
     ``across_days=False`` each day starts a new sequence. The new columns are
     ``prefix + v`` for each ``v`` in ``values``; they are NULL on a
-    sequence's first (for ``prev``) or last (for ``next``) row. Rows equal in
-    every order column are ordered arbitrarily among themselves.
-
-    ``edge_source`` may give the same rows before exact repeats were
-    collapsed (same columns, copies allowed); the per-minute edge table is
-    then built from it by a map-side aggregate, so the collapsed rows are not
-    computed a second time for it.
+    sequence's first (for ``prev``) or last (for ``next``) ``lag`` rows. Rows
+    equal in every order column are ordered arbitrarily among themselves.
     """
+    if lag < 1:
+        raise ValueError("lag must be at least 1")
     if direction not in ("prev", "next"):
         raise ValueError("direction must be 'prev' or 'next'")
     backward = direction == "prev"
@@ -78,23 +87,28 @@ def with_neighbor(
 
     rows = df.withColumn(CHUNK, minute_chunk(time_col))
     vals = F.struct(*[F.col(v) for v in values])
-    pick = F.max_by if backward else F.min_by
 
     def ordered(col: str) -> Column:
         return F.col(col).asc() if backward else F.col(col).desc()
 
-    # The last (or first) row of every chunk, and the one of the chunk before
-    # (or after) it in the same sequence. The per-chunk table holds one row
-    # per stock and minute of history, so its windows stay small.
-    src = rows if edge_source is None else edge_source.withColumn(CHUNK, minute_chunk(time_col))
-    edge = src.groupBy(*key).agg(pick(vals, F.struct(*[F.col(c) for c in within])).alias("_v"))
+    # The last (or first) rows of every chunk, farthest from the next chunk first, and those of
+    # the chunks before (or after) it in the same sequence. The per-chunk table holds one row per
+    # stock and minute of history, so its windows stay small.
+    if lag == 1:
+        pick = F.max_by if backward else F.min_by
+        edge = rows.groupBy(*key).agg(F.array(pick(vals, F.struct(*[F.col(c) for c in within]))).alias("_v"))
+    else:
+        from_edge = Window.partitionBy(*key).orderBy(*[F.col(c).desc() if backward else F.col(c).asc() for c in within])
+        near = rows.select(*key, vals.alias("_r"), F.row_number().over(from_edge).alias("_at")).where(F.col("_at") <= lag)
+        edge = near.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct((-F.col("_at")).alias("_at"), "_r")))["_r"].alias("_v"))
     seq = [part_col] if across_days else [part_col, day_col]
-    w_edge = Window.partitionBy(*seq).orderBy(ordered(day_col), ordered(CHUNK))
-    edge = edge.withColumn("_nv", F.lag("_v").over(w_edge))
+    w_edge = Window.partitionBy(*seq).orderBy(ordered(day_col), ordered(CHUNK)).rowsBetween(-lag, -1)
+    edge = edge.withColumn("_nv", F.flatten(F.collect_list("_v").over(w_edge)))
+    edge = edge.withColumn("_nv", F.when(F.size("_nv") > lag, F.slice("_nv", -lag, lag)).otherwise(F.col("_nv")))
 
-    # Hand each chunk its neighbour as an extra row that sorts before (or after) it.
-    ghosts = edge.where(F.col("_nv").isNotNull()).select(
-        *key, F.lit(1).alias(_GHOST), *[F.col("_nv")[v].alias(v) for v in values]
+    # Hand each chunk its neighbours as extra rows that sort before (or after) it.
+    ghosts = edge.select(*key, F.size("_nv").alias("_size"), F.posexplode("_nv").alias("_at", "_r")).select(
+        *key, (F.col("_size") - F.col("_at")).alias(_GHOST), *[F.col("_r")[v].alias(v) for v in values]
     )
     both = rows.withColumn(_GHOST, F.lit(0)).unionByName(ghosts, allowMissingColumns=True)
     if backward:
@@ -104,7 +118,7 @@ def with_neighbor(
         order = [F.col(_GHOST).asc()] + [F.col(c).asc() for c in within]
         shift = F.lead
     w = Window.partitionBy(*key).orderBy(*order)
-    out = both.select("*", *[shift(v).over(w).alias(prefix + v) for v in values])
+    out = both.select("*", *[shift(v, lag).over(w).alias(prefix + v) for v in values])
     return out.where(F.col(_GHOST) == 0).drop(_GHOST, CHUNK)
 
 

@@ -16,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.factors import all_finite, book_measures, change_factors, level_factors
+from ..functions.factors import EPS, all_finite, book_measures, change_factors, level_factors
 from ..functions.times import SESSIONS, session_bucket
-from ..operators.sequence import collapse_copies, expand_copies, with_neighbor
-from ..schema import CHANGE_FACTORS, EVENT_ORDER, FACTOR_NAMES, LEVEL_FACTORS
+from ..operators.sequence import collapse_copies, expand_copies, separate_copies, with_neighbor
+from ..schema import CHANGE_FACTORS, EVENT_ORDER, FACTOR_NAMES
 from ..sources.snapshots import prepare_snapshots
 
 PREV_VALUES = ["trade_time", "ap1", "mid", "depth_ratio"]
@@ -60,51 +60,60 @@ def distinct_snapshots(snapshots: DataFrame, keep_code: bool = False,
     return collapse_copies(cleaned_snapshots(snapshots, keep_code, day_range))
 
 
-def _with_prev_inputs(df: DataFrame, levels: int) -> DataFrame:
-    return df.withColumns(book_measures(levels, names=["mid", "depth_ratio"]))
-
-
 def with_previous(distinct: DataFrame, levels: int = 5, reset_daily: bool = False,
-                  order: list[str] | None = None, raw: DataFrame | None = None) -> DataFrame:
-    """Add ``mid``, ``depth_ratio`` and the previous row's ``prev_*`` values.
+                  order: list[str] | None = None, lag: int = 1, eps: float = EPS) -> DataFrame:
+    """Add ``mid``, ``depth_ratio`` and the values ``prev_*`` of the row ``lag`` rows earlier.
 
     The previous row is the stock's prior distinct row ordered by day, time,
     arrival time and then every numeric column; it crosses lunch and, unless
-    ``reset_daily``, days. A previous row at time 0 counts as none. ``raw``
-    may give the rows before copies were collapsed, for the edge table.
+    ``reset_daily``, days. A previous row at time 0 counts as none. With a
+    ``lag`` over 1 copies of a row are earlier rows too, so up to ``lag`` of
+    them become rows of their own.
     """
-    d = _with_prev_inputs(distinct, levels)
-    edges = None if raw is None else _with_prev_inputs(raw, levels)
-    out = with_neighbor(d, PREV_VALUES, order or EVENT_ORDER, direction="prev",
-                        across_days=not reset_daily, prefix="prev_", edge_source=edges)
+    if lag > 1:
+        distinct = separate_copies(distinct, lag)
+    d = distinct.withColumns(book_measures(levels, names=["mid", "depth_ratio"], eps=eps))
+    # The copy count never decides the order of distinct rows. With it, the per-minute table needs the
+    # same columns as the rows themselves, so Spark collapses the copies once for both, from one scan.
+    out = with_neighbor(d, PREV_VALUES, (order or EVENT_ORDER) + ["n_copies"], direction="prev",
+                        across_days=not reset_daily, prefix="prev_", lag=lag)
     absent = F.col("prev_trade_time").isNull() | (F.col("prev_trade_time") == 0)
     return out.withColumns({f"prev_{v}": F.when(~absent, F.col(f"prev_{v}")) for v in PREV_VALUES})
 
 
-def add_factors(rows: DataFrame, levels: int = 5, sessions: tuple[tuple[int, int], ...] = SESSIONS) -> DataFrame:
-    """Book measures, the 20 factors and the validity flags of each distinct row.
+def add_factors(rows: DataFrame, levels: int = 5, sessions: tuple[tuple[int, int], ...] = SESSIONS,
+                eps: float = EPS, factors: list[str] | None = None) -> DataFrame:
+    """Book measures, the chosen factors (all 20 by default) and the validity flags of each distinct row.
 
     ``valid_first``: the first copy's factors are all finite; ``valid_rest``:
     a later copy's are (its change factors are 0, so only the one-snapshot
-    factors matter).
+    factors matter). Only the chosen factors count.
     """
+    chosen = FACTOR_NAMES if factors is None else factors
+    level = [f for f in chosen if f not in CHANGE_FACTORS]
     rest = ["bid_depth", "ask_depth", "bid_notional", "ask_notional", "bid_wdepth", "ask_wdepth"]
-    out = rows.withColumns(book_measures(levels, names=rest))
-    out = out.withColumns({**level_factors(levels), **change_factors("prev_")})
+    out = rows.withColumns(book_measures(levels, names=rest, eps=eps))
+    exprs = level_factors(levels, eps) | (change_factors("prev_") if len(level) < len(chosen) else {})
+    out = out.withColumns({f: exprs[f] for f in chosen})
     return out.withColumns({
         "bucket_time": session_bucket("trade_time", sessions),
-        "valid_rest": all_finite(LEVEL_FACTORS),
-        "valid_first": all_finite(FACTOR_NAMES),
+        "valid_rest": all_finite(level),
+        "valid_first": all_finite(chosen),
     })
 
 
 def factor_rows(snapshots: DataFrame, levels: int = 5, reset_daily: bool = False,
                 day_range: tuple[int | None, int | None] | None = None,
-                keep_code: bool = False, sessions: tuple[tuple[int, int], ...] = SESSIONS) -> DataFrame:
-    """Distinct snapshot rows with their factors, before any averaging."""
-    raw = cleaned_snapshots(snapshots, keep_code=keep_code, day_range=day_range)
-    order = row_order(keep_code)
-    return add_factors(with_previous(collapse_copies(raw), levels, reset_daily, order=order, raw=raw), levels, sessions)
+                keep_code: bool = False, sessions: tuple[tuple[int, int], ...] = SESSIONS,
+                lag: int = 1, eps: float = EPS, factors: list[str] | None = None) -> DataFrame:
+    """Distinct snapshot rows with their factors, before any averaging.
+
+    ``lag`` is how many rows the change factors look back, ``eps`` the number
+    added to every denominator, and ``factors`` the choice of factors to compute.
+    """
+    distinct = distinct_snapshots(snapshots, keep_code=keep_code, day_range=day_range)
+    rows = with_previous(distinct, levels, reset_daily, order=row_order(keep_code), lag=lag, eps=eps)
+    return add_factors(rows, levels, sessions, eps, factors)
 
 
 def row_order(keep_code: bool = False) -> list[str]:
@@ -198,18 +207,20 @@ def merge_partials(*partials: DataFrame) -> DataFrame:
 
 
 def snapshot_factors(snapshots: DataFrame, levels: int = 5, reset_daily: bool = False,
-                     day_range: tuple[int | None, int | None] | None = None) -> DataFrame:
-    """Each snapshot (repeats kept) with its stock, bucket and 20 factors.
+                     day_range: tuple[int | None, int | None] | None = None,
+                     factors: list[str] | None = None, lag: int = 1, eps: float = EPS) -> DataFrame:
+    """Each snapshot (repeats kept) with its stock, bucket and the chosen factors, all 20 by default.
 
-    Rows with a non-finite factor are left out. Copies after the first of a
+    Rows with a non-finite factor among them are left out. Copies after the first of a
     repeated row take their twin as previous row, so their change factors are 0.
     """
-    rows = factor_rows(snapshots, levels, reset_daily, day_range, keep_code=True)
+    chosen = FACTOR_NAMES if factors is None else factors
+    rows = factor_rows(snapshots, levels, reset_daily, day_range, keep_code=True, lag=lag, eps=eps, factors=chosen)
     rows = expand_copies(rows)
     later = F.col("copy_no") > 1
-    rows = rows.withColumns({f: F.when(later, F.lit(0.0)).otherwise(F.col(f)) for f in CHANGE_FACTORS})
+    rows = rows.withColumns({f: F.when(later, F.lit(0.0)).otherwise(F.col(f)) for f in CHANGE_FACTORS if f in chosen})
     rows = rows.where(F.when(later, F.col("valid_rest")).otherwise(F.col("valid_first")))
-    return rows.select("stock", "code", "trading_day", "trade_time", "recv_ts", "bucket_time", *FACTOR_NAMES)
+    return rows.select("stock", "code", "trading_day", "trade_time", "recv_ts", "bucket_time", *chosen)
 
 
 def previous_rows(snapshots: DataFrame, reset_daily: bool = False) -> DataFrame:
@@ -219,8 +230,8 @@ def previous_rows(snapshots: DataFrame, reset_daily: bool = False) -> DataFrame:
     Of ``k`` equal rows the first follows the previous distinct row and each
     later copy follows its twin.
     """
-    raw = cleaned_snapshots(snapshots, keep_code=True)
-    rows = expand_copies(with_previous(collapse_copies(raw), reset_daily=reset_daily, order=row_order(True), raw=raw))
+    distinct = distinct_snapshots(snapshots, keep_code=True)
+    rows = expand_copies(with_previous(distinct, reset_daily=reset_daily, order=row_order(True)))
     later = F.col("copy_no") > 1
     own_ok = F.col("trade_time") != 0
     prev = {

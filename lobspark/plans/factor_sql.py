@@ -213,7 +213,7 @@ SELECT DISTINCT trading_day, bucket_time, lpad(CAST(trading_day % 10000 AS VARCH
   lpad(CAST(bucket_time AS VARCHAR), 6, '0') AS time_label
 FROM finite"""
 
-def _bucket_sql(t: str) -> str:
+def bucket_sql(t: str) -> str:
     s = (f"((CAST({t} AS BIGINT) // 10000) * 3600 + ((CAST({t} AS BIGINT) // 100) % 100) * 60"
          f" + CAST({t} AS BIGINT) % 100)")
     c = (f"CASE WHEN {s} < 32400 THEN 32400 WHEN {s} <= 41400 THEN {s} WHEN {s} < 46800 THEN 41400 "
@@ -254,8 +254,18 @@ def feed_series(clean_ctes: str) -> str:
     return _series(clean=clean_ctes, order_cols=["trading_day", "trade_time", "recv_time", "file_path", "line_no"])
 
 
+def feed_rows(clean_ctes: str) -> str:
+    """CTEs ending in ``finite``, the factor rows of parsed feed rows given as CTEs ending in ``clean``."""
+    return _factor_rows(clean=clean_ctes, order_cols=["trading_day", "trade_time", "recv_time", "file_path", "line_no"])
+
+
+def snapshot_series(where: str) -> str:
+    """The factor series of those snapshots that meet a condition."""
+    return _series(where=f"WHERE {where}")
+
+
 # Each distinct raw time with its clamped session bucket.
-SESSION_BUCKET_SQL = f"""SELECT trade_time, {_bucket_sql("trade_time")} AS bucket_time
+SESSION_BUCKET_SQL = f"""SELECT trade_time, {bucket_sql("trade_time")} AS bucket_time
 FROM (SELECT DISTINCT trade_time FROM book_snapshots)"""
 
 # Each distinct code spelling with the integer of its leading digits.

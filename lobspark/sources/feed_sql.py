@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from ..schema import FEED_NUMERIC, FEED_POS
 from ..plans import factor_sql
-from .feed import REQUIRED_FIELDS, USED_NUMBER_FIELDS
+from .feed import REQUIRED_FIELDS, USED_NUMBER_FIELDS, deeper_levels, level_position
 
-_SPLIT = """split AS (
+SPLIT = """split AS (
   SELECT file_path, line_no, line, t, string_split(t, ',') AS f
   FROM (SELECT *, CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS t
         FROM quote_lines)
@@ -52,24 +52,59 @@ FROM split WHERE ({_REASON}) IS NULL{extra}"""
 
 
 # One row per field of each non-blank line.
-CSV_FIELD_SPLIT_SQL = f"""WITH {_SPLIT}
+CSV_FIELDSPLIT_SQL = f"""WITH {SPLIT}
 SELECT file_path, line_no, CAST(i - 1 AS INTEGER) AS field_no, f[i] AS value
 FROM (SELECT *, generate_subscripts(f, 1) AS i FROM split WHERE t <> '')"""
 
 # Typed rows of the accepted lines.
-SNAPSHOT_PARSE_SQL = f"WITH {_SPLIT}\n{_parse(strict=False)}"
+SNAPSHOT_PARSE_SQL = f"WITH {SPLIT}\n{_parse(strict=False)}"
 # Typed rows of the accepted lines that also have every used field.
-SNAPSHOT_PARSE_STRICT_SQL = f"WITH {_SPLIT}\n{_parse(strict=True)}"
+SNAPSHOT_PARSE_STRICT_SQL = f"WITH {SPLIT}\n{_parse(strict=True)}"
+
+# The same as a subquery over the split lines, for statements that bring their own.
+PARSED_ROWS = _parse(strict=False)
 
 # The factor series of the accepted lines, a stock's rows ordered by day, time,
 # arrival-time text, file and line.
 FEED_FACTOR_SERIES_SQL = factor_sql.feed_series(
-    f"{_SPLIT},\nclean AS (SELECT code AS stock, * FROM ({_parse(strict=False)}))"
+    f"{SPLIT},\nclean AS (SELECT code AS stock, * FROM ({_parse(strict=False)}))"
 )
 # Rejected lines and the first reason that applies.
-MALFORMED_LINE_QUARANTINE_SQL = f"""WITH {_SPLIT}
+MALFORMED_LINE_QUARANTINE_SQL = f"""WITH {SPLIT}
 SELECT file_path, line_no, reason, line
 FROM (SELECT *, {_REASON} AS reason FROM split) WHERE reason IS NOT NULL"""
 
 # The daily files of the feed's factor series: per month-day, in day and time order.
 FEED_DAILY_FACTOR_FILES_SQL = factor_sql.daily_lines(FEED_FACTOR_SERIES_SQL)
+
+
+def _custom_series(first: int, last: int, lag: int, eps: str) -> str:
+    deeper = {c: level_position(c) for c in deeper_levels(10)}
+    weights = {i: "0.333333e0" if i == 3 else f"(1e0 / {i})" for i in range(1, 11)}
+    depth = {s: " + ".join(f"{s}v{i}::DOUBLE" for i in weights) for s in "ba"}
+    weighted = {s: " + ".join(f"{s}v{i}::DOUBLE * {w}" for i, w in weights.items()) for s in "ba"}
+    order = "OVER (PARTITION BY code ORDER BY trading_day, trade_time, recv_time, file_path, line_no)"
+    change = "CASE WHEN coalesce(p.trade_time, 0) = 0 THEN 0e0 ELSE {0} - p.{0} END"
+    source = f"WITH {SPLIT}\n{_parse(strict=False)}".replace("FROM quote_lines", "FROM archive_lines").replace(
+        "\nFROM split WHERE", "".join(f",\n  {_num(p)} AS {c}" for c, p in deeper.items()) + "\nFROM split WHERE")
+    return f"""WITH parsed AS ({source} AND NOT ({' OR '.join(f"coalesce({_bad(p)}, false)" for p in deeper.values())})),
+rows AS (
+  SELECT *, (ap1::DOUBLE + bp1::DOUBLE) / 2 AS mid, {depth['b']} AS bids, {depth['a']} AS asks,
+    {weighted['b']} AS near_bids, {weighted['a']} AS near_asks, bids / (asks + {eps}) AS ratio
+  FROM parsed WHERE trading_day BETWEEN {first} AND {last}
+),
+lagged AS (
+  SELECT *, lag(struct_pack(trade_time := trade_time, ap1 := ap1, mid := mid, ratio := ratio), {lag}) {order} AS p FROM rows
+)
+SELECT trading_day, {factor_sql.bucket_sql('trade_time')} AS bucket_time, count(*) AS n_rows,
+  avg((bids - asks) / (bids + asks + {eps})) AS alpha_5,
+  avg(ratio) AS alpha_9,
+  avg((near_bids - near_asks) / (near_bids + near_asks + {eps})) AS alpha_16,
+  avg({change.format('ap1')}) AS alpha_17,
+  avg({change.format('mid')}) AS alpha_18,
+  avg({change.format('ratio')}) AS alpha_19
+FROM lagged GROUP BY ALL"""
+
+
+# Six factors of the archived feed over ten levels, with a lag of 20 rows and epsilon 1.
+CUSTOM_FACTOR_SERIES_SQL = _custom_series(20240103, 20250106, 20, "1e0")

@@ -1,5 +1,6 @@
 """The factor job on hand-made books: every factor, the lag rules, buckets, day bounds and merging."""
 
+import datetime as dt
 import math
 import random
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lobspark.plans import factor_job as fj
 from lobspark.functions.times import session_bucket
+from lobspark.schema import LEVEL_FACTORS
 from snapshots import book, snapshot_rows
 
 R1 = dict(code="000001.SZ", trade_time=93000, t_bid_vol=6000, t_ask_vol=4000,
@@ -152,7 +154,7 @@ def test_non_finite_rows_leave_the_means_but_stay_previous_rows(spark):
     broken = factors.withColumn("alpha_5", F.when(F.col("trade_time") == 93003, F.lit(float("nan")))
                                 .otherwise(F.col("alpha_5")))
     broken = broken.withColumns({
-        "valid_first": fj.all_finite(fj.FACTOR_NAMES), "valid_rest": fj.all_finite(fj.LEVEL_FACTORS)})
+        "valid_first": fj.all_finite(fj.FACTOR_NAMES), "valid_rest": fj.all_finite(LEVEL_FACTORS)})
     series = {r["bucket_time"]: r for r in fj.series_from_rows(broken).collect()}
     assert 93003 not in series
     assert close(series[93006]["alpha_17"], 20)
@@ -203,3 +205,42 @@ def test_sessions_and_days_follow_their_parameters(spark):
     rows = snapshot_rows(spark, [dict(code="000001.SZ", trading_day=d, trade_time=t) for d, t in times])
     got = fj.factor_series(rows, day_range=(20250102, 20250107), sessions=((34200, 41400), (46800, 53820))).collect()
     assert sorted((r["trading_day"], r["bucket_time"]) for r in got) == [(20250102, 93000), (20250102, 113000), (20250103, 145700)]
+
+
+def test_snapshots_are_scanned_once(spark, tmp_path):
+    """The per-minute table of previous rows comes from the same scan and shuffle as the rows."""
+    snapshot_rows(spark, [{"trading_day": 20240102, "trade_time": 93000, "code": "1"}]).write.parquet(str(tmp_path / "s"))
+    series = fj.factor_series(spark.read.parquet(str(tmp_path / "s")))
+    assert series.count() == 1
+    series.collect()
+    plan = series._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
+@pytest.mark.parametrize("lag", [2, 5])
+def test_lag_counts_every_copy(spark, lag):
+    """Change factors ``lag`` rows back equal a plain lag over all copies, also around rows repeated more often than that."""
+    rng = random.Random(lag)
+    rows, want, seen = [], {}, {}
+    for i in range(60):
+        code, day, t = f"{rng.choice([1, 2])}.SZ", 20240102 + i // 30, 93000 + i % 30 * 40
+        price = rng.randrange(100, 200)
+        for _ in range(rng.choice([1, 1, 1, 3, 9])):
+            rows.append({"trading_day": day, "trade_time": t, "code": code, "recv_ts": dt.datetime(2024, 1, 2, 0, i), "ap1": price})
+            earlier = seen.setdefault(code, [])
+            want.setdefault((code, day, t), []).append(float(price - earlier[-lag]) if len(earlier) >= lag else 0.0)
+            earlier.append(price)
+    rng.shuffle(rows)
+    table = snapshot_rows(spark, rows)
+    got = {}
+    for r in fj.snapshot_factors(table, lag=lag, factors=["alpha_1", "alpha_17"]).collect():
+        got.setdefault((r["code"], r["trading_day"], r["trade_time"]), []).append(r["alpha_17"])
+    assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in want.items()}
+
+
+def test_epsilon_that_cancels_a_volume(spark):
+    """A denominator of exactly 0 makes the factor infinite, so the row is left out instead of failing the job."""
+    rows = [{"trading_day": 20240102, "trade_time": 93000, "code": c, **book({"bv": [b], "av": [a]})}
+            for c, b, a in (("1", 5, -1), ("2", 6, 2))]
+    got = fj.snapshot_factors(snapshot_rows(spark, rows), eps=1, factors=["alpha_5", "alpha_9"]).collect()
+    assert [(r["code"], r["alpha_5"], r["alpha_9"]) for r in got] == [("2", 4 / 9, 2.0)]

@@ -4,7 +4,9 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from lobspark.jobs import factor_job_from_csv
 from lobspark.plans.feed_job import feed_factor_series
 from lobspark.sources import feed
 
@@ -35,6 +37,8 @@ CASES = [
     ("20 fields", ",".join(GOOD.split(",")[:20]), 1000, False, None),
     ("59 fields", GOOD + ",1,2", 1000, True, None),
     ("junk in field 6", with_field(GOOD, 6, "x" * 2000), 1000, True, None),
+    ("CR after a number", with_field(GOOD, 17, "77\r"), None, False, "bad_number"),
+    ("CR after the day", with_field(GOOD, 0, "20240102\r"), None, False, "bad_day"),
     ("seven-digit day", with_field(GOOD, 0, "2024010"), None, False, "bad_day"),
 ]
 
@@ -93,6 +97,9 @@ def test_recursive_folder_read_and_factor_job(spark):
     series = {r["bucket_time"]: r for r in feed_factor_series(lines).collect()}
     assert sorted(series) == [93000, 93003]
     assert series[93003]["alpha_17"] == 20
+    once = {r["bucket_time"]: r for r in factor_job_from_csv(spark, root, factors=["alpha_1", "alpha_17"]).collect()}
+    assert (once[93003]["alpha_1"], once[93003]["alpha_17"]) == (series[93003]["alpha_1"], 20)
+    assert "alpha_17" not in factor_job_from_csv(spark, root, factors=["alpha_1"]).columns
 
 
 def test_deeper_levels_when_asked(spark):
@@ -102,6 +109,8 @@ def test_deeper_levels_when_asked(spark):
     row = feed.parse_lines(df, levels=10).first()
     assert (row["bp6"], row["bv6"], row["ap6"], row["av6"], row["av10"]) == (950, 600, 1060, 700, 0)
     assert "bp6" not in feed.parse_lines(df).columns
+    bad = df.withColumn("line", F.regexp_replace("line", ",950,", ",9.5,"))
+    assert feed.parse_lines(bad).count() == 1 and feed.parse_lines(bad, levels=10).count() == 0
 
 
 def test_ten_level_series_from_lines(spark):

@@ -29,14 +29,15 @@ def seq_df(spark):
 
 @pytest.mark.parametrize("direction", ["prev", "next"])
 @pytest.mark.parametrize("across_days", [True, False])
-def test_neighbor_matches_sorted_shift(seq_df, direction, across_days):
+@pytest.mark.parametrize("lag", [1, 4, 20])
+def test_neighbor_matches_sorted_shift(seq_df, direction, across_days, lag):
     order = ["trading_day", "trade_time", "seq"]
-    got = with_neighbor(seq_df, ["v", "seq"], order, direction=direction, across_days=across_days, prefix="n_")
+    got = with_neighbor(seq_df, ["v", "seq"], order, direction=direction, across_days=across_days, prefix="n_", lag=lag)
     got = {r["seq"]: r["n_seq"] for r in got.collect()}
     pdf = pd.DataFrame(_sequence_rows(), columns=["stock", "trading_day", "trade_time", "seq", "v"])
     keys = ["stock"] if across_days else ["stock", "trading_day"]
     pdf = pdf.sort_values(keys + order)
-    shifted = pdf.groupby(keys)["seq"].shift(1 if direction == "prev" else -1)
+    shifted = pdf.groupby(keys)["seq"].shift(lag if direction == "prev" else -lag)
     want = {s: (None if pd.isna(x) else int(x)) for s, x in zip(pdf["seq"], shifted)}
     assert got == want
 

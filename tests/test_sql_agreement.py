@@ -11,10 +11,18 @@ import pytest
 
 from frames import assert_same_rows
 from lobspark import jobs
-from lobspark.plans import book_state_sql, cross_section_sql, factor_sql, factor_views_sql, reports_sql
+from lobspark.plans import (
+    book_state_sql,
+    cross_section_sql,
+    factor_sql,
+    factor_views_sql,
+    nightly_sql,
+    reports_sql,
+    restatement_sql,
+)
 from lobspark.sources import feed_sql
 
-TABLES = ["book_snapshots", "quote_lines", "instruments", "index_members", "exchange_calendar"]
+TABLES = ["book_snapshots", "quote_lines", "archive_lines", "instruments", "index_members", "exchange_calendar"]
 
 CASES = {
     "factor_series": factor_sql.FACTOR_SERIES_SQL,
@@ -26,6 +34,9 @@ CASES = {
     "session_bucket": factor_sql.SESSION_BUCKET_SQL,
     "snapshot_parse": feed_sql.SNAPSHOT_PARSE_SQL,
     "malformed_line_quarantine": feed_sql.MALFORMED_LINE_QUARANTINE_SQL,
+    "factor_job_custom_parameters": feed_sql.CUSTOM_FACTOR_SERIES_SQL,
+    "nightly_index_factor_run": nightly_sql.NIGHTLY_INDEX_FACTOR_RUN_SQL,
+    "late_data_restatement": restatement_sql.LATE_DATA_RESTATEMENT_SQL,
     "data_quality_summary": reports_sql.DATA_QUALITY_SUMMARY_SQL,
     "late_arrival_report": reports_sql.LATE_ARRIVAL_REPORT_SQL,
     "index_membership_asof": reports_sql.INDEX_MEMBERSHIP_ASOF_SQL,
