@@ -16,6 +16,7 @@ from .functions.codes import stock_number
 from .functions.factors import book_measures as measure_exprs
 from .functions.times import mmdd_label, session_bucket as bucket_expr, time_label
 from .plans import (
+    acceptance,
     book_state,
     cross_section,
     curated,
@@ -24,8 +25,12 @@ from .plans import (
     grid,
     incremental,
     nightly,
+    prediction,
+    regimes,
     reports,
     restatement,
+    trading,
+    versions,
 )
 from .plans import factor_job as fj
 from .plans.feed_job import feed_factor_series
@@ -261,6 +266,13 @@ def daily_files_day_overwrite(spark: SparkSession, folder: str, second_run_from:
     return daily_files.read_daily_files(spark, out)
 
 
+def daily_files_two_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily files of the archive's factor series, read back; equal month-days of two years share a file."""
+    out = scratch_path(spark, "daily-files")
+    daily_files.write_daily_files(feed_factor_series(read_table(spark, folder, "archive_lines")), out)
+    return daily_files.read_daily_files(spark, out)
+
+
 def incremental_factor_update(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the snapshots one trading day at a time to a stored partial table, then reapply one day.
 
@@ -502,3 +514,50 @@ def factor_pca(spark: SparkSession, folder: str) -> DataFrame:
 def return_ridge_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, ridge coefficients of the next mid change on six standardized book factors."""
     return factor_stats.ridge_coefficients(read_snapshots(spark, folder))
+
+
+def factor_run_acceptance(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the factor run agrees with the file-by-file run it replaces, per day and factor of the archive."""
+    return acceptance.accept_feed_run(read_table(spark, folder, "archive_lines"))
+
+
+def snapshot_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each stock's book at each time, with the period in which it was the latest known."""
+    return versions.version_history(read_snapshots(spark, folder))
+
+
+# ------------------------------------------------------------------ trading and prediction
+
+def trade_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade bars per stock, day and minute from last prices and running totals."""
+    return trading.trade_minute_bars(read_snapshots(spark, folder))
+
+
+def round_trip_cost_by_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stock, day and order amount, the mean cost of buying and at once selling."""
+    return trading.round_trip_cost(read_snapshots(spark, folder))
+
+
+def order_flow_price_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stock and day, how far the mid moves per unit of net order flow."""
+    return trading.order_flow_impact(read_snapshots(spark, folder))
+
+
+def imbalance_long_short_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily return of buying the stocks with the highest book imbalance and selling the lowest."""
+    return trading.imbalance_backtest(read_snapshots(spark, folder))
+
+
+def multi_factor_stock_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """All stocks ranked per day by their factors, each weighted by how well it predicted on earlier days."""
+    return prediction.rank_stocks(read_snapshots(spark, folder), read_table(spark, folder, "exchange_calendar"))
+
+
+def direction_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients and test accuracy of a logistic model of the next mid change's direction."""
+    return prediction.direction_model(read_snapshots(spark, folder))
+
+
+def volatility_regime_hmm(spark: SparkSession, folder: str) -> DataFrame:
+    """The market's calm or turbulent regime at every bucket, from a hidden-state model."""
+    return regimes.volatility_regimes(read_snapshots(spark, folder))

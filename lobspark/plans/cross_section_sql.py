@@ -122,8 +122,8 @@ _GRID = """grid AS (
 
 
 def _asof(cols: str) -> str:
-    from .factor_sql import _clean_rows, _measures
-    return f"""WITH {_GRID}, {_clean_rows(5)}, {_measures(5)},
+    from .factor_sql import clean_rows, _measures
+    return f"""WITH {_GRID}, {clean_rows()}, {_measures(5)},
 last_at AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY stock, trading_day, trade_time

@@ -20,14 +20,15 @@ def _weight(i: int) -> str:
     return "0.333333e0" if i == 3 else f"(1e0 / {i})"
 
 
-def _clean_rows(levels: int) -> str:
+def clean_rows(where: str = "true") -> str:
+    """A CTE ``clean``: snapshots that meet a condition on the table, with ``stock`` and missing numbers as 0."""
     nums = ",\n    ".join(f"COALESCE({c}, 0) AS {c}" for c in NUMERIC_COLS)
     return f"""clean AS (
   SELECT
     COALESCE(TRY_CAST(NULLIF(regexp_extract(code, '^([0-9]+)', 1), '') AS INTEGER), 0) AS stock,
     code, trading_day, trade_time, recv_ts,
     {nums}
-  FROM book_snapshots
+  FROM book_snapshots WHERE {where}
 )"""
 
 
@@ -63,7 +64,7 @@ def _order(partition: str, cols: list[str] | None = None) -> str:
 def _factor_rows(levels: int = 5, partition: str = "stock", where: str = "",
                  clean: str | None = None, order_cols: list[str] | None = None) -> str:
     order = _order(partition, order_cols)
-    return f"""WITH {clean or _clean_rows(levels)},
+    return f"""WITH {clean or clean_rows()},
 {_measures(levels)},
 lagged AS (
   SELECT *,
@@ -148,7 +149,7 @@ FROM finite"""
 
 def _previous(partition: str) -> str:
     order = _order(partition)
-    return f"""WITH {_clean_rows(5)},
+    return f"""WITH {clean_rows()},
 {_measures(5)},
 lagged AS (
   SELECT stock, code, trading_day, trade_time, recv_ts,
@@ -172,7 +173,7 @@ PREVIOUS_SNAPSHOT_SQL = _previous("stock")
 PREVIOUS_SNAPSHOT_DAILY_SQL = _previous("stock, trading_day")
 
 # Per snapshot, the shared book measures over levels 1-5.
-BOOK_MEASURES_SQL = f"""WITH {_clean_rows(5)},
+BOOK_MEASURES_SQL = f"""WITH {clean_rows()},
 {_measures(5)}
 SELECT stock, code, trading_day, trade_time, recv_ts, bid_depth, ask_depth, bid_notional,
   ask_notional, mid, bid_wdepth, ask_wdepth, depth_ratio

@@ -108,3 +108,6 @@ FROM lagged GROUP BY ALL"""
 
 # Six factors of the archived feed over ten levels, with a lag of 20 rows and epsilon 1.
 CUSTOM_FACTOR_SERIES_SQL = _custom_series(20240103, 20250106, 20, "1e0")
+
+# The daily files' data lines of the archive's factor series.
+ARCHIVE_DAILY_FILES_SQL = FEED_DAILY_FACTOR_FILES_SQL.replace("FROM quote_lines", "FROM archive_lines")

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from ..plans.book_state_sql import ONE_SIDED_EPISODES_SQL
-from ..plans.factor_sql import _clean_rows, _series
+from ..plans.factor_sql import clean_rows, _series
 from ..plans.reports_sql import EVENT_TIME_OK, EVENT_TS
 
 # The factor series of rows that have an event time and arrived at most 600 s after it.
 STREAMING_LATE_DROP_MEANS_SQL = _series(
     where=f"WHERE {EVENT_TIME_OK} AND (epoch_us(recv_ts) - epoch_us({EVENT_TS})) / 1e6 <= 600")
 
-_EVENTS = f"""{_clean_rows(5)},
+_EVENTS = f"""{clean_rows()},
 ev AS (SELECT *, {EVENT_TS} AS event_ts FROM clean WHERE {EVENT_TIME_OK})"""
 
 # Per stock and one-minute event-time window: rows, mean spread and relative spread.

@@ -39,3 +39,10 @@ def snapshot_rows(spark, rows: list[dict]):
         vals += [r.get(c, 0) for c in NUMERIC_COLS]
         out.append(tuple(vals))
     return spark.createDataFrame(out, SCHEMA)
+
+
+def feed_line(day, time, code, ask):
+    """A feed line (made up for the test) with one price and nothing else."""
+    fields = ["0"] * 57
+    fields[0], fields[1], fields[2], fields[4], fields[19] = str(day), str(time), f"{day}{time}000", code, str(ask)
+    return ",".join(fields)

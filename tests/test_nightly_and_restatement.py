@@ -3,21 +3,13 @@
 import datetime as dt
 import os
 
-import pytest
-
 from lobspark.plans.nightly import run_index_job
 from lobspark.plans.restatement import restate_late_data
 from lobspark.sources.daily_files import read_daily_files
+from snapshots import feed_line as line
 from snapshots import snapshot_rows
 
 
-def line(day, time, code, ask):
-    """A feed line (made up for the test) with one price and nothing else."""
-    fields = ["0"] * 57
-    fields[0], fields[1], fields[2], fields[4], fields[19] = str(day), str(time), f"{day}{time}000", code, str(ask)
-    return ",".join(fields)
-
-
 def night(spark):
     files = {
         "a.csv": ["TradingDay,TradeTime", line(20250102, 93000, "000001.SZ", 100), line(20250102, 93003, " 000001.sz ", 700),

@@ -19,6 +19,8 @@ from lobspark.plans import (
     nightly_sql,
     reports_sql,
     restatement_sql,
+    trading_sql,
+    versions_sql,
 )
 from lobspark.sources import feed_sql
 
@@ -37,6 +39,12 @@ CASES = {
     "factor_job_custom_parameters": feed_sql.CUSTOM_FACTOR_SERIES_SQL,
     "nightly_index_factor_run": nightly_sql.NIGHTLY_INDEX_FACTOR_RUN_SQL,
     "late_data_restatement": restatement_sql.LATE_DATA_RESTATEMENT_SQL,
+    "factor_run_acceptance": versions_sql.RUN_ACCEPTANCE_SQL,
+    "snapshot_version_history": versions_sql.VERSION_HISTORY_SQL,
+    "trade_minute_bars": trading_sql.TRADE_MINUTE_BARS_SQL,
+    "round_trip_cost_by_size": trading_sql.ROUND_TRIP_COST_SQL,
+    "order_flow_price_impact": trading_sql.ORDER_FLOW_PRICE_IMPACT_SQL,
+    "imbalance_long_short_backtest": trading_sql.IMBALANCE_BACKTEST_SQL,
     "data_quality_summary": reports_sql.DATA_QUALITY_SUMMARY_SQL,
     "late_arrival_report": reports_sql.LATE_ARRIVAL_REPORT_SQL,
     "index_membership_asof": reports_sql.INDEX_MEMBERSHIP_ASOF_SQL,
