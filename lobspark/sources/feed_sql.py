@@ -52,7 +52,7 @@ FROM split WHERE ({_REASON}) IS NULL{extra}"""
 
 
 # One row per field of each non-blank line.
-CSV_FIELDSPLIT_SQL = f"""WITH {SPLIT}
+CSV_FIELD_SPLIT_SQL = f"""WITH {SPLIT}
 SELECT file_path, line_no, CAST(i - 1 AS INTEGER) AS field_no, f[i] AS value
 FROM (SELECT *, generate_subscripts(f, 1) AS i FROM split WHERE t <> '')"""
 
