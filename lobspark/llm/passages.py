@@ -29,7 +29,7 @@ ANCHOR = 64
 #: Bytes covered by one suffix array.
 BLOCK = 500_000
 #: Different segments of one anchor that a task compares at a time.
-TOGETHER = 250
+TOGETHER = 20_000
 
 
 def suffix_array(data: np.ndarray) -> list[int]:
