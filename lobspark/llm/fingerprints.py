@@ -104,7 +104,9 @@ def edited_fingerprints(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     away = F.struct(guest[F.col("doc_id")].alias("block"), F.lit(1).alias("guest"))
     placed = (texts.select("doc_id", "text", F.explode(F.when(F.array_contains(F.map_keys(guest), F.col("doc_id")), F.array(home, away))
                                                        .otherwise(F.array(home))).alias("at"))
-              .select("at.block", "at.guest", "doc_id", "text"))
+              .select("at.block", "at.guest", "doc_id", "text")
+              # Never null, but stated, so that both uses of the texts below have one plan and share one shuffle.
+              .where("block IS NOT NULL"))
     in_order = Window.partitionBy("block").orderBy("guest", "doc_id")
     keys = ["block", "guest", "doc_id"]
     edited = F.expr("concat(left(text, length(text) - length(text) div 4), left(following, int(length(text) div 4)))")
