@@ -14,7 +14,7 @@ marked AS (
   SELECT *, hash({', '.join(NUMERIC_COLS)}) AS h, lag(h) OVER {_ORDER} AS p FROM clean WHERE stock <> 0
 ),
 numbered AS (
-  SELECT *, count(*) FILTER (p IS NULL OR p <> h) OVER {_ORDER.rstrip(')')} ROWS UNBOUNDED PRECEDING) AS version_no FROM marked
+  SELECT *, count(*) FILTER (p IS NULL OR p <> h) OVER {_ORDER} AS version_no FROM marked
 ),
 versions AS (
   SELECT stock, trading_day, trade_time, version_no, min(recv_ts) AS known_from, count(*) AS n_rows,

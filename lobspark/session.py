@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_collectors: list[list[str]] = []
+
 
 def get_session(master: str | None = None, app_name: str = "lobspark", **conf: str) -> SparkSession:
     """Return the active session, or build one with settings suited to the jobs.
@@ -56,6 +61,26 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def written_tables(paths: list[str]) -> Iterator[None]:
+    """Adds the path of every table that :func:`materialize` writes inside the block to ``paths``."""
+    _collectors.append(paths)
+    try:
+        yield
+    finally:
+        _collectors.remove(paths)
+
+
+def drop_tables(spark: SparkSession, paths: list[str]) -> None:
+    """Delete tables listed by :func:`written_tables` and let Spark free the shuffle files of plans that are gone."""
+    for path in paths:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    paths.clear()
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as a Parquet table under the shared checkpoint folder and continue from it.
 
@@ -66,5 +91,7 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     and stays columnar and compressed.
     """
     path = scratch_path(df.sparkSession, name)
+    for paths in _collectors:
+        paths.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
