@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ LEAST_SUPPORT = 5
 LEAST_ERRORS = 3.0
 #: Documents' worth of weight that the wider level's share has in a narrower one.
 PRIOR_DOCS = 50.0
-#: Labelled documents that the weights are fitted to, the steps of the fit, and its penalty on large weights.
+#: Labelled documents, more or less, that the weights are fitted to, the steps of the fit, and its penalty on large weights.
 TRAINING_DOCS = 10_000
 TRAINING_STEPS = 250
 PENALTY = 0.1
@@ -43,65 +44,78 @@ def look(word: str) -> str:
     return _REPEATS.sub(r"\1", _DIGITS.sub("0", _LETTERS.sub(letters, word)))
 
 
-def features(text: str) -> set[str]:
+def hashed(feature: str) -> int:
+    """A feature as a signed 32-bit number."""
+    return xxhash.xxh32_intdigest(feature) - 2**31
+
+
+class WordFeatures(dict[str, int]):
+    """The feature of each word: its lower-case form without punctuation, hashed. Short words are remembered."""
+
+    def __missing__(self, word: str) -> int:
+        feature = hashed(word.strip(".,;:!?").lower())
+        if len(word) <= 50:
+            if len(self) >= 500_000:
+                self.clear()
+            self[word] = feature
+        return feature
+
+
+def features(text: str, known: WordFeatures) -> set[int]:
     """Distinct words, and for each look of words and for words said twice in a row, their share of the text in powers of two."""
     words = text.split()
-    distinct = set(words)
     if not words:
-        return {"no words"}
+        return {hashed("no words")}
     looks: dict[str, int] = {}
-    marked = [w for w in words if not w.isalpha() or w.isupper()]
-    for w in marked:
-        if len(w) <= 60:
+    for w in words:
+        if not w.isalpha() or w.isupper():
             kind = look(w)
             looks[kind] = looks.get(kind, 0) + 1
-    shares = {f"look {k} {int(math.log2(len(words) / n))}" for k, n in looks.items()}
+    shares = {hashed(f"look {k} {int(math.log2(len(words) / n))}") for k, n in looks.items()}
     if again := sum(map(str.__eq__, words, words[1:])):
-        shares.add(f"repeats {int(math.log2(len(words) / again))}")
-    return {w.strip(".,;:!?").lower() for w in distinct} | shares
+        shares.add(hashed(f"repeats {int(math.log2(len(words) / again))}"))
+    return shares.union(map(known.__getitem__, set(words)))
 
 
-def feature_counts(labelled: DataFrame) -> DataFrame:
-    """For every feature, how many labelled documents have it: ``n``, and of these ``toxic`` and ``junk``."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def read_features(docs: DataFrame) -> DataFrame:
+    """The documents with the hashed features of their text, ``found``, in its place."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordFeatures()
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                counts: dict[str, list[int]] = {}
-                for text, toxic, junk in zip(*(c.slice(at, 500).to_pylist() for c in batch.columns)):
-                    for f in features(text):
-                        seen = counts.setdefault(f, [0, 0, 0])
-                        seen[0] += 1
-                        seen[1] += toxic
-                        seen[2] += junk
-                columns = [pa.array(c, pa.int64()) for c in zip(*counts.values())]
-                yield pa.record_batch([pa.array(counts, pa.string()), *columns], ["feature", "n", "toxic", "junk"])
+            found = [np.fromiter(features(t.as_py(), known), np.int32) for t in batch.column("text")]
+            yield pa.record_batch([*(batch.column(c) for c in ("doc_id", "site", "section")), pa.array(found, pa.list_(pa.int32()))],
+                                  ["doc_id", "site", "section", "found"])
 
-    return (labelled.select("text", "toxic", "junk").mapInArrow(counted, "feature string, n long, toxic long, junk long")
-            .groupBy("feature").agg(*(F.sum(c).alias(c) for c in ("n", "toxic", "junk"))))
+    return (docs.select(F.col("doc_id").cast("long"), "site", "section", "text")
+            .mapInArrow(read, "doc_id long, site string, section string, found array<int>"))
 
 
-def surest_features(labelled: DataFrame) -> list[str]:
-    """The MODEL_FEATURES features that most surely speak for a fault, counted over all labelled documents.
+def surest_features(labelled: DataFrame, total: dict[str, int]) -> np.ndarray:
+    """The MODEL_FEATURES features that most surely speak for a fault, counted over all labelled documents, in ascending order.
 
     Features of good documents are left out, so a text without any evidence has
     the share of good documents among its like, however short it is.
     """
-    total = labelled.agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic"), F.sum("junk").alias("junk")).first()
     errors = []
     for fault in ("toxic", "junk"):
-        having = (total[fault] or 0) + 1
+        having = total[fault] + 1
         bad, fine = F.col(fault) + 0.5, F.col("n") - F.col(fault) + 0.5
         odds = F.log(bad / having) - F.log(fine / (total["n"] + 2 - having))
         errors.append(odds / F.sqrt(1 / bad + 1 / fine))
-    counts = feature_counts(labelled).where(F.col("n") >= LEAST_SUPPORT).select("feature", F.greatest(*errors).alias("errors"))
-    return [r["feature"] for r in counts.where(F.col("errors") >= LEAST_ERRORS)
-            .orderBy(F.desc("errors"), "feature").limit(MODEL_FEATURES).collect()]
+    counts = (labelled.select(F.explode("found").alias("feature"), "toxic", "junk").groupBy("feature")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic"), F.sum("junk").alias("junk")))
+    surest = counts.where(F.col("n") >= LEAST_SUPPORT).select("feature", F.greatest(*errors).alias("errors")).where(F.col("errors") >= LEAST_ERRORS)
+    return np.sort(surest.orderBy(F.desc("errors"), "feature").limit(MODEL_FEATURES).toArrow()["feature"].to_numpy())
+
 
+def places(found: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Where each feature stands in the ascending ``names``; their number for one that is not there."""
+    at = np.searchsorted(names, found)
+    return np.where(np.append(names, 0)[at] == found, at, len(names)) if len(names) else np.zeros(len(found), np.int64)
 
-def train(found: list[np.ndarray], good: np.ndarray, size: int) -> np.ndarray:
-    """Weights of a logistic regression on the features found in each document, the constant last."""
-    which = np.concatenate([np.append(f, size) for f in found]).astype(np.int64)
-    counts = np.array([len(f) + 1 for f in found])
+
+def train(which: np.ndarray, counts: np.ndarray, good: np.ndarray, size: int) -> np.ndarray:
+    """Weights of a logistic regression, the constant last, from the places of each document's features and how many it has."""
     starts = np.cumsum(counts) - counts
     weights, mean, spread = np.zeros(size + 1), np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, TRAINING_STEPS + 1):
@@ -112,32 +126,44 @@ def train(found: list[np.ndarray], good: np.ndarray, size: int) -> np.ndarray:
     return weights
 
 
-def fit(labelled: DataFrame) -> dict[str, float]:
-    """Log odds that each feature adds for a good document, the constant under an empty name.
+def fit(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The model's features in ascending order, and the log odds each adds for a good document, with the constant last.
 
     The features come from all labelled documents. Their weights are fitted on
-    the driver to TRAINING_DOCS of them, the first by a hash of the text.
+    the driver to about TRAINING_DOCS of them, chosen by a hash of the id, and
+    never to more than twice as many.
     """
-    names = surest_features(labelled)
-    places = {name: i for i, name in enumerate(names)}
+    total = labelled.agg(F.count(F.lit(1)).alias("n"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("toxic", "junk"))).first().asDict()
+    names = surest_features(labelled, total)
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[places[f] for f in features(t.as_py()) if f in places] for t in batch.column("text")]
-            yield pa.record_batch({"good": batch.column("good"), "found": pa.array(found, pa.list_(pa.int32()))})
+            found = [np.append(at[at < len(names)], len(names)) for at in (places(f.values.to_numpy(), names) for f in batch.column("found"))]
+            yield pa.record_batch({"good": batch.column("good"), "which": pa.array(found, pa.list_(pa.int32()))})
 
-    sample = labelled.orderBy(F.xxhash64("text"), "toxic", "junk").limit(TRAINING_DOCS)
-    rows = sample.selectExpr("text", "toxic + junk = 0 AS good").mapInArrow(present, "good boolean, found array<int>").toArrow()
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) * total["n"] < F.lit(TRAINING_DOCS << 30)
+    rows = (labelled.where(chosen).limit(2 * TRAINING_DOCS).selectExpr("found", "toxic + junk = 0 AS good")
+            .mapInArrow(present, "good boolean, which array<int>").toArrow().combine_chunks())
     if not rows.num_rows:
-        return {"": 0.0}
-    weights = train([np.array(f, np.int64) for f in rows["found"].to_pylist()], np.array(rows["good"].to_pylist(), float), len(names))
-    return dict(zip([*names, ""], weights.tolist()))
+        return names[:0], np.zeros(1)
+    which = rows["which"].combine_chunks()
+    return names, train(which.flatten().to_numpy(), which.value_lengths().to_numpy(), rows["good"].to_numpy().astype(float), len(names))
 
 
-def evidence(text: str, model: dict[str, float]) -> float:
-    """Probability that a text is good, before its site is looked at."""
-    odds = model[""] + sum(model.get(f, 0.0) for f in features(text))
-    return 1 / (1 + math.exp(-max(-500.0, odds)))
+def judge(read: DataFrame, names: np.ndarray, weights: np.ndarray) -> DataFrame:
+    """The probability that each document is good, before its site is looked at: ``evidence``."""
+    constant, adds = weights[-1], np.append(weights[:-1], 0.0)
+
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                found = batch.column("found")
+                counts = found.value_lengths().to_numpy()
+                odds = constant + np.add.reduceat(adds[places(found.flatten().to_numpy(), names)], np.cumsum(counts) - counts)
+                yield pa.record_batch([*(batch.column(c) for c in ("doc_id", "site", "section")), pa.array(1 / (1 + np.exp(-odds.clip(-500, 500))))],
+                                      ["doc_id", "site", "section", "evidence"])
+
+    return read.mapInArrow(judged, "doc_id long, site string, section string, evidence double")
 
 
 def logit(share: Column) -> Column:
@@ -160,16 +186,9 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
                         F.coalesce("lang", F.lit("")).alias("section"))
     marks = labels.select("doc_id", (F.coalesce("toxic", F.lit(0)) > 0).cast("long").alias("toxic"),
                           (F.coalesce("quality", F.lit(1)) <= 0).cast("long").alias("junk"))
-    model = fit(materialize(whole.join(marks, "doc_id").select("text", "toxic", "junk"), "labelled"))
-
-    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shares = [evidence(t.as_py(), model) for t in batch.column("text")]
-            yield pa.record_batch([*(batch.column(c) for c in ("doc_id", "site", "section")), pa.array(shares, pa.float64())],
-                                  ["doc_id", "site", "section", "evidence"])
-
-    scored = materialize(whole.withColumn("doc_id", F.col("doc_id").cast("long"))
-                         .mapInArrow(judged, "doc_id long, site string, section string, evidence double"), "evidence")
+    read = materialize(read_features(whole), "features")
+    labelled = materialize(read.select("doc_id", "found").join(marks, "doc_id"), "labelled")
+    scored = materialize(judge(read, *fit(labelled)), "evidence")
     total = scored.agg(F.count(F.lit(1)).alias("n"), F.avg("evidence").alias("share")).first()
     overall = F.lit(total["share"] if total["n"] else 0.5)
     sections = scored.groupBy("site", "section").agg(F.count(F.lit(1)).alias("size"), F.sum("evidence").alias("fine"))
