@@ -125,3 +125,24 @@ def test_later_parts_keep_instructions_and_dialogue(spark):
     assert got[2].text.startswith("<|system|>be kind<|end|>\n<|system|>be brief<|end|>\n<|user bob|>t190.<|end|>\n")
     learned = [got[p].text[a:b] for p in range(3) for a, b in zip(got[p].starts, got[p].ends)]
     assert learned == [f"{t}<|end|>" for _, role, t in rows if role == "ann"]
+
+
+def test_views_grow_with_the_turns(spark):
+    # Made-up chat turns: everyone speaks four times in a row, after an instruction of their own.
+    def views(n):
+        rows = [(1, i, "system" if i % 5 == 0 else f"s{i // 5}", f"t{i}.") for i in range(n)]
+        return perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+
+    few, many = views(500), views(1000)
+    assert (len(few), len(many)) == (100, 200)
+    assert sum(len(r.text) for r in many) < 2.3 * sum(len(r.text) for r in few)
+    opening = "".join(f"<|system|>t{i}.<|end|>\n" for i in range(850, 895, 5))
+    assert all(r.text.startswith(opening + "<|user s178|>t891.") for r in many if r.part == 9)
+
+
+def test_views_of_odd_conversations(spark):
+    # Made-up chat turns, with columns named like the operator's own.
+    rows = [(1, 0, "ann", "x" * 300_000, 5, "a"), (1, None, None, None, 5, "b"), (2, 1, "system", "s", 5, "c")]
+    odd = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, part long, conv string")
+    assert {(r.speaker, r.n_turns, len(r.text) > 300_000) for r in perspectives(odd).collect()} == {("ann", 2, True), ("unknown", 2, True)}
+    assert perspectives(odd.limit(0)).count() == 0
