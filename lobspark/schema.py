@@ -36,6 +36,8 @@ def level_cols(levels: int = MAX_LEVELS) -> list[str]:
 NUMERIC_COLS = HEADER_NUMERIC + level_cols(MAX_LEVELS)
 KEY_COLS = ["trading_day", "trade_time", "recv_ts", "mic", "code"]
 SNAPSHOT_COLS = KEY_COLS + NUMERIC_COLS
+# The same columns with their types, for tables that may hold no file yet.
+SNAPSHOT_TYPES = ", ".join(["trading_day int, trade_time int, recv_ts timestamp_ntz, mic string, code string", *(f"{c} long" for c in NUMERIC_COLS)])
 
 # Order of "the stock's previous row": day, time, arrival, then every numeric
 # column in table order as the final tie-break.
