@@ -54,21 +54,22 @@ def group_median(df: DataFrame, group_cols: list[str], value_col: str, weight_co
 
 
 def centered_moments(df: DataFrame, group_cols: list[str], cols: list[str], pairs: list[tuple[str, str]],
-                     weight_col: str) -> DataFrame:
+                     weight_col: str, few: bool = False) -> DataFrame:
     """Per group: ``n`` (total weight), and weighted centered sums for Pearson correlations.
 
     Two passes keep the sums exact enough for any scale: the weighted means
     per group come first and are joined back, then ``ss_<c>`` (squares) and
     ``sp_<a>_<b>`` (cross products) are summed around them. ``ss_<c>`` is
     exactly 0 for a column that is constant in the group (checked with its
-    least and greatest value, not through rounding).
+    least and greatest value, not through rounding). With ``few`` groups, such
+    as one a day, their means are sent to every task, and no row is moved.
     """
     w = F.col(weight_col)
     means = df.groupBy(*group_cols).agg(
         F.sum(w).alias("n"), *[(F.sum(w * F.col(c)) / F.sum(w)).alias(f"_m_{c}") for c in cols],
         *[(F.min(c) == F.max(c)).alias(f"_const_{c}") for c in cols],
     )
-    joined = df.join(means, group_cols)
+    joined = df.join(F.broadcast(means) if few else means, group_cols)
     dev = {c: F.col(c) - F.col(f"_m_{c}") for c in cols}
     return joined.groupBy(*group_cols).agg(
         F.first("n").alias("n"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.times import hhmmss_to_seconds, in_continuous_session
 from ..operators.sequence import collapse_copies, with_neighbor, with_running_totals
 from ..schema import EVENT_ORDER, NUMERIC_COLS, level_cols
-from ..sources.snapshots import prepare_snapshots
+from ..sources.snapshots import prepare_snapshots, snapshots_by_minute
 
 KEYS = ["stock", "trading_day"]
 
@@ -76,7 +76,7 @@ def opening_auction_state(snapshots: DataFrame) -> DataFrame:
 
 def realized_variance(snapshots: DataFrame) -> DataFrame:
     """Sum of squared log mid returns between consecutive quoted continuous-session rows."""
-    rows = _quoted_continuous(prepare_snapshots(snapshots)).drop("code")
+    rows = _quoted_continuous(prepare_snapshots(snapshots_by_minute(snapshots))).drop("code")
     distinct = collapse_copies(rows).withColumn("mid", _mid())
     paired = with_neighbor(distinct, ["mid"], EVENT_ORDER, direction="prev", across_days=False)
     r2 = F.coalesce(F.pow(F.log(F.col("mid") / F.col("prev_mid")), 2), F.lit(0.0))
@@ -160,7 +160,7 @@ def one_sided_episodes(snapshots: DataFrame) -> DataFrame:
     chunked running-total operator; the final numbering only sees one row
     per episode.
     """
-    rows = prepare_snapshots(snapshots).drop("code")
+    rows = prepare_snapshots(snapshots_by_minute(snapshots)).drop("code")
     distinct = collapse_copies(rows).withColumn("side", _side())
     n = F.col("n_copies")
     counted = with_running_totals(distinct, {

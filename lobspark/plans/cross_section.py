@@ -26,13 +26,15 @@ from ..operators.ranks import centered_moments, group_median, pearson, value_ran
 from ..operators.sequence import with_neighbor
 from ..schema import CHANGE_FACTORS, EVENT_ORDER, FACTOR_NAMES
 from ..session import materialize
-from .factor_job import factor_rows, row_order
+from .factor_job import factor_rows
+
+#: Parts of a day's values of one factor that are ranked apart.
+RANK_PARTS = 32
+
 
 def rows_with_next(snapshots: DataFrame) -> DataFrame:
     """Distinct factor rows (code kept) with ``next_mid``, the mid of the stock's next distinct row that day."""
-    rows = factor_rows(snapshots, keep_code=True)
-    return with_neighbor(rows, ["mid"], row_order(keep_code=True), direction="next", across_days=False,
-                         prefix="next_")
+    return factor_rows(snapshots, keep_code=True, with_next=True)
 
 
 def copy_classes(rows: DataFrame, with_forward: bool = True) -> DataFrame:
@@ -118,7 +120,7 @@ def factor_decile_returns(snapshots: DataFrame, n_groups: int = 10) -> DataFrame
         F.array_sort(F.collect_list(F.struct("lo", "decile"))).alias("_bounds")
     )
     v = F.col("alpha_5")
-    tagged = weighted.join(per_day, "trading_day").withColumn(
+    tagged = weighted.join(F.broadcast(per_day), "trading_day").withColumn(
         "decile", F.element_at(F.filter("_bounds", lambda b: b["lo"] <= v), -1)["decile"]
     )
     w = F.col("w")
@@ -159,7 +161,7 @@ def widest_spread(snapshots: DataFrame, k: int = 10, min_rows: int = 20) -> Data
 
 def factor_autocorrelation(snapshots: DataFrame, col: str = "alpha_5") -> DataFrame:
     """Per stock and day, the lag-one autocorrelation of ``col`` over consecutive snapshots."""
-    rows = factor_rows(snapshots)
+    rows = factor_rows(snapshots, factors=[col])
     rows = with_neighbor(rows, [col], EVENT_ORDER, direction="prev", across_days=False, prefix="p_")
     k = F.col("n_copies")
     pairs = F.array(
@@ -181,7 +183,7 @@ def factor_correlations(snapshots: DataFrame) -> DataFrame:
     weighted = materialize(copy_classes(factor_rows(snapshots), with_forward=False)
                            .select("trading_day", "w", *FACTOR_NAMES))
     pairs = list(combinations(FACTOR_NAMES, 2))
-    mom = centered_moments(weighted, ["trading_day"], FACTOR_NAMES, pairs, "w")
+    mom = centered_moments(weighted, ["trading_day"], FACTOR_NAMES, pairs, "w", few=True)
     items = F.array(*[
         F.struct(F.lit(a).alias("factor_a"), F.lit(b).alias("factor_b"),
                  pearson(F.col(f"sp_{a}_{b}"), F.col(f"ss_{a}"), F.col(f"ss_{b}")).alias("corr"))
@@ -194,31 +196,39 @@ def factor_correlations(snapshots: DataFrame) -> DataFrame:
 def factor_rank_ic(snapshots: DataFrame) -> DataFrame:
     """Per day and factor, the rank correlation of the factor with the next mid change (ties share mean ranks).
 
-    Mean ranks average exactly (n + 1) / 2, so they are centered exactly and
-    one aggregate of their products gives the correlation.
+    Each factor's values of a day are cut into RANK_PARTS parts of about equal
+    size. A part ranks its own values, and only its sums are put behind those of
+    the parts before it, so every value is moved once and none is looked up again.
     """
     weighted = materialize(copy_classes(rows_with_next(snapshots)).where(F.col("fwd_mid_change").isNotNull())
                            .select("trading_day", "w", "fwd_mid_change", *FACTOR_NAMES))
     centered = F.col("below") + (F.col("w") + 1) / 2 - (F.col("n") + 1) / 2
-    yr = value_ranks(weighted, ["trading_day"], "fwd_mid_change", "w").select(
-        "trading_day", "fwd_mid_change", centered.alias("ry"))
-    # Rows alike in factor value and change rank are one row before the factor's ranks are looked up.
-    long = weighted.join(yr, ["trading_day", "fwd_mid_change"]).select("trading_day", "w", "ry", F.explode(F.array(*[
-        F.struct(F.lit(f).alias("factor"), F.col(f).alias("x")) for f in FACTOR_NAMES
-    ])).alias("_f")).groupBy("trading_day", "_f.factor", "_f.x", "ry").agg(F.sum("w").alias("w"))
-    long = materialize(long)
-    xr = value_ranks(long, ["trading_day", "factor"], "x", "w").select(
-        "trading_day", "factor", "x", centered.alias("rx"))
-    ranked = long.join(xr, ["trading_day", "factor", "x"])
-    w = F.col("w")
-    mom = ranked.groupBy("trading_day", "factor").agg(
-        F.sum(w).alias("n"),
-        F.sum(w * F.col("rx") * F.col("ry")).alias("sxy"),
-        F.sum(w * F.col("rx") * F.col("rx")).alias("sxx"),
-        F.sum(w * F.col("ry") * F.col("ry")).alias("syy"),
-    )
+    # Few changes differ; as a stored table Spark knows how few, and leaves the snapshots where they are.
+    yr = materialize(value_ranks(weighted, ["trading_day"], "fwd_mid_change", "w")
+                     .select("trading_day", "fwd_mid_change", centered.alias("ry"), F.col("w").alias("ny"), "n"), "change-ranks")
+    cuts = [i / RANK_PARTS for i in range(1, RANK_PARTS)]
+    bounds = weighted.groupBy("trading_day").agg(*[F.percentile_approx(f, cuts, 1000).alias(f"_b_{f}") for f in FACTOR_NAMES])
+    rows = weighted.join(F.broadcast(bounds), "trading_day").join(yr, ["trading_day", "fwd_mid_change"])
+    keys = ["trading_day", "factor", "part"]
+    long = rows.select("trading_day", "w", (F.col("w") * F.col("ry")).alias("wy"), F.inline(F.array(*[
+        F.struct(F.lit(i).alias("factor"), F.expr(f"size(filter(_b_{f}, b -> b < {f}))").alias("part"), F.col(f).alias("x"))
+        for i, f in enumerate(FACTOR_NAMES)])))
+    values = long.repartition(*keys).groupBy(*keys, "x").agg(F.sum("w").alias("w"), F.sum("wy").alias("wy"))
+    smaller = Window.partitionBy(*keys).orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
+    rank, w = F.coalesce(F.sum("w").over(smaller), F.lit(0)) + (F.col("w") + 1) / 2, F.col("w")
+    parts = values.withColumn("r", rank).groupBy(*keys).agg(
+        F.sum("w").alias("w"), F.sum("wy").alias("wy"), F.sum(F.col("wy") * F.col("r")).alias("wyr"),
+        F.sum(w * F.col("r")).alias("wr"), F.sum(w * F.col("r") * F.col("r")).alias("wrr"))
+    days = yr.groupBy("trading_day").agg(F.first("n").alias("n"), F.sum(F.col("ny") * F.col("ry") * F.col("ry")).alias("syy"))
+    before = Window.partitionBy("trading_day", "factor").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("w").over(before), F.lit(0)) - (F.col("n") + 1) / 2
+    mom = parts.join(F.broadcast(days), "trading_day").withColumn("c", shift).groupBy("trading_day", "factor").agg(
+        F.first("n").alias("n"), F.first("syy").alias("syy"), F.sum(F.col("wyr") + F.col("c") * F.col("wy")).alias("sxy"),
+        F.sum(F.col("wrr") + 2 * F.col("c") * F.col("wr") + F.col("c") * F.col("c") * w).alias("sxx"))
+    # A factor with one value has rank sums of exactly 0.
     ic = F.when(F.col("n") >= 3, pearson(F.col("sxy"), F.col("sxx"), F.col("syy")))
-    return mom.select("trading_day", "factor", F.col("n").cast("long").alias("n"), ic.alias("ic"))
+    names = F.array(*[F.lit(f) for f in FACTOR_NAMES])
+    return mom.select("trading_day", F.get(names, F.col("factor")).alias("factor"), F.col("n").cast("long").alias("n"), ic.alias("ic"))
 
 
 def robust_outliers(snapshots: DataFrame, k: float = 10.0) -> DataFrame:

@@ -1,9 +1,10 @@
 """The factor job: snapshots to per-snapshot factors to cross-sectional means.
 
-Plan shape: the snapshot scan is collapsed to distinct rows with a copy count
-(map-side combined), each distinct row gets its previous row through the
-chunked neighbour operator, the 20 factors are plain column expressions, and
-the means are a partial/final hash aggregate over (trading_day, bucket_time).
+Plan shape: one shuffle brings the snapshots of each stock and minute together.
+There they are collapsed to distinct rows with a copy count, each distinct row
+gets its previous row through the chunked neighbour operator, the 20 factors
+are plain column expressions, and the means are a partial/final hash aggregate
+over (trading_day, bucket_time).
 
 Repeated rows are never expanded on the way to a mean: of ``k`` equal rows the
 first has the previous distinct row as its predecessor and the other ``k-1``
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 
 from ..functions.factors import EPS, all_finite, book_measures, change_factors, level_factors
 from ..functions.times import SESSIONS, session_bucket
-from ..operators.sequence import collapse_copies, expand_copies, separate_copies, with_neighbor
+from ..operators.sequence import Neighbor, collapse_copies, expand_copies, separate_copies, with_neighbors
 from ..schema import CHANGE_FACTORS, EVENT_ORDER, FACTOR_NAMES
-from ..sources.snapshots import prepare_snapshots
+from ..sources.snapshots import prepare_snapshots, snapshots_by_minute
 
 PREV_VALUES = ["trade_time", "ap1", "mid", "depth_ratio"]
 # The inclusive day range of twelve-bit day keys, 2014-01-01 to 2025-01-04, for runs that bound days.
@@ -57,26 +58,28 @@ def distinct_snapshots(snapshots: DataFrame, keep_code: bool = False,
     Without ``keep_code`` rows that differ only in the code's spelling (same
     stock) collapse too; they are interchangeable for every factor.
     """
-    return collapse_copies(cleaned_snapshots(snapshots, keep_code, day_range))
+    return collapse_copies(cleaned_snapshots(snapshots_by_minute(snapshots), keep_code, day_range))
 
 
 def with_previous(distinct: DataFrame, levels: int = 5, reset_daily: bool = False,
-                  order: list[str] | None = None, lag: int = 1, eps: float = EPS) -> DataFrame:
+                  order: list[str] | None = None, lag: int = 1, eps: float = EPS, with_next: bool = False) -> DataFrame:
     """Add ``mid``, ``depth_ratio`` and the values ``prev_*`` of the row ``lag`` rows earlier.
 
     The previous row is the stock's prior distinct row ordered by day, time,
     arrival time and then every numeric column; it crosses lunch and, unless
     ``reset_daily``, days. A previous row at time 0 counts as none. With a
     ``lag`` over 1 copies of a row are earlier rows too, so up to ``lag`` of
-    them become rows of their own.
+    them become rows of their own. ``with_next`` adds ``next_mid``, the mid of the
+    stock's next distinct row of the day.
     """
     if lag > 1:
         distinct = separate_copies(distinct, lag)
     d = distinct.withColumns(book_measures(levels, names=["mid", "depth_ratio"], eps=eps))
-    # The copy count never decides the order of distinct rows. With it, the per-minute table needs the
-    # same columns as the rows themselves, so Spark collapses the copies once for both, from one scan.
-    out = with_neighbor(d, PREV_VALUES, (order or EVENT_ORDER) + ["n_copies"], direction="prev",
-                        across_days=not reset_daily, prefix="prev_", lag=lag)
+    wanted = [Neighbor(PREV_VALUES, "prev_", across_days=not reset_daily, lag=lag)]
+    if with_next:
+        wanted.append(Neighbor(["mid"], "next_", "next", across_days=False))
+    # The copy count never decides the order of distinct rows. With separated copies it orders them.
+    out = with_neighbors(d, (order or EVENT_ORDER) + ["n_copies"], wanted)
     absent = F.col("prev_trade_time").isNull() | (F.col("prev_trade_time") == 0)
     return out.withColumns({f"prev_{v}": F.when(~absent, F.col(f"prev_{v}")) for v in PREV_VALUES})
 
@@ -105,14 +108,19 @@ def add_factors(rows: DataFrame, levels: int = 5, sessions: tuple[tuple[int, int
 def factor_rows(snapshots: DataFrame, levels: int = 5, reset_daily: bool = False,
                 day_range: tuple[int | None, int | None] | None = None,
                 keep_code: bool = False, sessions: tuple[tuple[int, int], ...] = SESSIONS,
-                lag: int = 1, eps: float = EPS, factors: list[str] | None = None) -> DataFrame:
+                lag: int = 1, eps: float = EPS, factors: list[str] | None = None, with_next: bool = False) -> DataFrame:
     """Distinct snapshot rows with their factors, before any averaging.
 
     ``lag`` is how many rows the change factors look back, ``eps`` the number
     added to every denominator, and ``factors`` the choice of factors to compute.
+    ``with_next`` adds ``next_mid``, the mid of the stock's next distinct row of the day.
+    Without a change factor or ``with_next`` no other rows are looked up, and the
+    rows stay in their minutes (see :func:`..operators.sequence.by_minute`).
     """
     distinct = distinct_snapshots(snapshots, keep_code=keep_code, day_range=day_range)
-    rows = with_previous(distinct, levels, reset_daily, order=row_order(keep_code), lag=lag, eps=eps)
+    if factors is not None and not with_next and not set(factors) & set(CHANGE_FACTORS):
+        return add_factors(distinct.withColumns(book_measures(levels, names=["mid", "depth_ratio"], eps=eps)), levels, sessions, eps, factors)
+    rows = with_previous(distinct, levels, reset_daily, order=row_order(keep_code), lag=lag, eps=eps, with_next=with_next)
     return add_factors(rows, levels, sessions, eps, factors)
 
 

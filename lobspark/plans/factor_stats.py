@@ -46,7 +46,7 @@ def factor_pca(snapshots: DataFrame) -> DataFrame:
     """
     series = factor_series(snapshots).withColumn("_w", F.lit(1).cast("long"))
     pairs = list(combinations(FACTOR_NAMES, 2))
-    mom = centered_moments(series, ["trading_day"], FACTOR_NAMES, pairs, "_w").where(F.col("n") >= 2)
+    mom = centered_moments(series, ["trading_day"], FACTOR_NAMES, pairs, "_w", few=True).where(F.col("n") >= 2)
     mom = mom.select("trading_day", "n", *[f"ss_{f}" for f in FACTOR_NAMES],
                      *[f"sp_{a}_{b}" for a, b in pairs])
 
@@ -85,7 +85,7 @@ def ridge_coefficients(snapshots: DataFrame, features: list[str] | None = None,
                            .select("trading_day", "w", y, *features))
     cols = features + [y]
     pairs = list(combinations(cols, 2))
-    mom = centered_moments(weighted, ["trading_day"], cols, pairs, "w")
+    mom = centered_moments(weighted, ["trading_day"], cols, pairs, "w", few=True)
     mom = mom.select("trading_day", "n", F.col(f"_m_{y}").alias("_mean_y"),
                      *[f"ss_{c}" for c in cols], *[f"sp_{a}_{b}" for a, b in pairs])
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schema import EVENT_ORDER, FACTOR_NAMES
-from ..operators.sequence import collapse_copies
+from ..operators.sequence import by_minute, collapse_copies
 from .factor_job import add_factors, cleaned_snapshots, means_from_sums, weighted_sums, with_previous
 
 PARTIALS = "partials"
@@ -62,7 +62,7 @@ def apply_day(spark: SparkSession, snapshots: DataFrame, day: int, state: str, l
             F.max_by(F.struct(*cols), F.col("trading_day")).alias("_r")
         ).select("_r.*").withColumn(_SEED, F.lit(True))
         marked = marked.unionByName(seeds.select(*marked.columns))
-    factors = add_factors(with_previous(collapse_copies(marked), levels), levels)
+    factors = add_factors(with_previous(collapse_copies(by_minute(marked)), levels), levels)
     sums = weighted_sums(factors.where(~F.col(_SEED)), ["trading_day", "bucket_time"])
     _write_day(sums.select("trading_day", "bucket_time", "n", *[f"sum_{f}" for f in FACTOR_NAMES]),
                os.path.join(state, PARTIALS), day)

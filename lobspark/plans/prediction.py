@@ -104,7 +104,7 @@ def direction_model(snapshots: DataFrame, last_training_day: int = 20250106, fea
     weighted = copy_classes(rows_with_next(snapshots)).where("fwd_mid_change <> 0")
     rows = materialize(weighted.select((F.col("trading_day") <= last_training_day).alias("train"), "w",
                                        (F.col("fwd_mid_change") > 0).cast("double").alias("label"), *features), "direction-rows")
-    spread = centered_moments(rows.where("train"), ["train"], features, [], "w").first()
+    spread = centered_moments(rows.where("train"), ["train"], features, [], "w", few=True).first()
     coef: dict[str, float | None] = dict.fromkeys([*features, "intercept", "test_accuracy"])
     if spread is not None:
         live = [f for f in features if spread[f"ss_{f}"] > 0]

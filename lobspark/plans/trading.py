@@ -15,7 +15,7 @@ from ..functions.factors import EPS
 from ..functions.times import in_continuous_session
 from ..operators.sequence import collapse_copies, with_neighbor
 from ..schema import EVENT_ORDER, level_cols
-from ..sources.snapshots import prepare_snapshots
+from ..sources.snapshots import prepare_snapshots, snapshots_by_minute
 from .book_state import KEYS, order_key
 
 #: Price units in one currency unit.
@@ -68,7 +68,7 @@ def order_flow_impact(snapshots: DataFrame) -> DataFrame:
     r2 also with a constant move. An exact repeat adds no flow and no move.
     """
     best = ["bp1", "bv1", "ap1", "av1"]
-    distinct = collapse_copies(_quoted(_listed(prepare_snapshots(snapshots).drop("code"))))
+    distinct = collapse_copies(_quoted(_listed(prepare_snapshots(snapshots_by_minute(snapshots)).drop("code"))))
     rows = with_neighbor(distinct, best, EVENT_ORDER, across_days=False, prefix="p_")
     flow = " ".join([
         "CASE WHEN bp1 >= p_bp1 THEN bv1 ELSE 0 END - CASE WHEN bp1 <= p_bp1 THEN p_bv1 ELSE 0 END",

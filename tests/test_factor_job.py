@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from lobspark.plans import book_state, cross_section
 from lobspark.plans import factor_job as fj
 from lobspark.functions.times import session_bucket
 from lobspark.schema import LEVEL_FACTORS
@@ -244,3 +245,18 @@ def test_epsilon_that_cancels_a_volume(spark):
             for c, b, a in (("1", 5, -1), ("2", 6, 2))]
     got = fj.snapshot_factors(snapshot_rows(spark, rows), eps=1, factors=["alpha_5", "alpha_9"]).collect()
     assert [(r["code"], r["alpha_5"], r["alpha_9"]) for r in got] == [("2", 4 / 9, 2.0)]
+
+
+def _wide_shuffles(node):
+    own = node.nodeName() == "Exchange" and node.output().length() > 50
+    return own + sum(_wide_shuffles(node.children().apply(i)) for i in range(node.children().length()))
+
+
+def test_whole_rows_are_moved_once(spark):
+    rows = snapshot_rows(spark, [dict(code="000001.SZ", trading_day=20240102, trade_time=t, ap1=1010, bp1=1000) for t in (93000, 93003)])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for job in (fj.factor_series, cross_section.forward_mid_return, book_state.realized_variance, book_state.one_sided_episodes):
+            assert _wide_shuffles(job(rows)._jdf.queryExecution().executedPlan()) == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
