@@ -135,9 +135,18 @@ def test_views_grow_with_the_turns(spark):
 
     few, many = views(500), views(1000)
     assert (len(few), len(many)) == (100, 200)
-    assert sum(len(r.text) for r in many) < 2.3 * sum(len(r.text) for r in few)
-    opening = "".join(f"<|system|>t{i}.<|end|>\n" for i in range(850, 895, 5))
-    assert all(r.text.startswith(opening + "<|user s178|>t891.") for r in many if r.part == 9)
+    opening = {p: "".join(f"<|system|>t{i}.<|end|>\n" for i in range(0, 100 * p - 10, 5)) for p in range(10)}
+    assert all(r.text.startswith(opening[r.part]) for r in many)
+    assert sum(len(r.text) - len(opening[r.part]) for r in many) < 2.3 * sum(len(r.text) - len(opening[r.part]) for r in few)
+    assert all(r.text.startswith(opening[9] + "<|system|>t890.<|end|>\n<|user s178|>t891.") for r in many if r.part == 9)
+
+
+def test_all_instructions_hold_in_later_parts(spark):
+    # Made-up chat turns: fifteen instructions, one of them given twice, then two people talking.
+    rows = [*((1, i, "system", f"rule {i % 14}.") for i in range(15)), *((1, i, "ann" if i % 2 else "bob", f"t{i}.") for i in range(15, 250))]
+    got = perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).where("part > 0").collect()
+    rules = "".join(f"<|system|>rule {i}.<|end|>\n" for i in range(14))
+    assert len(got) == 4 and all(r.text.startswith(rules + "<|") and r.text.count("<|system|>") == 14 for r in got)
 
 
 def test_views_of_odd_conversations(spark):
