@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from lobspark.llm import language_model as lm
 
@@ -44,3 +45,13 @@ def test_contexts():
     kinds = np.array([3, 40, 41, 5, 42])
     skip = lm.OWN + 1
     assert lm.contexts(kinds).tolist() == [63 * skip + lm.OWN, 3 * skip + lm.OWN, 40 * skip + 3, 41 * skip + 3, 5 * skip + 3]
+
+
+def test_texts_split_together():
+    texts = [t or "" for t in ODD_TEXTS] + [" a\x0bB\x0cc\x1f \r\n\tÄ\x85\u2003d ", "\n", "x"]
+    words, at, starts = lm.tokens(pa.array(texts))
+    found = [[words[i] for i in part] for part in np.split(at, starts[1:])]
+    assert found == [[*t.encode().lower().split(), b""] for t in texts]
+    kinds = np.random.default_rng(1).integers(0, lm.CLASSES, len(at))
+    alone = [lm.contexts(part) for part in np.split(kinds, starts[1:])]
+    assert lm.contexts(kinds, starts).tolist() == np.concatenate(alone).tolist()
