@@ -48,6 +48,7 @@ def test_contexts():
 
 
 def test_texts_split_together():
+    # Made-up text with all kinds of spaces.
     texts = [t or "" for t in ODD_TEXTS] + [" a\x0bB\x0cc\x1f \r\n\tÄ\x85\u2003d ", "\n", "x"]
     words, at, starts = lm.tokens(pa.array(texts))
     found = [[words[i] for i in part] for part in np.split(at, starts[1:])]
