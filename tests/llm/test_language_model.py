@@ -1,4 +1,4 @@
-"""Base scores against a direct count, and held-out gain and normalisation of the class model."""
+"""Base scores against a direct count, and held-out gain, word order and normalisation of the class model."""
 
 import math
 import random
@@ -43,8 +43,31 @@ def test_rare_words_are_joined(make_docs, monkeypatch):
 
 def test_contexts():
     kinds = np.array([3, 40, 41, 5, 42])
-    skip = lm.OWN + 1
-    assert lm.contexts(kinds).tolist() == [63 * skip + lm.OWN, 3 * skip + lm.OWN, 40 * skip + 3, 41 * skip + 3, 5 * skip + 3]
+    skip, start = lm.SKIPPED, lm.SKIPPED - 1
+    # Words 40 and 41 are told apart right before a word, and share kinds 24 to 30 further back.
+    assert lm.contexts(kinds).tolist() == [(lm.PREVIOUS - 1) * skip + start, 3 * skip + start, 40 * skip + 3, 41 * skip + 24 + 40 % 7, 5 * skip + 24 + 41 % 7]
+
+
+def test_word_pairs_are_learned(make_docs):
+    # Made-up words with one ending; each first word is always followed by the same second one.
+    rng = random.Random(5)
+    pairs = [(f"a{i}nen", f"b{i}nen") for i in range(300)]
+    texts = [" ".join(w for p in rng.choices(pairs, k=40) for w in p) for _ in range(200)]
+    swapped = [" ".join(w for a, b in zip(ws[::2], ws[3::2] + ws[1:2]) for w in (a, b)) for ws in map(str.split, texts)]
+    out = [i for i in range(200) if zlib.crc32(str(i).encode()) % 7 == 2]
+    right = {r.doc_id: r for r in lm.score_texts(make_docs(texts)).collect()}
+    wrong = {r.doc_id: r for r in lm.score_texts(make_docs([swapped[i] if i in out else t for i, t in enumerate(texts)])).collect()}
+    for i in out:
+        assert math.isclose(right[i].base_score, wrong[i].base_score)
+        assert right[i].score > wrong[i].score + 20
+
+
+def test_probabilities_sum_to_one():
+    rng = np.random.default_rng(2)
+    weights = np.stack([lm.fit(rng.poisson(0.05, lm.COUNTS).astype(float)) for _ in range(2)])[np.arange(lm.CLASSES + 1) % 2]
+    places = np.arange(lm.CLASSES**2)
+    for context in (0, 777, lm.PAIRS - 1):
+        assert math.isclose((10 ** lm.Model(weights).chances(np.full(len(places), context), places)).sum(), 1, rel_tol=1e-9)
 
 
 def test_texts_split_together():
