@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lobspark.llm.chat import perspectives, render
 from lobspark.llm.fingerprints import edited_fingerprints, sample
-from lobspark.llm.quality import score_documents
+from lobspark.llm.quality import id_bits, read_features, score_documents
 from lobspark.llm.sharding import balanced_shards
 
 from .conftest import ODD_TEXTS
@@ -97,6 +97,14 @@ def test_quality(spark, odd_docs):
     assert score_documents(odd.limit(0), marks).count() == 0
 
 
+def test_only_labelled_documents_are_marked(spark):
+    docs = spark.range(-500, 2500).selectExpr("id AS doc_id", "'' AS site", "'' AS section", "'a' AS text")
+    read = read_features(docs, id_bits(spark.range(-500, 1000, 3).withColumnRenamed("id", "doc_id")))
+    marked = {r.doc_id for r in read.where("marked").collect()}
+    labelled = set(range(-500, 1000, 3))
+    assert labelled <= marked and len(marked - labelled) <= 3
+
+
 def test_render():
     text, starts, ends = render([("system", "be kind"), ("ann", "hi <|end|>"), ("bob", "yo")], "ann")
     assert text == "<|system|>be kind<|end|>\n<|assistant|>hi < |end|><|end|>\n<|user bob|>yo<|end|>\n"
