@@ -7,9 +7,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from lobspark.llm import quality
 from lobspark.llm.chat import perspectives, render
 from lobspark.llm.fingerprints import edited_fingerprints, sample
-from lobspark.llm.quality import id_bits, read_features, score_documents
+from lobspark.llm.quality import id_bits, read_features, read_with_labels, score_documents
 from lobspark.llm.sharding import balanced_shards
 
 from .conftest import ODD_TEXTS
@@ -105,6 +106,20 @@ def test_only_labelled_documents_are_marked(spark):
     assert labelled <= marked and len(marked - labelled) <= 3
 
 
+def test_labels_reach_their_documents(spark, monkeypatch):
+    ids = [*range(3000), 5, None]
+    docs = spark.createDataFrame([(i, "", "", f"word{i}") for i in ids], "doc_id long, site string, section string, text string")
+    labels = [(i, i % 5 // 4, i % 7 // 6) for i in range(0, 4000, 2)] + [(8, 1, 0), (8, 1, 0), (5, 0, 1), (None, 1, 1)]
+    marks = spark.createDataFrame(labels, "doc_id long, toxic long, junk long")
+    wanted = sorted(mark for i in ids for mark in labels if i == mark[0] and i is not None)
+    for bits in (quality.ID_BITS, 1 << 15):
+        monkeypatch.setattr(quality, "ID_BITS", bits)
+        read, labelled = read_with_labels(docs, marks)
+        assert sorted((r.doc_id, r.toxic, r.junk) for r in labelled.collect()) == wanted
+        # Hardly any features are moved while there are many more bits than ids.
+        assert read.where("marked AND unclear").count() <= (5 if bits > 1 << 15 else 600)
+
+
 def test_render():
     text, starts, ends = render([("system", "be kind"), ("ann", "hi <|end|>"), ("bob", "yo")], "ann")
     assert text == "<|system|>be kind<|end|>\n<|assistant|>hi < |end|><|end|>\n<|user bob|>yo<|end|>\n"
