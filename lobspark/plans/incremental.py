@@ -58,9 +58,11 @@ def apply_day(spark: SparkSession, snapshots: DataFrame, day: int, state: str, l
     last_path = os.path.join(state, LAST_ROWS)
     if _exists(spark, last_path):
         stored = spark.read.parquet(last_path).where((F.col("trading_day") < day) & F.col("stock").isNotNull())
+        # The group's stock is known not to be null. One out of the struct is not, and Spark would then check the seeds
+        # for one of the two uses of the day's rows only, and read and move all rows once for each.
         seeds = stored.groupBy("stock").agg(
-            F.max_by(F.struct(*cols), F.col("trading_day")).alias("_r")
-        ).select("_r.*").withColumn(_SEED, F.lit(True))
+            F.max_by(F.struct(*EVENT_ORDER), F.col("trading_day")).alias("_r")
+        ).select("stock", "_r.*").withColumn(_SEED, F.lit(True))
         marked = marked.unionByName(seeds.select(*marked.columns))
     factors = add_factors(with_previous(collapse_copies(by_minute(marked)), levels), levels)
     sums = weighted_sums(factors.where(~F.col(_SEED)), ["trading_day", "bucket_time"])

@@ -27,3 +27,25 @@ def test_days_applied_in_turn_equal_the_whole_series(spark):
     for k in want:
         for c in want[k].asDict():
             assert abs(got[k][c] - want[k][c]) <= 1e-9 * max(1.0, abs(want[k][c])), (k, c)
+
+
+def test_a_days_rows_are_read_and_moved_once(spark, monkeypatch):
+    rows = [dict(code=c, trading_day=day, trade_time=93000 + i, ap1=1010 + i, bp1=1000, bv1=100, av1=200)
+            for c in ("000001.SZ", "000002.SZ") for day in (20240102, 20240103) for i in range(3)]
+    path = os.path.join(tempfile.mkdtemp(prefix="incr-"), "rows")
+    snapshot_rows(spark, rows).write.parquet(path)
+    state = os.path.join(os.path.dirname(path), "state")
+    plans, write = [], incremental._write_day
+
+    def seen(df, *where):
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0])
+        write(df, *where)
+
+    monkeypatch.setattr(incremental, "_write_day", seen)
+    for day in (20240102, 20240103):
+        incremental.apply_day(spark, spark.read.parquet(path), day, state)
+    # For each day there is a plan for the sums and one for the last rows.
+    assert "ReusedExchange" in plans[0] and "ReusedExchange" in plans[2]
+    wide = [x for x in plans[2].split("\n") if "REPARTITION_BY_COL" in x and "ReusedExchange" not in x]
+    assert len(wide) == 1
