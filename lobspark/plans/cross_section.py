@@ -193,15 +193,18 @@ def factor_correlations(snapshots: DataFrame) -> DataFrame:
     return out.select("trading_day", "_i.factor_a", "_i.factor_b", "n", "_i.corr")
 
 
-def factor_rank_ic(snapshots: DataFrame) -> DataFrame:
+def factor_rank_ic(snapshots: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Per day and factor, the rank correlation of the factor with the next mid change (ties share mean ranks).
 
     Each factor's values of a day are cut into RANK_PARTS parts of about equal
     size. A part ranks its own values, and only its sums are put behind those of
     the parts before it, so every value is moved once and none is looked up again.
+    ``rows`` is a stored table of the snapshots' :func:`rows_with_next`, where there is one already.
     """
-    weighted = materialize(copy_classes(rows_with_next(snapshots)).where(F.col("fwd_mid_change").isNotNull())
-                           .select("trading_day", "w", "fwd_mid_change", *FACTOR_NAMES))
+    weighted = (copy_classes(rows_with_next(snapshots) if rows is None else rows).where(F.col("fwd_mid_change").isNotNull())
+                .select("trading_day", "w", "fwd_mid_change", *FACTOR_NAMES))
+    if rows is None:
+        weighted = materialize(weighted)
     centered = F.col("below") + (F.col("w") + 1) / 2 - (F.col("n") + 1) / 2
     # Few changes differ; as a stored table Spark knows how few, and leaves the snapshots where they are.
     yr = materialize(value_ranks(weighted, ["trading_day"], "fwd_mid_change", "w")

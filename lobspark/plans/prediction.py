@@ -12,7 +12,7 @@ from ..operators.ranks import centered_moments
 from ..schema import FACTOR_NAMES
 from ..session import materialize
 from .cross_section import copy_classes, factor_rank_ic, rows_with_next
-from .factor_job import factor_rows, means_from_sums, weighted_sums
+from .factor_job import means_from_sums, weighted_sums
 from .factor_stats import RIDGE_FEATURES
 
 
@@ -34,11 +34,14 @@ def rank_stocks(snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
     """
     open_days = calendar.where("is_open").select(F.col("cal_day").cast("int").alias("trading_day")).distinct()
     keys = ["trading_day", "stock"]
-    means = means_from_sums(weighted_sums(factor_rows(snapshots), keys), keys).join(open_days, "trading_day", "left_semi")
+    # The means, the used days and the rank correlations all come from these rows.
+    rows = materialize(rows_with_next(snapshots).select(
+        *keys, "n_copies", "valid_first", "valid_rest", "mid", "next_mid", *FACTOR_NAMES), "factor-rows")
+    means = means_from_sums(weighted_sums(rows, keys), keys).join(open_days, "trading_day", "left_semi")
     used_days = means.select("trading_day").distinct()
     means = materialize(means.where("stock <> 0"), "stock-day-factors")
     level = means.groupBy("trading_day").agg(*[x for f in FACTOR_NAMES for x in (F.avg(f).alias(f"m_{f}"), F.stddev_pop(f).alias(f"s_{f}"))])
-    ics = factor_rank_ic(snapshots).select("trading_day", "factor", "ic")
+    ics = factor_rank_ic(snapshots, rows).select("trading_day", "factor", "ic")
     ics = used_days.join(ics, "trading_day", "left")
     weights = materialize(factor_weights(ics), "factor-weights")
     score = " + ".join(f"w_{f} * CASE WHEN s_{f} > 0 THEN ({f} - m_{f}) / s_{f} ELSE 0.0D END" for f in FACTOR_NAMES)

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from lobspark.plans import cross_section, prediction
 from lobspark.plans.prediction import direction_model, fit_logistic, rank_stocks
 from lobspark.plans.trading import (
     TRADING_TIMES,
@@ -15,6 +16,7 @@ from lobspark.plans.trading import (
     round_trip_cost,
     trade_minute_bars,
 )
+from lobspark.session import materialize
 from snapshots import book, snapshot_rows
 
 DAY = 20250102
@@ -130,3 +132,21 @@ def test_direction_model(spark):
     only = [quotes(93000, 10, 12), quotes(93003, 11, 13)]
     assert {r.coef for r in direction_model(snapshot_rows(spark, only)).collect()} == {None}
     assert direction_model(snapshot_rows(spark, only).limit(0)).count() == 8
+
+
+def test_stock_ranking_reads_snapshots_once(spark, tmp_path, monkeypatch):
+    rows = [dict(code=f"00000{s}.SZ", trading_day=day, trade_time=93000 + i, ap1=1010 + i * s, bp1=1000, av1=100 * s, bv1=100 + i)
+            for s in (1, 2, 3) for day in (20240102, 20240103) for i in range(4)]
+    snapshot_rows(spark, rows + rows[:1]).write.parquet(str(tmp_path / "rows"))
+    calendar = spark.createDataFrame([(20240102, True), (20240103, True)], "cal_day int, is_open boolean")
+    read = []
+
+    def seen(df, *name):
+        read.append(any(str(tmp_path) in f for f in df.inputFiles()))
+        return materialize(df, *name)
+
+    for module in (prediction, cross_section):
+        monkeypatch.setattr(module, "materialize", seen)
+    ranked = rank_stocks(spark.read.parquet(str(tmp_path / "rows")), calendar)
+    assert sorted((r.trading_day, r.rank) for r in ranked.collect()) == [(20240103, 1), (20240103, 2), (20240103, 3)]
+    assert sum(read) == 1 and not any(str(tmp_path) in f for f in ranked.inputFiles())
